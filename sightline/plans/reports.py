@@ -12,7 +12,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sightline.operators import analytics, approximate, cleaning, counting, linking, quality, saved
+from sightline.operators import (
+    analytics,
+    approximate,
+    cleaning,
+    counting,
+    linking,
+    quality,
+    saved,
+    text_models,
+)
 from sightline.operators.sampling import sample_per_group
 from sightline.sources.tables import (
     load_report_lines,
@@ -345,3 +354,15 @@ def saved_output_problems(spark: SparkSession, data_dir: str) -> DataFrame:
 def rank_saved_shape_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each saved run's top ten shapes, from its saved counts."""
     return saved.rank_saved_shape_counts(load_saved_outputs(spark, data_dir))
+
+
+# Models over descriptions -------------------------------------------------
+
+def predict_missing_shape(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Suggested shapes for reports without one, learned from descriptions."""
+    return text_models.predict_missing_shape(_lines(spark, data_dir))
+
+
+def description_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Description topics, one label per report."""
+    return text_models.description_topics(_lines(spark, data_dir))

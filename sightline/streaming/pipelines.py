@@ -1,0 +1,191 @@
+"""Structured Streaming versions of the report jobs.
+
+Lines arrive as files landing in a folder (any format Spark can stream;
+Parquet with the ``report_lines`` schema here).  Every query keeps its
+progress and state in a checkpoint folder, so it can be stopped and started
+again without losing or doubling a line, and writes through
+``foreachBatch`` in an idempotent way: a micro-batch replayed after a crash
+rewrites exactly the output it wrote before.
+
+* Counts whose key set is small and bounded (shapes, US state-years,
+  months) run in complete mode and replace the result table each batch.
+* Per-day arrival counts run in update mode; each batch appends the groups
+  it changed, and readers keep the latest version of every group.
+* Clean reports are deduplicated per position within a watermark on
+  received_at (copies share it), and each batch appends its new rows.
+
+For large state, set ``spark.sql.streaming.stateStore.providerClass`` to
+the RocksDB provider before the first start.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from sightline.functions import fields as fx
+from sightline.operators import cleaning, counting
+from sightline.sources.tables import REPORT_LINES_SCHEMA
+
+POSITION = ["source_file", "line_offset"]
+
+
+def read_landed_lines(spark: SparkSession, folder: str,
+                      max_files_per_trigger: int | None = None) -> DataFrame:
+    """A stream of report lines from Parquet files landing in ``folder``,
+    taken oldest file first."""
+    reader = spark.readStream.schema(REPORT_LINES_SCHEMA)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.parquet(folder)
+
+
+def _start(result: DataFrame, batch_writer, checkpoint_dir: str, mode: str,
+           available_now: bool, name: str) -> StreamingQuery:
+    writer = (
+        result.writeStream.outputMode(mode)
+        .option("checkpointLocation", checkpoint_dir)
+        .queryName(name)
+        .foreachBatch(batch_writer)
+    )
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()
+
+
+def _replace(path: str):
+    """Batch writer that replaces the table at ``path`` with the batch."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(path)
+    return write
+
+
+def _append_by_batch(path: str):
+    """Batch writer that (re)writes the batch under ``batch_id=<id>``."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+    return write
+
+
+def start_shape_counts(lines: DataFrame, sink: str, checkpoint_dir: str,
+                       available_now: bool = False) -> StreamingQuery:
+    """Keep report counts per shape in the table at ``sink``."""
+    counts = counting.count_by_shape(cleaning.parse_reports(lines.select("value")))
+    return _start(counts, _replace(sink), checkpoint_dir, "complete", available_now, "shape_counts")
+
+
+def start_top_shapes(lines: DataFrame, sink: str, checkpoint_dir: str, k: int = 10,
+                     available_now: bool = False) -> StreamingQuery:
+    """Keep the current k most reported shapes in the table at ``sink``."""
+    counts = counting.count_by_shape(cleaning.parse_reports(lines.select("value")))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        counting.top_k_by_count(batch, k).write.mode("overwrite").parquet(sink)
+
+    return _start(counts, write, checkpoint_dir, "complete", available_now, "top_shapes")
+
+
+def start_state_year_counts(lines: DataFrame, state_codes: DataFrame, sink: str,
+                            checkpoint_dir: str, available_now: bool = False) -> StreamingQuery:
+    """Keep reports per US state and year reported in the table at ``sink``.
+
+    Late rows with old reported dates still count in their year: the key is
+    the year reported, not an event-time window, so no group is ever closed.
+    """
+    keyed = cleaning.state_year_rows(lines.select("value"), state_codes)
+    counts = counting.count_by_state_year(keyed)
+    return _start(counts, _replace(sink), checkpoint_dir, "complete", available_now, "state_year_counts")
+
+
+def start_arrival_window_counts(lines: DataFrame, sink: str, checkpoint_dir: str,
+                                lateness: str | None = None,
+                                available_now: bool = False) -> StreamingQuery:
+    """Keep per-day, per-file line counts (all and well-formed) at ``sink``.
+
+    Days are UTC calendar days of received_at.  Without ``lateness`` every
+    group stays open, so rows arriving in any order are counted; with it,
+    groups older than the watermark are closed and their state dropped.
+    """
+    source = lines.withWatermark("received_at", lateness) if lateness else lines
+    per_file = source.groupBy(F.window("received_at", "1 day"), "source_file").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(fx.is_well_formed("value")).alias("parsed"),
+    ).select(F.col("window.start").alias("window_start"), "source_file", "lines", "parsed")
+    return _start(per_file, _append_by_batch(sink), checkpoint_dir, "update", available_now,
+                  "arrival_window_counts")
+
+
+def read_arrival_window_counts(spark: SparkSession, sink: str) -> DataFrame:
+    """Per day: lines, parsed, rejected and distinct files, from the latest
+    version of every (day, file) group."""
+    updates = spark.read.parquet(sink)
+    latest = updates.groupBy("window_start", "source_file").agg(
+        F.max_by(F.struct("lines", "parsed"), "batch_id").alias("v")
+    )
+    return latest.groupBy("window_start").agg(
+        F.sum("v.lines").alias("lines"),
+        F.sum("v.parsed").alias("parsed"),
+        (F.sum("v.lines") - F.sum("v.parsed")).alias("rejected"),
+        F.count(F.lit(1)).alias("files"),
+    )
+
+
+def start_late_report_counts(lines: DataFrame, sink: str, checkpoint_dir: str,
+                             late_after_days: int = 30,
+                             available_now: bool = False) -> StreamingQuery:
+    """Keep, per UTC month of arrival, parsed lines, lines with a real
+    reported day, and those reported more than ``late_after_days`` days
+    before the day they arrived."""
+    f = fx.split_fields("value")
+    wf = fx.is_well_formed("value")
+    reported = fx.calendar_date(fx.coerce_date(fx.field(f, fx.REPORTED_AT)))
+    arrived = fx.utc_day("received_at")
+    month = fx.utc_midnight(F.trunc(arrived, "month"))
+    rows = lines.select(
+        month.alias("month_start"),
+        wf.alias("parsed"),
+        (wf & reported.isNotNull()).alias("dated"),
+        (wf & (F.datediff(arrived, reported) > late_after_days)).alias("late"),
+    )
+    counts = rows.groupBy("month_start").agg(
+        F.count_if("parsed").alias("parsed"),
+        F.count_if("dated").alias("dated"),
+        F.count_if(F.coalesce(F.col("late"), F.lit(False))).alias("late"),
+    )
+    return _start(counts, _replace(sink), checkpoint_dir, "complete", available_now,
+                  "late_report_counts")
+
+
+def start_clean_reports(lines: DataFrame, sink: str, checkpoint_dir: str,
+                        lateness: str = "1 day", available_now: bool = False) -> StreamingQuery:
+    """Parse arriving lines into ``sink``/reports, malformed ones into
+    ``sink``/quarantine, one row per file position.
+
+    Copies share received_at, so deduplicating within a watermark on it
+    keeps state bounded by ``lateness``; a copy arriving after its first
+    occurrence left the watermark is late and dropped with it.
+    """
+    unique = lines.withWatermark("received_at", lateness).dropDuplicatesWithinWatermark(POSITION)
+    reports_path, quarantine_path = f"{sink}/reports", f"{sink}/quarantine"
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        cleaning.parse_reports(batch).select(
+            *POSITION, "received_at", *cleaning.REPORT_COLUMNS, "raw"
+        ).write.mode("overwrite").parquet(f"{reports_path}/batch_id={batch_id}")
+        bad = batch.where(~fx.is_well_formed("value")).select(
+            *POSITION, "received_at", F.col("value").alias("raw"),
+            F.when(F.col("value").isNull(), F.lit(cleaning.NULL_LINE))
+            .otherwise(F.lit(cleaning.BAD_FIELD_COUNT)).alias("reason"),
+        )
+        bad.write.mode("overwrite").parquet(f"{quarantine_path}/batch_id={batch_id}")
+        batch.unpersist()
+
+    return _start(unique, write, checkpoint_dir, "append", available_now, "clean_reports")
+
+
+def read_table(spark: SparkSession, path: str) -> DataFrame:
+    """A sink table without its batch bookkeeping column."""
+    df = spark.read.parquet(path)
+    return df.drop("batch_id") if "batch_id" in df.columns else df
