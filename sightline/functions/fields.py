@@ -49,25 +49,36 @@ def split_fields(value: str | Column) -> Column:
     return F.split(as_column(value), FIELD_SEPARATOR, -1)
 
 
-def field(fields: str | Column, index: int) -> Column:
-    """Field ``index`` (0-based) of a split line; NULL when it is absent."""
-    return F.get(as_column(fields), index)
+def field(value: str | Column, index: int) -> Column:
+    """Field ``index`` (0-based) of a well-formed line.
+
+    The field is cut out with ``substring_index``: the first five fields are
+    found by scanning only up to their tab, and the description from the
+    end of the line, so no array of fields is built.  Filters that Spark
+    pushes below a projection copy these expressions, and the copies stay
+    cheap however long the description is.
+    """
+    v = as_column(value)
+    if index == FIELD_COUNT - 1:
+        return F.substring_index(v, FIELD_SEPARATOR, -1)
+    return F.substring_index(F.substring_index(v, FIELD_SEPARATOR, index + 1), FIELD_SEPARATOR, -1)
+
+
+def tab_count(value: str | Column) -> Column:
+    """Number of tabs in a line."""
+    v = as_column(value)
+    return F.length(v) - F.length(F.replace(v, F.lit(FIELD_SEPARATOR), F.lit("")))
 
 
 def field_count(value: str | Column) -> Column:
     """Number of tab-separated fields in a line; NULL for a NULL line."""
-    return F.size(split_fields(value)).cast("int")
+    return (tab_count(value) + 1).cast("int")
 
 
 def is_well_formed(value: str | Column) -> Column:
-    """True for a non-null line with exactly six tab-separated fields.
-
-    Tabs are counted instead of splitting the line, which avoids building
-    six strings for lines that the caller only needs to classify.
-    """
+    """True for a non-null line with exactly six tab-separated fields."""
     v = as_column(value)
-    tabs = F.length(v) - F.length(F.replace(v, F.lit(FIELD_SEPARATOR), F.lit("")))
-    return v.isNotNull() & (tabs == FIELD_COUNT - 1)
+    return v.isNotNull() & (tab_count(v) == FIELD_COUNT - 1)
 
 
 def coerce_date(text: str | Column) -> Column:

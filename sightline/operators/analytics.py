@@ -106,10 +106,9 @@ def shape_spelling_variants(reports: DataFrame) -> DataFrame:
 
 def description_length_by_shape(lines: DataFrame) -> DataFrame:
     """Description length (code points of field 6 as written) per shape."""
-    f = fx.split_fields("value")
     rows = lines.where(fx.is_well_formed("value")).select(
-        fx.clean_shape(fx.field(f, fx.SHAPE)).alias("shape"),
-        F.length(fx.field(f, fx.DESCRIPTION)).cast("bigint").alias("chars"),
+        fx.clean_shape(fx.field("value", fx.SHAPE)).alias("shape"),
+        F.length(fx.field("value", fx.DESCRIPTION)).cast("bigint").alias("chars"),
     )
     return rows.groupBy("shape").agg(
         _count("reports"),
@@ -127,9 +126,8 @@ def description_word_counts(lines: DataFrame) -> DataFrame:
     row contributes one tagged entry per occurrence and one per distinct
     word, so a single aggregation with map-side combining yields both.
     """
-    f = fx.split_fields("value")
     words = lines.where(fx.is_well_formed("value")).select(
-        fx.words_of(fx.field(f, fx.DESCRIPTION)).alias("words")
+        fx.words_of(fx.field("value", fx.DESCRIPTION)).alias("words")
     )
 
     def tagged(arr, occurrence, report):

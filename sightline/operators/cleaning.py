@@ -39,12 +39,9 @@ def filter_well_formed(lines: DataFrame, value_col: str = "value") -> DataFrame:
     return lines.where(fx.is_well_formed(value_col))
 
 
-def _split_well_formed(lines: DataFrame, value_col: str) -> DataFrame:
-    """Well-formed lines with their fields split once into ``_fields``."""
-    keep = _other_columns(lines, value_col)
-    return filter_well_formed(lines, value_col).select(
-        *keep, F.col(value_col).alias("raw"), fx.split_fields(value_col).alias("_fields")
-    )
+def _well_formed_raw(lines: DataFrame, value_col: str) -> DataFrame:
+    """Well-formed lines, the line renamed ``raw``."""
+    return filter_well_formed(lines, value_col).withColumnRenamed(value_col, "raw")
 
 
 def parse_reports(lines: DataFrame, value_col: str = "value") -> DataFrame:
@@ -55,10 +52,10 @@ def parse_reports(lines: DataFrame, value_col: str = "value") -> DataFrame:
     ('none' when empty, else stripped of U+0000-U+0020) and raw, the line as
     read.  No output column is NULL.
     """
-    split = _split_well_formed(lines, value_col)
-    keep = _other_columns(split, "raw", "_fields")
-    f = F.col("_fields")
-    return split.select(
+    kept = _well_formed_raw(lines, value_col)
+    keep = _other_columns(kept, "raw")
+    f = F.col("raw")
+    return kept.select(
         *keep,
         fx.coerce_date(fx.field(f, fx.SIGHTED_AT)).alias("sighted_at"),
         fx.coerce_date(fx.field(f, fx.REPORTED_AT)).alias("reported_at"),
@@ -72,10 +69,10 @@ def parse_reports(lines: DataFrame, value_col: str = "value") -> DataFrame:
 
 def coerce_dates(lines: DataFrame, value_col: str = "value") -> DataFrame:
     """Well-formed lines with both date fields as BIGINT (0 for bad values)."""
-    split = _split_well_formed(lines, value_col)
-    keep = _other_columns(split, "raw", "_fields")
-    f = F.col("_fields")
-    return split.select(
+    kept = _well_formed_raw(lines, value_col)
+    keep = _other_columns(kept, "raw")
+    f = F.col("raw")
+    return kept.select(
         *keep,
         fx.coerce_date(fx.field(f, fx.SIGHTED_AT)).alias("sighted_at"),
         fx.coerce_date(fx.field(f, fx.REPORTED_AT)).alias("reported_at"),
@@ -85,10 +82,10 @@ def coerce_dates(lines: DataFrame, value_col: str = "value") -> DataFrame:
 def clean_text_fields(lines: DataFrame, value_col: str = "value") -> DataFrame:
     """Well-formed lines with the four text fields defaulted and the shape
     stripped; location, duration and description are never trimmed."""
-    split = _split_well_formed(lines, value_col)
-    keep = _other_columns(split, "raw", "_fields")
-    f = F.col("_fields")
-    return split.select(
+    kept = _well_formed_raw(lines, value_col)
+    keep = _other_columns(kept, "raw")
+    f = F.col("raw")
+    return kept.select(
         *keep,
         fx.default_text(fx.field(f, fx.LOCATION)).alias("location"),
         fx.clean_shape(fx.field(f, fx.SHAPE)).alias("shape"),
@@ -149,10 +146,9 @@ def reject_invalid_records(lines: DataFrame, value_col: str = "value") -> DataFr
     """
     keep = _other_columns(lines, value_col)
     v = F.col(value_col)
-    f = fx.split_fields(v)
-    count = F.size(f).cast("int")
-    year = fx.year_of(fx.coerce_date(fx.field(f, fx.REPORTED_AT)))
-    state = fx.state_of(fx.default_text(fx.field(f, fx.LOCATION)))
+    count = fx.field_count(v)
+    year = fx.year_of(fx.coerce_date(fx.field(v, fx.REPORTED_AT)))
+    state = fx.state_of(fx.default_text(fx.field(v, fx.LOCATION)))
     line_reason = F.when(v.isNull(), F.lit(NULL_LINE)).when(count != fx.FIELD_COUNT, F.lit(BAD_FIELD_COUNT))
     state_year_reason = (
         F.when(v.isNull(), F.lit(NULL_LINE))

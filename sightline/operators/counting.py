@@ -61,12 +61,11 @@ def audit_record_counts(lines: DataFrame, state_codes: DataFrame) -> DataFrame:
     """
     v = F.col("value")
     wf = fx.is_well_formed(v)
-    f = fx.split_fields(v)
     rows = lines.select(
         wf.alias("parsed"),
-        F.when(wf, fx.clean_shape(fx.field(f, fx.SHAPE))).alias("shape"),
-        F.when(wf, fx.year_of(fx.coerce_date(fx.field(f, fx.REPORTED_AT)))).alias("year"),
-        F.when(wf, fx.state_of(fx.default_text(fx.field(f, fx.LOCATION)))).alias("state"),
+        F.when(wf, fx.clean_shape(fx.field("value", fx.SHAPE))).alias("shape"),
+        F.when(wf, fx.year_of(fx.coerce_date(fx.field("value", fx.REPORTED_AT)))).alias("year"),
+        F.when(wf, fx.state_of(fx.default_text(fx.field("value", fx.LOCATION)))).alias("state"),
     )
     flagged = rows.join(state_codes, rows["state"] == state_codes["code"], "left")
     keyed = F.col("year").isNotNull() & F.col("state").isNotNull()

@@ -43,10 +43,9 @@ def link_keys(lines: DataFrame) -> DataFrame:
     ``node`` is the struct (f = source_file, o = line_offset), which orders
     by file then offset.  Keys are tagged text so the two kinds never meet.
     """
-    f = fx.split_fields("value")
-    sighted = fx.coerce_date(fx.field(f, fx.SIGHTED_AT))
-    location = fx.field(f, fx.LOCATION)
-    shape = F.btrim(fx.field(f, fx.SHAPE), F.lit(fx.CONTROL_AND_SPACE))
+    sighted = fx.coerce_date(fx.field("value", fx.SIGHTED_AT))
+    location = fx.field("value", fx.LOCATION)
+    shape = F.btrim(fx.field("value", fx.SHAPE), F.lit(fx.CONTROL_AND_SPACE))
     has_sighting_key = (sighted != 0) & (location != "") & (shape != "")
     sighting_key = F.concat_ws("\t", F.lit("s"), sighted.cast("string"), location, shape)
     nodes = (

@@ -50,10 +50,9 @@ def top_shapes_distinct_lines(lines: DataFrame, k: int = 10) -> DataFrame:
     Only the position and the shape are shuffled to merge copies, not the
     whole line.
     """
-    f = fx.split_fields("value")
     shapes = (
         lines.where(fx.is_well_formed("value"))
-        .select(*POSITION, fx.clean_shape(fx.field(f, fx.SHAPE)).alias("shape"))
+        .select(*POSITION, fx.clean_shape(fx.field("value", fx.SHAPE)).alias("shape"))
         .distinct()
     )
     counts = shapes.groupBy("shape").agg(F.count(F.lit(1)).alias("report_count"))
@@ -87,9 +86,8 @@ def resubmitted_reports(lines: DataFrame) -> DataFrame:
 def state_year_reject_reason(value: str = "value") -> F.Column:
     """The state-and-year job's reject reason for a line, NULL if kept."""
     v = F.col(value)
-    f = fx.split_fields(v)
-    year = fx.year_of(fx.coerce_date(fx.field(f, fx.REPORTED_AT)))
-    state = fx.state_of(fx.default_text(fx.field(f, fx.LOCATION)))
+    year = fx.year_of(fx.coerce_date(fx.field(v, fx.REPORTED_AT)))
+    state = fx.state_of(fx.default_text(fx.field(v, fx.LOCATION)))
     return (
         F.when(v.isNull(), F.lit(NULL_LINE))
         .when(~fx.is_well_formed(v), F.lit(BAD_FIELD_COUNT))
@@ -118,14 +116,13 @@ def file_quality_report(lines: DataFrame, state_codes: DataFrame) -> DataFrame:
     """
     v = F.col("value")
     wf = fx.is_well_formed(v)
-    f = fx.split_fields(v)
     rows = lines.select(
         *POSITION,
         "received_at",
         v.isNull().alias("is_null"),
         wf.alias("parsed"),
-        F.when(wf, fx.year_of(fx.coerce_date(fx.field(f, fx.REPORTED_AT)))).alias("year"),
-        F.when(wf, fx.state_of(fx.default_text(fx.field(f, fx.LOCATION)))).alias("state"),
+        F.when(wf, fx.year_of(fx.coerce_date(fx.field("value", fx.REPORTED_AT)))).alias("year"),
+        F.when(wf, fx.state_of(fx.default_text(fx.field("value", fx.LOCATION)))).alias("state"),
     )
     flagged = rows.join(state_codes, rows["state"] == state_codes["code"], "left")
     counted = F.col("year").isNotNull() & F.col("code").isNotNull()

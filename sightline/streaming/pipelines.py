@@ -137,9 +137,8 @@ def start_late_report_counts(lines: DataFrame, sink: str, checkpoint_dir: str,
     """Keep, per UTC month of arrival, parsed lines, lines with a real
     reported day, and those reported more than ``late_after_days`` days
     before the day they arrived."""
-    f = fx.split_fields("value")
     wf = fx.is_well_formed("value")
-    reported = fx.calendar_date(fx.coerce_date(fx.field(f, fx.REPORTED_AT)))
+    reported = fx.calendar_date(fx.coerce_date(fx.field("value", fx.REPORTED_AT)))
     arrived = fx.utc_day("received_at")
     month = fx.utc_midnight(F.trunc(arrived, "month"))
     rows = lines.select(
