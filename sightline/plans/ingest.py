@@ -3,15 +3,15 @@
 A store is a folder holding:
 
 * ``reports/``: one row per well-formed file position, partitioned by the
-  UTC day the file landed (``received_date``);
+  UTC month the file landed (``received_month``, its first day);
 * ``quarantine/``: one row per malformed position, with the reason;
-* ``runs/``: per batch, the lines read, positions, new reports and new
-  quarantined lines;
+* ``runs/``: per batch, the lines read, new reports and new quarantined
+  lines;
 * ``progress/``: the latest received_at taken, written after each batch.
 
 Merging is insert-if-absent on (source_file, line_offset).  Copies of a
-line are equal rows and land on the same day, so a batch is checked only
-against the day partitions it touches.  Rerunning a batch, or resuming
+line are equal rows and land in the same month, so a batch is checked only
+against the month partitions it touches, reading just the two key columns.  Rerunning a batch, or resuming
 after a stop at any point, therefore neither loses nor doubles a line.
 """
 
@@ -19,9 +19,8 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from sightline.functions import fields as fx
 from sightline.operators import cleaning
@@ -37,40 +36,44 @@ REPORT_COLUMNS = [
 REPORTS_SCHEMA = (
     "source_file string, line_offset bigint, received_at timestamp, sighted_at bigint, "
     "reported_at bigint, location string, shape string, duration string, description string, "
-    "raw string, received_date date"
+    "raw string, received_month date"
 )
 QUARANTINE_SCHEMA = (
     "source_file string, line_offset bigint, received_at timestamp, raw string, reason string, "
-    "received_date date"
+    "received_month date"
 )
 PROGRESS_SCHEMA = "batch bigint, taken_through timestamp, written_at timestamp"
-RUNS_SCHEMA = (
-    "batch bigint, lines_read bigint, positions bigint, new_reports bigint, "
-    "new_quarantined bigint"
-)
+RUNS_SCHEMA = "batch bigint, lines_read bigint, new_reports bigint, new_quarantined bigint"
 
 
 class ReportStore:
     """A reports table, its quarantine and the ingest progress in one folder."""
 
+    TABLES = {
+        "reports": REPORTS_SCHEMA,
+        "quarantine": QUARANTINE_SCHEMA,
+        "progress": PROGRESS_SCHEMA,
+        "runs": RUNS_SCHEMA,
+    }
+
     def __init__(self, spark: SparkSession, root: str):
+        """Open the store at ``root``, creating empty tables where missing."""
         self.spark = spark
         self.root = root.rstrip("/")
+        for name, schema in self.TABLES.items():
+            self.spark.createDataFrame([], schema).write.mode("ignore").parquet(self._path(name))
 
     def _path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
     def _read(self, name: str, schema: str) -> DataFrame:
-        try:
-            return self.spark.read.schema(schema).parquet(self._path(name))
-        except AnalysisException:
-            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(self._path(name))
 
     def reports(self) -> DataFrame:
         return self._read("reports", REPORTS_SCHEMA).select(*REPORT_COLUMNS)
 
     def quarantine(self) -> DataFrame:
-        return self._read("quarantine", QUARANTINE_SCHEMA).drop("received_date")
+        return self._read("quarantine", QUARANTINE_SCHEMA).drop("received_month")
 
     def runs(self) -> DataFrame:
         return self._read("runs", RUNS_SCHEMA)
@@ -86,43 +89,46 @@ class ReportStore:
         """Insert the batch's new positions into reports or quarantine.
 
         Copies inside the batch are merged first; positions already stored
-        are skipped.  Returns the batch's counts, which are also appended to
-        ``runs/``.
+        are skipped.  Existing rows are read only from the month partitions
+        between the batch's first and last received_at.  Returns the
+        batch's counts, which are also appended to ``runs/``.
         """
-        positions = distinct_positions(lines).withColumn("received_date", fx.utc_day("received_at"))
-        positions = positions.checkpoint()
-        days = [r["d"] for r in positions.select(F.col("received_date").alias("d")).distinct().collect()]
-
-        parsed = cleaning.parse_reports(positions)
-        malformed = positions.where(~fx.is_well_formed("value")).select(
-            *POSITION, "received_at", F.col("value").alias("raw"),
-            F.when(F.col("value").isNull(), F.lit(cleaning.NULL_LINE))
-            .otherwise(F.lit(cleaning.BAD_FIELD_COUNT)).alias("reason"),
-            "received_date",
-        )
-        new_reports = self._new_rows(
-            parsed.select(*REPORT_COLUMNS, "received_date"), "reports", REPORTS_SCHEMA, days
-        )
-        new_quarantined = self._new_rows(malformed, "quarantine", QUARANTINE_SCHEMA, days)
-        counts = {
-            "batch": batch,
-            "lines_read": lines.count(),
-            "positions": positions.count(),
-            "new_reports": new_reports,
-            "new_quarantined": new_quarantined,
-        }
+        stats = lines.agg(
+            F.count(F.lit(1)).alias("n"),
+            F.min(F.trunc(fx.utc_day("received_at"), "month")).alias("first_month"),
+            F.max(F.trunc(fx.utc_day("received_at"), "month")).alias("last_month"),
+            F.max("received_at").alias("latest"),
+        ).first()
+        counts = {"batch": batch, "lines_read": stats["n"], "new_reports": 0, "new_quarantined": 0}
+        if stats["n"]:
+            months = (stats["first_month"], stats["last_month"])
+            positions = (
+                distinct_positions(lines)
+                .withColumn("received_month", F.trunc(fx.utc_day("received_at"), "month"))
+                .persist()
+            )
+            parsed = cleaning.parse_reports(positions).select(*REPORT_COLUMNS, "received_month")
+            malformed = positions.where(~fx.is_well_formed("value")).select(
+                *POSITION, "received_at", F.col("value").alias("raw"),
+                F.when(F.col("value").isNull(), F.lit(cleaning.NULL_LINE))
+                .otherwise(F.lit(cleaning.BAD_FIELD_COUNT)).alias("reason"),
+                "received_month",
+            )
+            counts["new_reports"] = self._append_new(parsed, "reports", REPORTS_SCHEMA, months)
+            counts["new_quarantined"] = self._append_new(malformed, "quarantine", QUARANTINE_SCHEMA, months)
+            positions.unpersist()
         self.spark.createDataFrame([counts], RUNS_SCHEMA).write.mode("append").parquet(self._path("runs"))
+        counts["latest"] = stats["latest"]
         return counts
 
-    def _new_rows(self, rows: DataFrame, name: str, schema: str, days: list) -> int:
-        existing = self._read(name, schema)
-        if days:
-            existing = existing.where(F.col("received_date").isin(days))
-        fresh = rows.join(existing.select(*POSITION), POSITION, "left_anti").checkpoint()
-        n = fresh.count()
-        if n:
-            fresh.write.mode("append").partitionBy("received_date").parquet(self._path(name))
-        return n
+    def _append_new(self, rows: DataFrame, name: str, schema: str, months: tuple) -> int:
+        """Append the rows whose position the table lacks; return how many."""
+        existing = self._read(name, schema).where(F.col("received_month").between(*months))
+        fresh = rows.join(existing.select(*POSITION), POSITION, "left_anti")
+        observed = Observation(f"{name}_appended")
+        (fresh.observe(observed, F.count(F.lit(1)).alias("rows"))
+         .write.mode("append").partitionBy("received_month").parquet(self._path(name)))
+        return observed.get["rows"]
 
     def save_progress(self, batch: int, taken_through: dt.datetime) -> None:
         row = {"batch": batch, "taken_through": taken_through,
@@ -135,10 +141,9 @@ class ReportStore:
 def clean_reports_into(store: ReportStore, lines: DataFrame) -> DataFrame:
     """Ingest all of ``lines`` as one batch and return the reports table."""
     batch, _ = store.taken_through()
-    store.merge(lines, batch + 1)
-    latest = lines.agg(F.max("received_at")).first()[0]
-    if latest is not None:
-        store.save_progress(batch + 1, latest)
+    counts = store.merge(lines, batch + 1)
+    if counts["latest"] is not None:
+        store.save_progress(batch + 1, counts["latest"])
     return store.reports()
 
 
@@ -155,9 +160,8 @@ def ingest_next_batch(store: ReportStore, lines: DataFrame,
     if start is None:
         return False
     chunk = pending.where(F.col("received_at") < F.lit(start + span))
-    latest = chunk.agg(F.max("received_at")).first()[0]
-    store.merge(chunk, batch + 1)
-    store.save_progress(batch + 1, latest)
+    counts = store.merge(chunk, batch + 1)
+    store.save_progress(batch + 1, counts["latest"])
     return True
 
 
