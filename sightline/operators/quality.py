@@ -143,3 +143,30 @@ def file_quality_report(lines: DataFrame, state_codes: DataFrame) -> DataFrame:
         F.sum("counted").alias("counted"),
         F.min("received_at").alias("received_at"),
     )
+
+
+# Landing paths carry the date the file was due: .../YYYY/MM/DD/<file>.
+PATH_DATE_PATTERN = r"(?:^|/)([0-9]{4}/[0-9]{2}/[0-9]{2})/[^/]*$"
+
+
+def late_landed_files(lines: DataFrame, min_days_late: int = 1) -> DataFrame:
+    """Landed files whose arrival day (UTC) is at least ``min_days_late``
+    days after the date in their path: source_file, path_date, received_at
+    (earliest), days_late and lines.  Files without a date in their path,
+    such as bulk archives, are left out.  One partial-then-final aggregation
+    per file; the hot bulk file is summed inside each task first."""
+    per_file = lines.groupBy("source_file").agg(
+        F.min("received_at").alias("received_at"), F.count(F.lit(1)).alias("lines")
+    )
+    path_date = F.try_to_date(
+        F.regexp_extract("source_file", PATH_DATE_PATTERN, 1), "yyyy/MM/dd"
+    )
+    dated = per_file.select(
+        "source_file", path_date.alias("path_date"), "received_at", "lines"
+    ).where(F.col("path_date").isNotNull())
+    late = F.datediff(fx.utc_day("received_at"), F.col("path_date")).cast("bigint")
+    return (
+        dated.withColumn("days_late", late)
+        .where(F.col("days_late") >= min_days_late)
+        .select("source_file", "path_date", "received_at", "days_late", "lines")
+    )

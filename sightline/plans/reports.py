@@ -366,3 +366,8 @@ def predict_missing_shape(spark: SparkSession, data_dir: str) -> DataFrame:
 def description_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Description topics, one label per report."""
     return text_models.description_topics(_lines(spark, data_dir))
+
+
+def late_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed files that arrived a day or more after the date in their path."""
+    return quality.late_landed_files(_lines(spark, data_dir))
