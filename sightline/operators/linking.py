@@ -41,60 +41,50 @@ def link_keys(lines: DataFrame) -> DataFrame:
     """Edges (node, key) from each distinct well-formed position to its keys.
 
     ``node`` is the struct (f = source_file, o = line_offset), which orders
-    by file then offset.  Keys are tagged text so the two kinds never meet.
+    by file then offset.  ``key`` is the SHA-256 digest of the line, or of
+    the sighting key (sighted_at, location, shape), tagged so the two kinds
+    never meet.  Digests are taken before any shuffle, so only 32-byte keys
+    move, never the long texts; equal digests stand for equal texts (a
+    collision among even 10^12 distinct texts has odds near 10^-53).
     """
-    sighted = fx.coerce_date(fx.field("value", fx.SIGHTED_AT))
-    location = fx.field("value", fx.LOCATION)
-    shape = F.btrim(fx.field("value", fx.SHAPE), F.lit(fx.CONTROL_AND_SPACE))
+    v = F.col("value")
+    sighted = fx.coerce_date(fx.field(v, fx.SIGHTED_AT))
+    location = fx.field(v, fx.LOCATION)
+    shape = F.btrim(fx.field(v, fx.SHAPE), F.lit(fx.CONTROL_AND_SPACE))
     has_sighting_key = (sighted != 0) & (location != "") & (shape != "")
     sighting_key = F.concat_ws("\t", F.lit("s"), sighted.cast("string"), location, shape)
-    nodes = (
-        lines.where(fx.is_well_formed("value"))
-        .select(*POSITION, "value")
-        .dropDuplicates(POSITION)
-    )
-    keys = nodes.select(
+    keys = lines.where(fx.is_well_formed(v)).select(
         _pos().alias("node"),
-        F.concat(F.lit("v\t"), F.col("value")).alias("text_key"),
-        F.when(has_sighting_key, sighting_key).alias("sighting_key"),
-    )
+        F.unhex(F.sha2(F.concat(F.lit("v\t"), v), 256)).alias("text_key"),
+        F.when(has_sighting_key, F.unhex(F.sha2(sighting_key, 256))).alias("sighting_key"),
+    ).dropDuplicates(["node"])
     return keys.select(
         "node", F.explode(F.array("text_key", "sighting_key")).alias("key")
     ).where(F.col("key").isNotNull())
 
 
 def _shared_keys(edges: DataFrame) -> DataFrame:
-    """Edges of keys held by two or more positions, with a numeric key id.
-
-    Keys held by one position link nothing and are dropped; the rest are
-    numbered so that later rounds shuffle 8-byte ids, not long texts.  The
-    numbering is checkpointed before use, so a recomputed task can never
-    hand a key a second id.
-    """
-    shared = (
-        edges.groupBy("key")
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .where(F.col("_n") >= 2)
-        .select("key", F.monotonically_increasing_id().alias("key_id"))
-        .checkpoint()
-    )
-    return edges.join(shared, "key").select("node", "key_id").checkpoint()
+    """Edges of keys held by two or more positions; a key held by one
+    position links nothing.  Written to the checkpoint folder, as every
+    round reads it."""
+    shared = edges.groupBy("key").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2)
+    return edges.join(shared.select("key"), "key", "left_semi").checkpoint()
 
 
 def connected_positions(edges: DataFrame) -> DataFrame:
     """Component label (smallest node) of every node that has an edge.
 
-    ``edges`` holds (node, key_id) and should be checkpointed.
+    ``edges`` holds (node, key) and should be checkpointed.
     """
     labels = edges.select("node").distinct().withColumn("label", F.col("node")).checkpoint()
     for _ in range(MAX_ROUNDS):
         key_min = (
             edges.join(labels, "node")
-            .groupBy("key_id")
+            .groupBy("key")
             .agg(F.min("label").alias("key_label"))
         )
         via_keys = (
-            edges.join(key_min, "key_id")
+            edges.join(key_min, "key")
             .groupBy("node")
             .agg(F.min("key_label").alias("label"))
         )

@@ -27,6 +27,7 @@ from sightline.sources.tables import (
     load_report_lines,
     load_saved_outputs,
     load_us_states,
+    spread_small_input,
     us_state_codes,
     us_state_details,
 )
@@ -218,8 +219,13 @@ def description_length_by_shape(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def description_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Word frequencies over all report descriptions."""
-    return analytics.description_word_counts(_lines(spark, data_dir))
+    """Word frequencies over all report descriptions.
+
+    Tokenizing is the costly part, so an under-partitioned input is spread
+    over all cores first.
+    """
+    lines = spread_small_input(_lines(spark, data_dir).select("value"))
+    return analytics.description_word_counts(lines)
 
 
 def top_locations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -63,3 +63,17 @@ def us_state_details(us_states: DataFrame) -> DataFrame:
         "code", F.col("name").alias("state_name"), "census_region"
     )
     return bounded_broadcast(states, MAX_US_CODES)
+
+
+def spread_small_input(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Repartition ``df`` when Spark reads it in fewer partitions than the
+    cluster has cores, as happens with one small file holding a single row
+    group.  Use it before CPU-heavy work on each row.
+
+    A large input already has many partitions and is returned unchanged, so
+    no shuffle is added at scale.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
