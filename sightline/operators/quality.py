@@ -63,12 +63,24 @@ def resubmitted_reports(lines: DataFrame) -> DataFrame:
     """Well-formed texts found at two or more file positions.
 
     Output: value, positions, files (distinct source files) and
-    first_received.  Copies are merged first, then positions are counted per
-    (text, file) and finally per text, so even a text repeated across a
-    third of all positions is counted by many tasks.
+    first_received.  Candidates are found first on a SHA-256 digest of
+    each text, so no text is shuffled to find them; only the lines whose
+    digest is held by two or more positions (a few percent) are then
+    grouped by their exact text.  Each grouping merges copies first and
+    counts per (text, file) before the per-text total, so a text repeated
+    across a third of all positions is still counted by many tasks.
     """
-    rows = lines.where(fx.is_well_formed("value")).select("value", *POSITION, "received_at")
-    per_position = rows.groupBy("value", *POSITION).agg(F.min("received_at").alias("first"))
+    rows = lines.where(fx.is_well_formed("value")).select(
+        "value", *POSITION, "received_at", F.sha2("value", 256).alias("_digest")
+    )
+    candidates = (
+        rows.select("_digest", *POSITION).distinct()
+        .groupBy("_digest").agg(F.count(F.lit(1)).alias("_n"))
+        .where(F.col("_n") >= 2)
+        .select("_digest")
+    )
+    repeated = rows.join(candidates, "_digest", "left_semi")
+    per_position = repeated.groupBy("value", *POSITION).agg(F.min("received_at").alias("first"))
     per_file = per_position.groupBy("value", "source_file").agg(
         F.count(F.lit(1)).alias("n"), F.min("first").alias("first")
     )

@@ -14,10 +14,11 @@ job.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sightline.functions import fields as fx
+from sightline.sources.text import read_report_lines
 
 INTERMEDIATE_SUFFIX = "/shapecount/intermediate/output"
 FINAL_SUFFIX = "/shapecount/final/output"
@@ -53,20 +54,36 @@ def _state_year_key(text) -> tuple[F.Column, F.Column, F.Column]:
     return valid, state, year
 
 
-def saved_shape_counts(saved: DataFrame) -> DataFrame:
-    """Valid lines of intermediate shape-count folders as rows:
-    output_dir, part_file, line_no, shape, report_count.  The same shape on
-    two lines stays two rows."""
+def shape_count_lines(lines: DataFrame) -> DataFrame:
+    """Valid ``shape<TAB>count`` lines of any DataFrame with a ``value``
+    column, as (other columns..., shape, report_count); others are skipped."""
     parts, two = _two_fields()
     count = parse_count(F.get(parts, 1))
+    keep = [c for c in lines.columns if c != "value"]
     return (
-        saved.where(F.col("output_dir").endswith(INTERMEDIATE_SUFFIX))
-        .select(*LINE_KEY, two.alias("_two"), F.get(parts, 0).alias("shape"), count.alias("report_count"))
+        lines.select(*keep, two.alias("_two"), F.get(parts, 0).alias("shape"),
+                     count.alias("report_count"))
         .where(F.col("_two") & F.col("report_count").isNotNull())
-        .select(*LINE_KEY, "shape", "report_count")
+        .drop("_two")
     )
 
 
+def read_shape_count_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Saved ``shape<TAB>count`` text files under ``folder`` as shape counts:
+    source_file (path within the folder), shape, report_count.  Lines that
+    are not two tab-separated fields with a signed 64-bit count are
+    skipped, never failing the read."""
+    return shape_count_lines(read_report_lines(spark, folder))
+
+
+def saved_shape_counts(saved: DataFrame) -> DataFrame:
+    """Valid lines of intermediate shape-count folders as rows:
+    output_dir, part_file, line_no, shape, report_count.  The same shape on
+    two lines stays two rows."""
+    intermediate = saved.where(F.col("output_dir").endswith(INTERMEDIATE_SUFFIX))
+    return shape_count_lines(intermediate.select(*LINE_KEY, "value"))
+
+
 def saved_state_year_counts(saved: DataFrame) -> DataFrame:
     """Valid lines of state-and-year folders: output_dir, state, year,
     report_count."""

@@ -1,7 +1,8 @@
-"""File-to-file jobs: the top-shapes job and the state-and-year job.
+"""File-to-file jobs: the top-shapes job, the state-and-year job, and the
+ranking of shape counts saved by earlier runs.
 
-Both read report lines, skip bad lines without failing and write their
-results as headerless text in one of three layouts:
+The report jobs read report lines, skip bad lines without failing and write
+their results as headerless text in one of three layouts:
 
 * shapes:      ``shape<TAB>count``, in shape order;
 * top:         ``count<TAB>shape``, count descending, ties by shape;
@@ -18,9 +19,14 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sightline.operators import cleaning, counting
+from sightline.operators import cleaning, counting, saved
 from sightline.session import build_session, fresh_work_dir
-from sightline.sources.tables import load_report_lines, load_us_states, us_state_codes
+from sightline.sources.tables import (
+    load_report_lines,
+    load_saved_outputs,
+    load_us_states,
+    us_state_codes,
+)
 from sightline.sources.text import read_report_lines, read_text_lines, write_text_lines
 
 SHAPES_LAYOUT = "shapes"
@@ -51,10 +57,11 @@ def state_year_lines(state_years: DataFrame) -> DataFrame:
 
 
 def parse_top_lines(lines: DataFrame) -> DataFrame:
-    """Written top lines back to (report_count, shape)."""
+    """Written top lines back to (report_count, shape), other columns kept."""
     parts = F.split("value", "\t", 2)
+    keep = [c for c in lines.columns if c != "value"]
     return lines.select(
-        F.get(parts, 0).cast("bigint").alias("report_count"), F.get(parts, 1).alias("shape")
+        *keep, F.get(parts, 0).cast("bigint").alias("report_count"), F.get(parts, 1).alias("shape")
     )
 
 
@@ -95,6 +102,30 @@ def run_state_year_report(lines: DataFrame, state_codes: DataFrame, output_dir:
     return counts
 
 
+def run_rank_saved_shape_counts(saved_lines: DataFrame, output_dir: str, k: int = 10) -> DataFrame:
+    """Rank each saved run folder's shape counts to its top k and write them
+    as ``count<TAB>shape`` lines, one folder per run (``output_dir=...``),
+    count descending then shape.  Returns the ranked rows."""
+    ranked = saved.rank_saved_shape_counts(saved_lines, k)
+    lines = ranked.orderBy("output_dir", F.col("report_count").desc(), "shape").select(
+        "output_dir",
+        F.concat_ws("\t", F.col("report_count").cast("string"), "shape").alias("value"),
+    )
+    lines.write.mode("errorifexists").partitionBy("output_dir").text(output_dir)
+    return ranked
+
+
+def rank_saved_shape_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank the saved shape counts of every run into a fresh folder and
+    return the ranked rows read back from the written text."""
+    out = fresh_work_dir(spark, "ranked")
+    run_rank_saved_shape_counts(load_saved_outputs(spark, data_dir), out)
+    written = spark.read.schema("value string, output_dir string").text(out)
+    return parse_top_lines(written.select("value", "output_dir")).select(
+        "output_dir", "report_count", "shape"
+    )
+
+
 def top_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the top-shapes job on the report table into a fresh folder under
     the checkpoint root, and return the ten rows read back from its text."""

@@ -57,3 +57,4 @@ def write_text_lines(lines: DataFrame, path: str) -> None:
     if len(lines.columns) != 1:
         raise ValueError("write_text_lines expects exactly one string column")
     lines.write.mode("errorifexists").text(path)
+

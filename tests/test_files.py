@@ -96,3 +96,30 @@ def test_export_by_year_round_trip(spark, tmp_path):
         "year=-199", "year=1996", "year=__HIVE_DEFAULT_PARTITION__", "year=none"]
     with pytest.raises(Exception):
         ingest.export_by_year(reports, out)
+
+
+def test_saved_shape_count_files_are_read_and_ranked(spark, tmp_path):
+    from sightline.operators.saved import read_shape_count_files
+    from sightline.sources.tables import SAVED_OUTPUTS_SCHEMA
+
+    folder = tmp_path / "intermediate"
+    folder.mkdir()
+    (folder / "part-00000").write_bytes(b"\t37\ncone 4\ndisk\t+5\r\ndisk\t2\noval\t9\n")
+    (folder / "part-00001").write_bytes(b"disk\t3\n\nsphere\t-1\n")
+    rows = sorted((r.source_file, r.shape, r.report_count)
+                  for r in read_shape_count_files(spark, str(folder)).collect())
+    # The reader ends lines at CRLF, so the CRLF line is a valid count here.
+    assert rows == [("part-00000", "", 37), ("part-00000", "disk", 2), ("part-00000", "disk", 5),
+                    ("part-00000", "oval", 9), ("part-00001", "disk", 3),
+                    ("part-00001", "sphere", -1)]
+
+    run = "runs/r1/shapecount/intermediate/output"
+    t0 = dt.datetime(2006, 1, 1)
+    saved_rows = [(run, "part-00000", i, t0, v) for i, v in
+                  enumerate(["a\t5", "b\t9", "a\t5", "c\t10", "d\t1"], start=1)]
+    saved_df = spark.createDataFrame(saved_rows, SAVED_OUTPUTS_SCHEMA)
+    out = str(tmp_path / "ranked")
+    jobs.run_rank_saved_shape_counts(saved_df, out, k=2)
+    written = glob.glob(os.path.join(out, "output_dir=*", "part-*"))
+    text = b"".join(open(p, "rb").read() for p in sorted(written) if os.path.getsize(p))
+    assert text == b"10\ta\n10\tc\n"
