@@ -116,7 +116,7 @@ def filter_us_states(spark: SparkSession, data_dir: str) -> DataFrame:
     return _us_reports(spark, data_dir).select(*POSITION, "state")
 
 
-# The two reference jobs and their steps ----------------------------------
+# The two report jobs and their steps -------------------------------------
 
 def count_by_shape(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reports per shape over all well-formed lines, worldwide."""
