@@ -28,8 +28,10 @@ from sightline.session import checkpoint_root
 
 POSITION = ["source_file", "line_offset"]
 
-# Safety stop: components with more hops than 2 ** MAX_ROUNDS cannot occur
-# with pointer jumping before this many rounds.
+# Safety stop for the propagation loop.  Every round moves labels at least
+# one key hop and pointer jumping shortens long chains, so this bound is far
+# above what linked reports need; reaching it raises rather than returning
+# unfinished clusters.
 MAX_ROUNDS = 64
 
 
