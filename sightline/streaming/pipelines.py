@@ -3,16 +3,18 @@
 Lines arrive as files landing in a folder (any format Spark can stream;
 Parquet with the ``report_lines`` schema here).  Every query keeps its
 progress and state in a checkpoint folder, so it can be stopped and started
-again without losing or doubling a line, and writes through
-``foreachBatch`` in an idempotent way: a micro-batch replayed after a crash
-rewrites exactly the output it wrote before.
+again without losing or doubling a line.
+
+Sinks only ever append, each micro-batch under its ``batch_id``; nothing is
+overwritten or deleted.  A micro-batch replayed after a crash appends the
+same rows again, and the readers below collapse such repeats:
 
 * Counts whose key set is small and bounded (shapes, US state-years,
-  months) run in complete mode and replace the result table each batch.
-* Per-day arrival counts run in update mode; each batch appends the groups
-  it changed, and readers keep the latest version of every group.
+  months) run in complete mode; the result is the latest batch.
+* Per-day arrival counts run in update mode; the result keeps the latest
+  version of every group.
 * Clean reports are deduplicated per position within a watermark on
-  received_at (copies share it), and each batch appends its new rows.
+  received_at (copies share it); the result holds one row per position.
 
 For large state, set ``spark.sql.streaming.stateStore.providerClass`` to
 the RocksDB provider before the first start.
@@ -54,25 +56,35 @@ def _start(result: DataFrame, batch_writer, checkpoint_dir: str, mode: str,
     return writer.start()
 
 
-def _replace(path: str):
-    """Batch writer that replaces the table at ``path`` with the batch."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
-    return write
+def _append_batch(batch: DataFrame, batch_id: int, path: str) -> None:
+    """Append the batch's rows under ``path``/batch_id=<id>."""
+    (batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+     .write.mode("append").partitionBy("batch_id").parquet(path))
 
 
 def _append_by_batch(path: str):
-    """Batch writer that (re)writes the batch under ``batch_id=<id>``."""
+    """Batch writer appending every micro-batch under its batch id."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+        _append_batch(batch, batch_id, path)
     return write
 
 
+def read_latest_result(spark: SparkSession, sink: str) -> DataFrame:
+    """The result a complete-mode query wrote last (its highest batch id).
+
+    Rows a replayed batch appended twice are identical and collapse.
+    """
+    versions = spark.read.parquet(sink)
+    latest = versions.agg(F.max("batch_id")).first()[0]
+    return versions.where(F.col("batch_id") == latest).drop("batch_id").distinct()
+
+
 def start_shape_counts(lines: DataFrame, sink: str, checkpoint_dir: str,
                        available_now: bool = False) -> StreamingQuery:
     """Keep report counts per shape in the table at ``sink``."""
     counts = counting.count_by_shape(cleaning.parse_reports(lines.select("value")))
-    return _start(counts, _replace(sink), checkpoint_dir, "complete", available_now, "shape_counts")
+    return _start(counts, _append_by_batch(sink), checkpoint_dir, "complete", available_now,
+                  "shape_counts")
 
 
 def start_top_shapes(lines: DataFrame, sink: str, checkpoint_dir: str, k: int = 10,
@@ -81,7 +93,7 @@ def start_top_shapes(lines: DataFrame, sink: str, checkpoint_dir: str, k: int =
     counts = counting.count_by_shape(cleaning.parse_reports(lines.select("value")))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        counting.top_k_by_count(batch, k).write.mode("overwrite").parquet(sink)
+        _append_batch(counting.top_k_by_count(batch, k), batch_id, sink)
 
     return _start(counts, write, checkpoint_dir, "complete", available_now, "top_shapes")
 
@@ -95,7 +107,8 @@ def start_state_year_counts(lines: DataFrame, state_codes: DataFrame, sink: str,
     """
     keyed = cleaning.state_year_rows(lines.select("value"), state_codes)
     counts = counting.count_by_state_year(keyed)
-    return _start(counts, _replace(sink), checkpoint_dir, "complete", available_now, "state_year_counts")
+    return _start(counts, _append_by_batch(sink), checkpoint_dir, "complete", available_now,
+                  "state_year_counts")
 
 
 def start_arrival_window_counts(lines: DataFrame, sink: str, checkpoint_dir: str,
@@ -152,7 +165,7 @@ def start_late_report_counts(lines: DataFrame, sink: str, checkpoint_dir: str,
         F.count_if("dated").alias("dated"),
         F.count_if(F.coalesce(F.col("late"), F.lit(False))).alias("late"),
     )
-    return _start(counts, _replace(sink), checkpoint_dir, "complete", available_now,
+    return _start(counts, _append_by_batch(sink), checkpoint_dir, "complete", available_now,
                   "late_report_counts")
 
 
@@ -170,21 +183,27 @@ def start_clean_reports(lines: DataFrame, sink: str, checkpoint_dir: str,
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
-        cleaning.parse_reports(batch).select(
+        parsed = cleaning.parse_reports(batch).select(
             *POSITION, "received_at", *cleaning.REPORT_COLUMNS, "raw"
-        ).write.mode("overwrite").parquet(f"{reports_path}/batch_id={batch_id}")
+        )
+        _append_batch(parsed, batch_id, reports_path)
         bad = batch.where(~fx.is_well_formed("value")).select(
             *POSITION, "received_at", F.col("value").alias("raw"),
             F.when(F.col("value").isNull(), F.lit(cleaning.NULL_LINE))
             .otherwise(F.lit(cleaning.BAD_FIELD_COUNT)).alias("reason"),
         )
-        bad.write.mode("overwrite").parquet(f"{quarantine_path}/batch_id={batch_id}")
+        _append_batch(bad, batch_id, quarantine_path)
         batch.unpersist()
 
     return _start(unique, write, checkpoint_dir, "append", available_now, "clean_reports")
 
 
-def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """A sink table without its batch bookkeeping column."""
-    df = spark.read.parquet(path)
-    return df.drop("batch_id") if "batch_id" in df.columns else df
+def read_positions(spark: SparkSession, path: str) -> DataFrame:
+    """The clean-reports or quarantine table: one row per file position.
+
+    A replayed batch may have appended a position twice; both rows are
+    equal, and the partial aggregate keeps one.
+    """
+    rows = spark.read.parquet(path).drop("batch_id")
+    others = [c for c in rows.columns if c not in POSITION]
+    return rows.groupBy(*POSITION).agg(*[F.any_value(c).alias(c) for c in others])

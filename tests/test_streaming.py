@@ -71,7 +71,7 @@ def test_shape_counts_survive_restart(spark, tmp_path):
         spark, tmp_path, lambda s, out, ck: pipelines.start_shape_counts(s, out, ck, available_now=True)
     )
     expected = counting.count_by_shape(cleaning.parse_reports(batch.select("value")))
-    assert rows_of(pipelines.read_table(spark, sink)) == rows_of(expected)
+    assert rows_of(pipelines.read_latest_result(spark, sink)) == rows_of(expected)
 
 
 def test_state_year_counts_survive_restart(spark, tmp_path):
@@ -81,7 +81,7 @@ def test_state_year_counts_survive_restart(spark, tmp_path):
         lambda s, out, ck: pipelines.start_state_year_counts(s, codes, out, ck, available_now=True),
     )
     expected = counting.state_year_report(batch, codes)
-    assert rows_of(pipelines.read_table(spark, sink)) == rows_of(expected)
+    assert rows_of(pipelines.read_latest_result(spark, sink)) == rows_of(expected)
 
 
 def test_clean_reports_survive_restart_and_merge_copies(spark, tmp_path):
@@ -91,8 +91,8 @@ def test_clean_reports_survive_restart_and_merge_copies(spark, tmp_path):
     expected = cleaning.parse_reports(distinct_positions(batch)).select(
         "source_file", "line_offset", "received_at", *cleaning.REPORT_COLUMNS, "raw"
     )
-    assert rows_of(pipelines.read_table(spark, f"{sink}/reports")) == rows_of(expected)
-    reasons = sorted(r.reason for r in pipelines.read_table(spark, f"{sink}/quarantine").collect())
+    assert rows_of(pipelines.read_positions(spark, f"{sink}/reports")) == rows_of(expected)
+    reasons = sorted(r.reason for r in pipelines.read_positions(spark, f"{sink}/quarantine").collect())
     assert reasons == ["field_count", "null_line"]
 
 
@@ -104,3 +104,18 @@ def test_arrival_windows_survive_restart(spark, tmp_path):
     rows = {r.window_start.date(): (r.lines, r.parsed, r.rejected, r.files)
             for r in pipelines.read_arrival_window_counts(spark, sink).collect()}
     assert rows == {dt.date(2008, 1, 5): (7, 5, 2, 2), dt.date(2008, 3, 9): (2, 2, 0, 1)}
+
+
+def test_replayed_batch_is_collapsed_by_the_readers(spark, tmp_path):
+    """A batch written twice (as after a crash before its commit) reads once."""
+    counts = spark.createDataFrame([("disk", 3), ("cone", 1)], "shape string, report_count bigint")
+    sink = str(tmp_path / "sink")
+    for batch_id in (0, 1, 1):
+        pipelines._append_batch(counts, batch_id, sink)
+    assert rows_of(pipelines.read_latest_result(spark, sink)) == rows_of(counts)
+    t = dt.datetime(2008, 1, 1)
+    rows = spark.createDataFrame([("a", 1, t, "x"), ("a", 2, t, "y")], REPORT_LINES_SCHEMA)
+    reports_path = str(tmp_path / "reports")
+    for batch_id in (0, 0):
+        pipelines._append_batch(rows, batch_id, reports_path)
+    assert rows_of(pipelines.read_positions(spark, reports_path).select(*rows.columns)) == rows_of(rows)
