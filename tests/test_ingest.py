@@ -1,4 +1,5 @@
-"""The ingest store: merging copies, quarantine, reruns and resuming."""
+"""The ingest store: merging copies, quarantine, reruns and resuming.
+Report lines built here are made up for the tests."""
 
 from __future__ import annotations
 

@@ -12,7 +12,7 @@ import pyarrow.parquet as pq
 from sightline.operators import cleaning, counting
 from sightline.operators.quality import distinct_positions
 from sightline.sources.tables import REPORT_LINES_SCHEMA
-from sightline.streaming import pipelines
+from sightline.streaming import streams
 from tests.conftest import rows_of
 
 UTC = dt.timezone.utc
@@ -58,7 +58,7 @@ def _run_twice(spark, tmp_path, start):
     base = 1_700_000_000
     for i, chunk in enumerate((first, second)):
         _land(landing, f"part-{i}.parquet", chunk, base + i)
-        query = start(pipelines.read_landed_lines(spark, landing, 1), sink, checkpoint)
+        query = start(streams.read_landed_lines(spark, landing, 1), sink, checkpoint)
         query.awaitTermination()
     batch = spark.createDataFrame(
         [(f, o, t.replace(tzinfo=None), v) for f, o, t, v in first + second], REPORT_LINES_SCHEMA
@@ -68,41 +68,41 @@ def _run_twice(spark, tmp_path, start):
 
 def test_shape_counts_survive_restart(spark, tmp_path):
     sink, batch = _run_twice(
-        spark, tmp_path, lambda s, out, ck: pipelines.start_shape_counts(s, out, ck, available_now=True)
+        spark, tmp_path, lambda s, out, ck: streams.start_shape_counts(s, out, ck, available_now=True)
     )
     expected = counting.count_by_shape(cleaning.parse_reports(batch.select("value")))
-    assert rows_of(pipelines.read_latest_result(spark, sink)) == rows_of(expected)
+    assert rows_of(streams.read_latest_result(spark, sink)) == rows_of(expected)
 
 
 def test_state_year_counts_survive_restart(spark, tmp_path):
     codes = spark.createDataFrame([("CA",), ("OR",), ("WA",)], "code string")
     sink, batch = _run_twice(
         spark, tmp_path,
-        lambda s, out, ck: pipelines.start_state_year_counts(s, codes, out, ck, available_now=True),
+        lambda s, out, ck: streams.start_state_year_counts(s, codes, out, ck, available_now=True),
     )
     expected = counting.state_year_report(batch, codes)
-    assert rows_of(pipelines.read_latest_result(spark, sink)) == rows_of(expected)
+    assert rows_of(streams.read_latest_result(spark, sink)) == rows_of(expected)
 
 
 def test_clean_reports_survive_restart_and_merge_copies(spark, tmp_path):
     sink, batch = _run_twice(
-        spark, tmp_path, lambda s, out, ck: pipelines.start_clean_reports(s, out, ck, available_now=True)
+        spark, tmp_path, lambda s, out, ck: streams.start_clean_reports(s, out, ck, available_now=True)
     )
     expected = cleaning.parse_reports(distinct_positions(batch)).select(
         "source_file", "line_offset", "received_at", *cleaning.REPORT_COLUMNS, "raw"
     )
-    assert rows_of(pipelines.read_positions(spark, f"{sink}/reports")) == rows_of(expected)
-    reasons = sorted(r.reason for r in pipelines.read_positions(spark, f"{sink}/quarantine").collect())
+    assert rows_of(streams.read_positions(spark, f"{sink}/reports")) == rows_of(expected)
+    reasons = sorted(r.reason for r in streams.read_positions(spark, f"{sink}/quarantine").collect())
     assert reasons == ["field_count", "null_line"]
 
 
 def test_arrival_windows_survive_restart(spark, tmp_path):
     sink, _ = _run_twice(
         spark, tmp_path,
-        lambda s, out, ck: pipelines.start_arrival_window_counts(s, out, ck, available_now=True),
+        lambda s, out, ck: streams.start_arrival_window_counts(s, out, ck, available_now=True),
     )
     rows = {r.window_start.date(): (r.lines, r.parsed, r.rejected, r.files)
-            for r in pipelines.read_arrival_window_counts(spark, sink).collect()}
+            for r in streams.read_arrival_window_counts(spark, sink).collect()}
     assert rows == {dt.date(2008, 1, 5): (7, 5, 2, 2), dt.date(2008, 3, 9): (2, 2, 0, 1)}
 
 
@@ -111,11 +111,11 @@ def test_replayed_batch_is_collapsed_by_the_readers(spark, tmp_path):
     counts = spark.createDataFrame([("disk", 3), ("cone", 1)], "shape string, report_count bigint")
     sink = str(tmp_path / "sink")
     for batch_id in (0, 1, 1):
-        pipelines._append_batch(counts, batch_id, sink)
-    assert rows_of(pipelines.read_latest_result(spark, sink)) == rows_of(counts)
+        streams._append_batch(counts, batch_id, sink)
+    assert rows_of(streams.read_latest_result(spark, sink)) == rows_of(counts)
     t = dt.datetime(2008, 1, 1)
     rows = spark.createDataFrame([("a", 1, t, "x"), ("a", 2, t, "y")], REPORT_LINES_SCHEMA)
     reports_path = str(tmp_path / "reports")
     for batch_id in (0, 0):
-        pipelines._append_batch(rows, batch_id, reports_path)
-    assert rows_of(pipelines.read_positions(spark, reports_path).select(*rows.columns)) == rows_of(rows)
+        streams._append_batch(rows, batch_id, reports_path)
+    assert rows_of(streams.read_positions(spark, reports_path).select(*rows.columns)) == rows_of(rows)
