@@ -1,0 +1 @@
+"""DataFrame-to-DataFrame operators over report lines and saved counts."""

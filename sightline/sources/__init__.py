@@ -1,0 +1 @@
+"""Table loaders and text input and output."""
