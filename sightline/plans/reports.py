@@ -24,6 +24,8 @@ from sightline.operators import (
 )
 from sightline.operators.sampling import sample_per_group
 from sightline.sources.tables import (
+    MAX_US_CODES,
+    bounded_broadcast,
     load_report_lines,
     load_saved_outputs,
     load_us_states,
@@ -325,14 +327,17 @@ def sample_reports_by_state(spark: SparkSession, data_dir: str, n: int = 100,
                             seed: int = 42) -> DataFrame:
     """A seeded uniform sample of up to n counted reports per US state.
 
-    Copies of a position are merged first, so no position is drawn twice.
+    Positions are sampled without their text: copies merge per position,
+    then the n smallest seeded draws per state are kept.  Only then are the
+    lines of the sampled positions fetched, through a broadcast join on at
+    most n rows per state code, so no line text is shuffled.
     """
-    counted = _counted(spark, data_dir).groupBy(*POSITION).agg(
-        F.any_value("state").alias("state"), F.any_value("raw").alias("value")
-    )
-    return sample_per_group(counted, "state", POSITION, n, seed).select(
-        "state", *POSITION, "value"
-    )
+    counted = _counted(spark, data_dir)
+    positions = counted.select(*POSITION, "state").distinct()
+    sample = sample_per_group(positions, "state", POSITION, n, seed)
+    sampled = bounded_broadcast(sample, n * MAX_US_CODES)
+    lines = counted.select(*POSITION, F.col("raw").alias("value")).join(sampled, POSITION)
+    return lines.dropDuplicates(POSITION).select("state", *POSITION, "value")
 
 
 # Saved outputs of earlier runs ---------------------------------------------

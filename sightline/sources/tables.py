@@ -37,15 +37,21 @@ def load_us_states(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, "us_states"))
 
 
+# Size checks already made in this process, by plan and bound.
+_checked_sizes: dict[tuple[int, int], bool] = {}
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     """Mark ``df`` for broadcast only after checking it has at most ``max_rows``.
 
-    The check reads at most ``max_rows + 1`` rows.  A larger table is
-    returned unmarked, and Spark joins it with a shuffle instead.
+    The check reads at most ``max_rows + 1`` rows, and its outcome is kept
+    for the same plan, so a lookup table is checked once per process.  A
+    larger table is returned unmarked, and Spark joins it with a shuffle.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    key = (df.semanticHash(), max_rows)
+    if key not in _checked_sizes:
+        _checked_sizes[key] = df.limit(max_rows + 1).count() <= max_rows
+    return F.broadcast(df) if _checked_sizes[key] else df
 
 
 def us_state_codes(us_states: DataFrame) -> DataFrame:
