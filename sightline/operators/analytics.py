@@ -228,11 +228,15 @@ def state_shape_counts(counted: DataFrame) -> DataFrame:
 
 
 def top_shape_per_state(counted: DataFrame) -> DataFrame:
-    """The most reported shape(s) per state; tied shapes all appear."""
+    """The most reported shape(s) per state; tied shapes all appear.
+
+    The window runs over one row per (state, shape), so a state holding a
+    third of all reports still gives its task only one row per shape.
+    """
     counts = state_shape_counts(counted)
-    best = counts.groupBy("state").agg(F.max("report_count").alias("_best"))
+    best = F.max("report_count").over(Window.partitionBy("state"))
     return (
-        counts.join(best, "state")
+        counts.withColumn("_best", best)
         .where(F.col("report_count") == F.col("_best"))
         .select("state", "shape", "report_count")
     )
@@ -240,37 +244,36 @@ def top_shape_per_state(counted: DataFrame) -> DataFrame:
 
 def state_year_top_shape(counted: DataFrame) -> DataFrame:
     """For each state and year, the single most reported shape (ties to the
-    shape first by code point), its count and the group's total."""
+    shape first by code point), its count and the group's total.
+
+    ``min_by`` over (negated count, shape) picks that shape in the same
+    aggregation that sums the group, with no join back.
+    """
     per_shape = counted.groupBy("state", "year", "shape").agg(_count("shape_count"))
-    # The highest count per group first, then the smallest shape having it.
-    best = per_shape.groupBy("state", "year").agg(
-        F.max("shape_count").alias("_best"), F.sum("shape_count").alias("report_count")
-    )
-    return (
-        per_shape.join(best, ["state", "year"])
-        .where(F.col("shape_count") == F.col("_best"))
-        .groupBy("state", "year")
-        .agg(
-            F.min("shape").alias("shape"),
-            F.max("shape_count").alias("shape_count"),
-            F.max("report_count").alias("report_count"),
-        )
+    rank_key = F.struct((-F.col("shape_count")).alias("c"), F.col("shape").alias("s"))
+    return per_shape.groupBy("state", "year").agg(
+        F.min_by("shape", rank_key).alias("shape"),
+        F.max("shape_count").alias("shape_count"),
+        F.sum("shape_count").alias("report_count"),
     )
 
 
 def state_year_change(state_year_counts: DataFrame) -> DataFrame:
-    """Year-over-year change per state, four-digit years only."""
-    counts = state_year_counts.where(fx.is_four_digit_year("year")).select(
-        "state", "year", "report_count", F.col("year").cast("int").alias("_y")
-    )
-    previous = counts.select(
-        "state", (F.col("_y") + 1).alias("_y"), F.col("report_count").alias("previous_count")
-    )
-    joined = counts.join(previous, ["state", "_y"], "left").fillna(0, ["previous_count"])
-    return joined.select(
-        "state", "year", "report_count", "previous_count",
-        (F.col("report_count") - F.col("previous_count")).alias("change"),
+    """Year-over-year change per state, four-digit years only.
+
+    previous_count is the state's count for the year one less, 0 when that
+    year has none; a window over the state's aggregated years finds it.
+    """
+    counts = state_year_counts.where(fx.is_four_digit_year("year")).withColumn(
+        "_y", F.col("year").cast("int")
     )
+    by_year = Window.partitionBy("state").orderBy("_y")
+    prior_year = F.lag("_y").over(by_year)
+    prior_count = F.lag("report_count").over(by_year)
+    previous = F.when(prior_year == F.col("_y") - 1, prior_count).otherwise(F.lit(0)).cast("bigint")
+    return counts.select(
+        "state", "year", "report_count", previous.alias("previous_count")
+    ).withColumn("change", F.col("report_count") - F.col("previous_count"))
 
 
 def cumulative_state_reports(state_year_counts: DataFrame) -> DataFrame:
