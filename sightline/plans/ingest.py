@@ -227,3 +227,27 @@ def export_reports_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the parsed report table by year into a fresh folder."""
     reports = cleaning.parse_reports(load_report_lines(spark, data_dir).drop("received_at"))
     return export_by_year(reports, fresh_work_dir(spark, "reports-by-year"))
+
+
+def main(argv: list[str] | None = None) -> None:
+    """Command line: ingest landed lines into a store, batch by batch."""
+    import argparse
+
+    from sightline.session import build_session
+
+    parser = argparse.ArgumentParser(description="Ingest report lines into a typed reports table.")
+    parser.add_argument("--lines", required=True, help="Parquet table of report lines")
+    parser.add_argument("--store", required=True, help="store folder (created when missing)")
+    parser.add_argument("--span-days", type=int, default=365, help="received_at span of one batch")
+    parser.add_argument("--max-batches", type=int, help="stop after this many batches")
+    args = parser.parse_args(argv)
+    spark = build_session(app_name="sightline-ingest")
+    store = ReportStore(spark, args.store)
+    taken = ingest_all(store, spark.read.parquet(args.lines), dt.timedelta(days=args.span_days),
+                       args.max_batches)
+    print(f"batches taken: {taken}")
+    spark.stop()
+
+
+if __name__ == "__main__":
+    main()

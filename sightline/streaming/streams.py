@@ -207,3 +207,44 @@ def read_positions(spark: SparkSession, path: str) -> DataFrame:
     rows = spark.read.parquet(path).drop("batch_id")
     others = [c for c in rows.columns if c not in POSITION]
     return rows.groupBy(*POSITION).agg(*[F.any_value(c).alias(c) for c in others])
+
+
+def main(argv: list[str] | None = None) -> None:
+    """Command line: run one stream over a landing folder until stopped, or
+    once over what has landed with ``--available-now``."""
+    import argparse
+
+    from sightline.session import build_session
+    from sightline.sources.tables import us_state_codes
+
+    starters = {
+        "shape-counts": start_shape_counts,
+        "top-shapes": start_top_shapes,
+        "arrival-windows": start_arrival_window_counts,
+        "late-reports": start_late_report_counts,
+        "clean-reports": start_clean_reports,
+    }
+    parser = argparse.ArgumentParser(description="Keep report counts up to date as lines land.")
+    parser.add_argument("stream", choices=sorted(starters) + ["state-year-counts"])
+    parser.add_argument("--landing", required=True, help="folder where Parquet line files land")
+    parser.add_argument("--sink", required=True, help="folder the stream appends its results to")
+    parser.add_argument("--checkpoint", required=True, help="checkpoint folder of this stream")
+    parser.add_argument("--states", help="Parquet table of US codes (state-year-counts)")
+    parser.add_argument("--max-files-per-trigger", type=int)
+    parser.add_argument("--available-now", action="store_true")
+    args = parser.parse_args(argv)
+    spark = build_session(app_name=f"sightline-{args.stream}")
+    lines = read_landed_lines(spark, args.landing, args.max_files_per_trigger)
+    if args.stream == "state-year-counts":
+        codes = us_state_codes(spark.read.parquet(args.states))
+        query = start_state_year_counts(lines, codes, args.sink, args.checkpoint,
+                                        available_now=args.available_now)
+    else:
+        query = starters[args.stream](lines, args.sink, args.checkpoint,
+                                      available_now=args.available_now)
+    query.awaitTermination()
+    spark.stop()
+
+
+if __name__ == "__main__":
+    main()
