@@ -55,3 +55,28 @@ def test_state_codes_are_broadcast(spark, sf0001):
 def test_sample_limits_rows_before_the_shuffle(spark, sf0001):
     plan = plan_of(reports.sample_reports_by_state(spark, sf0001))
     assert "WindowGroupLimit" in plan
+
+
+def test_broadcast_only_within_the_checked_bound(spark):
+    from sightline.sources.tables import bounded_broadcast
+
+    big = spark.range(0, 1000).withColumnRenamed("id", "k")
+    small = spark.range(0, 10).withColumnRenamed("id", "k")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        within = plan_of(big.join(bounded_broadcast(small, 10), "k"))
+        beyond = plan_of(big.join(bounded_broadcast(small, 9), "k"))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in within
+    assert "BroadcastHashJoin" not in beyond and "SortMergeJoin" in beyond
+
+
+def test_spread_only_touches_under_partitioned_input(spark):
+    from sightline.sources.tables import spread_small_input
+
+    cores = spark.sparkContext.defaultParallelism
+    one = spark.range(0, 100).coalesce(1)
+    assert spread_small_input(one).rdd.getNumPartitions() == cores
+    many = spark.range(0, 100).repartition(cores * 2)
+    assert spread_small_input(many) is many
