@@ -126,7 +126,13 @@ class ReportStore:
         existing = self._read(name, schema).where(F.col("received_month").between(*months))
         fresh = rows.join(existing.select(*POSITION), POSITION, "left_anti")
         observed = Observation(f"{name}_appended")
-        (fresh.observe(observed, F.count(F.lit(1)).alias("rows"))
+        # Range-partitioning by (month, position) gives each task a run of
+        # keys: a few files per month rather than one per task and month,
+        # and a busy month is split across tasks by position.
+        # The count is observed after the range shuffle, so that only the
+        # write, not the sampling pass that picks the ranges, reports it.
+        (fresh.repartitionByRange("received_month", *POSITION)
+         .observe(observed, F.count(F.lit(1)).alias("rows"))
          .write.mode("append").partitionBy("received_month").parquet(self._path(name)))
         return observed.get["rows"]
 
@@ -207,12 +213,15 @@ def export_by_year(reports: DataFrame, output_dir: str,
     (``year=<year>``; a NULL year gets Spark's default partition folder) and
     return the rows read back.  An existing ``output_dir`` is refused.
 
-    Rows are not shuffled by year, which would send a large year to one
-    task; each task writes its own file per year it holds, capped at
-    ``max_records_per_file`` rows per file.
+    Rows are range-partitioned by (year, position) before the write, so
+    each task writes a run of keys: a few files per year instead of one per
+    task and year, and a year holding a third of all reports is split across
+    tasks by position.  Files hold at most ``max_records_per_file`` rows.
     """
     spark = reports.sparkSession
-    with_year = cleaning.with_report_year(reports)
+    with_year = cleaning.with_report_year(reports).repartitionByRange(
+        "year", "source_file", "line_offset"
+    )
     (
         with_year.write.mode("errorifexists")
         .option("maxRecordsPerFile", max_records_per_file)
