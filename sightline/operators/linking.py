@@ -76,15 +76,20 @@ def _shared_keys(edges: DataFrame) -> DataFrame:
 def connected_positions(edges: DataFrame) -> DataFrame:
     """Component label (smallest node) of every node that has an edge.
 
-    ``edges`` holds (node, key) and should be checkpointed.
+    ``edges`` holds (node, key) and should be checkpointed.  Every node
+    starts as its own label, so the first round reads each key's smallest
+    node straight from the edges.
     """
-    labels = edges.select("node").distinct().withColumn("label", F.col("node")).checkpoint()
+    labels = None
     for _ in range(MAX_ROUNDS):
-        key_min = (
-            edges.join(labels, "node")
-            .groupBy("key")
-            .agg(F.min("label").alias("key_label"))
-        )
+        if labels is None:
+            key_min = edges.groupBy("key").agg(F.min("node").alias("key_label"))
+        else:
+            key_min = (
+                edges.join(labels, "node")
+                .groupBy("key")
+                .agg(F.min("label").alias("key_label"))
+            )
         via_keys = (
             edges.join(key_min, "key")
             .groupBy("node")
@@ -97,13 +102,16 @@ def connected_positions(edges: DataFrame) -> DataFrame:
             .select("node", F.least("label", F.coalesce("_pl", "label")).alias("label"))
             .checkpoint()
         )
-        changed = (
-            new_labels.alias("n")
-            .join(labels.alias("o"), "node")
-            .where(F.col("n.label") != F.col("o.label"))
-            .limit(1)
-            .count()
-        )
+        if labels is None:
+            changed = new_labels.where(F.col("label") != F.col("node")).limit(1).count()
+        else:
+            changed = (
+                new_labels.alias("n")
+                .join(labels.alias("o"), "node")
+                .where(F.col("n.label") != F.col("o.label"))
+                .limit(1)
+                .count()
+            )
         labels = new_labels
         if changed == 0:
             return labels
