@@ -152,3 +152,32 @@ def utc_midnight(day: str | Column) -> Column:
 def words_of(text: str | Column) -> Column:
     """Lower-cased maximal runs of Unicode letters in a text."""
     return F.transform(F.regexp_extract_all(as_column(text), F.lit(WORD_PATTERN), 0), F.lower)
+
+
+# A duration: a number or a range of two ("4-5", "4 to 5"), then a unit of
+# seconds, minutes, hours or days.  Matching ignores case.
+DURATION_PATTERN = (
+    r"(?i)([0-9]+(?:\.[0-9]+)?)\s*(?:(?:-|to)\s*([0-9]+(?:\.[0-9]+)?))?\s*"
+    r"(seconds?|secs?|s|minutes?|mins?|m|hours?|hrs?|h|days?|d)\b"
+)
+
+# Seconds per unit, keyed by the unit's first letter.
+SECONDS_PER_UNIT = {"s": 1, "m": 60, "h": 3600, "d": 86400}
+
+
+def duration_seconds(text: str | Column) -> Column:
+    """Seconds of the first duration written in free text, else NULL.
+
+    '5 minutes' gives 300, '4-5 sec' the middle of the range (4.5) and
+    '2 hrs' 7200; text without a number and a unit ('?', 'several minutes')
+    gives NULL.
+    """
+    t = as_column(text)
+    low = F.regexp_extract(t, DURATION_PATTERN, 1)
+    high = F.regexp_extract(t, DURATION_PATTERN, 2)
+    unit = F.lower(F.substring(F.regexp_extract(t, DURATION_PATTERN, 3), 1, 1))
+    amount = F.when(high != "", (low.cast("double") + high.cast("double")) / 2).otherwise(
+        low.cast("double")
+    )
+    per_unit = F.coalesce(*[F.when(unit == u, F.lit(float(n))) for u, n in SECONDS_PER_UNIT.items()])
+    return F.when(low != "", amount * per_unit)

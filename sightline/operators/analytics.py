@@ -312,3 +312,22 @@ def state_year_matrix(state_year_counts: DataFrame) -> DataFrame:
     """
     pivoted = state_year_counts.groupBy("state").pivot("year").agg(F.sum("report_count"))
     return pivoted.fillna(0, [c for c in pivoted.columns if c != "state"])
+
+
+def duration_seconds_by_shape(lines: DataFrame, accuracy: int = 1000) -> DataFrame:
+    """How long sightings last, per shape, from the free-text duration field.
+
+    Output: shape, reports, timed (reports whose duration reads as a number
+    and a unit), median_seconds (approximate, rank error at most
+    timed / ``accuracy``) and avg_seconds.
+    """
+    rows = lines.where(fx.is_well_formed("value")).select(
+        fx.clean_shape(fx.field("value", fx.SHAPE)).alias("shape"),
+        fx.duration_seconds(fx.field("value", fx.DURATION)).alias("seconds"),
+    )
+    return rows.groupBy("shape").agg(
+        _count("reports"),
+        F.count("seconds").alias("timed"),
+        F.percentile_approx("seconds", 0.5, accuracy).alias("median_seconds"),
+        F.avg("seconds").alias("avg_seconds"),
+    )

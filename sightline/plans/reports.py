@@ -382,3 +382,8 @@ def description_topics(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed files that arrived a day or more after the date in their path."""
     return quality.late_landed_files(_lines(spark, data_dir))
+
+
+def duration_seconds_by_shape(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sighting durations in seconds per shape, read from free text."""
+    return analytics.duration_seconds_by_shape(_lines(spark, data_dir))

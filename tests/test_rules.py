@@ -198,3 +198,29 @@ def test_counts_do_not_depend_on_partitioning(spark, codes):
     one = sorted(counting.state_year_report(lines.coalesce(1), codes).collect())
     many = sorted(counting.state_year_report(lines.repartition(7), codes).collect())
     assert one == many
+
+
+def _python_seconds(text):
+    """The duration rule read literally, in plain Python."""
+    import re
+
+    from sightline.functions.fields import DURATION_PATTERN, SECONDS_PER_UNIT
+
+    m = re.search(DURATION_PATTERN.replace("(?i)", ""), text, flags=re.IGNORECASE)
+    if not m:
+        return None
+    low, high, unit = m.group(1), m.group(2), m.group(3)
+    amount = (float(low) + float(high)) / 2 if high else float(low)
+    return amount * SECONDS_PER_UNIT[unit[0].lower()]
+
+
+def test_duration_seconds(spark):
+    from sightline.functions.fields import duration_seconds
+
+    # made-up duration texts
+    texts = ["5 minutes", "4-5 sec", "2 hrs", "30 min.", "?", "several minutes", "1.5 Hours",
+             "10 to 20 seconds", "instant", "3days", "about 45 s", "", "12", "2 m 30 s", "1-2 H"]
+    df = spark.createDataFrame([(t,) for t in texts], "d string")
+    got = [r.s for r in df.select(duration_seconds("d").alias("s")).collect()]
+    assert got == [_python_seconds(t) for t in texts]
+    assert got[:3] == [300.0, 4.5, 7200.0] and got[4] is None
