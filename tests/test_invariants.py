@@ -110,3 +110,16 @@ def test_parsing_matches_a_plain_reading(spark, values):
                            r.description, r.year, r.state) for r in parsed}
     expected = {i: python_parse(v) for i, v in enumerate(values) if python_parse(v) is not None}
     assert got == expected
+
+
+def test_state_year_matrix_cells_match_the_report(spark, tables):
+    matrix = reports.state_year_matrix(spark, tables)
+    years = [c for c in matrix.columns if c != "state"]
+    assert years == sorted(years)
+    counts = {(r.state, r.year): r.report_count for r in reports.state_year_report(spark, tables).collect()}
+    assert set(years) == {y for _, y in counts}
+    rows = matrix.collect()
+    assert {r.state for r in rows} == {s for s, _ in counts}
+    for row in rows:
+        for year in years:
+            assert row[year] == counts.get((row.state, year), 0)
