@@ -331,3 +331,22 @@ def duration_seconds_by_shape(lines: DataFrame, accuracy: int = 1000) -> DataFra
         F.percentile_approx("seconds", 0.5, accuracy).alias("median_seconds"),
         F.avg("seconds").alias("avg_seconds"),
     )
+
+
+def state_month_seasonality(us_reports: DataFrame) -> DataFrame:
+    """Reports per US state and month of sighting, with each month's share
+    of the state's dated reports.  Months follow ``sighted_month_profile``:
+    digits 5-6 of sighted_at, for values from 10000101 to 99991231 with a
+    month 01 to 12.  The share's window runs over at most twelve rows per
+    state."""
+    s = F.col("sighted_at")
+    month = F.substring(s.cast("string"), 5, 2).cast("int")
+    counts = (
+        us_reports.where((s >= 10000101) & (s <= 99991231))
+        .select("state", month.alias("month"))
+        .where(F.col("month").between(1, 12))
+        .groupBy("state", "month")
+        .agg(_count())
+    )
+    state_total = F.sum("report_count").over(Window.partitionBy("state"))
+    return counts.withColumn("share", F.col("report_count") / state_total)

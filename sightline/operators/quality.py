@@ -182,3 +182,37 @@ def late_landed_files(lines: DataFrame, min_days_late: int = 1) -> DataFrame:
         .where(F.col("days_late") >= min_days_late)
         .select("source_file", "path_date", "received_at", "days_late", "lines")
     )
+
+
+def resubmission_delay(lines: DataFrame) -> DataFrame:
+    """For every position of a well-formed text found at two or more
+    positions: source_file, line_offset, received_at, first_received (the
+    text's earliest arrival) and days_after_first (whole UTC days between
+    the two arrival days).
+
+    Candidate texts are found by digest, as in ``resubmitted_reports``; the
+    first arrival is then taken per exact text and joined back to the
+    positions of that text.
+    """
+    rows = lines.where(fx.is_well_formed("value")).select(
+        "value", *POSITION, "received_at", F.sha2("value", 256).alias("_digest")
+    )
+    candidates = (
+        rows.select("_digest", *POSITION).distinct()
+        .groupBy("_digest").agg(F.count(F.lit(1)).alias("_n"))
+        .where(F.col("_n") >= 2)
+        .select("_digest")
+    )
+    positions = (
+        rows.join(candidates, "_digest", "left_semi")
+        .groupBy("value", *POSITION)
+        .agg(F.min("received_at").alias("received_at"))
+    )
+    first = positions.groupBy("value").agg(
+        F.min("received_at").alias("first_received"), F.count(F.lit(1)).alias("_positions")
+    ).where(F.col("_positions") >= 2)
+    joined = positions.join(first, "value")
+    days = F.datediff(fx.utc_day("received_at"), fx.utc_day("first_received")).cast("bigint")
+    return joined.select(
+        *POSITION, "received_at", "first_received", days.alias("days_after_first")
+    )

@@ -387,3 +387,13 @@ def late_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def duration_seconds_by_shape(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sighting durations in seconds per shape, read from free text."""
     return analytics.duration_seconds_by_shape(_lines(spark, data_dir))
+
+
+def state_month_seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reports per US state and month of sighting, with the month's share."""
+    return analytics.state_month_seasonality(_us_reports(spark, data_dir))
+
+
+def resubmission_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days between a resubmitted text's first arrival and each of its positions."""
+    return quality.resubmission_delay(_lines(spark, data_dir))
