@@ -123,3 +123,26 @@ def test_saved_shape_count_files_are_read_and_ranked(spark, tmp_path):
     written = glob.glob(os.path.join(out, "output_dir=*", "part-*"))
     text = b"".join(open(p, "rb").read() for p in sorted(written) if os.path.getsize(p))
     assert text == b"10\ta\n10\tc\n"
+
+
+def test_top_shapes_from_the_command_line(tmp_path):
+    import pathlib
+    import subprocess
+    import sys
+
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    # made-up report lines, one malformed
+    (landing / "a.tsv").write_bytes(
+        b"1\t2\t T, CA\tdisk\t\tx\r\n1\t2\t T, CA\tdisk\t\ty\n1\t2\t T, CA\tcone\t\tz\nbroken\n"
+    )
+    out = tmp_path / "top"
+    repo = pathlib.Path(__file__).resolve().parents[1]
+    done = subprocess.run(
+        [sys.executable, "-m", "sightline.plans.jobs", "top-shapes", "--input", str(landing),
+         "--output", str(out)],
+        cwd=repo, capture_output=True, timeout=600,
+        env={**os.environ, "PYSPARK_SUBMIT_ARGS": "--master local[2] pyspark-shell"},
+    )
+    assert done.returncode == 0, done.stderr[-2000:]
+    assert _file_text(str(out)) == b"2\tdisk\n1\tcone\n"
