@@ -70,3 +70,27 @@ def test_sample_laws(spark, sf001):
     assert again == sorted(tuple(r) for r in rows)
     other = sorted(tuple(r) for r in reports.sample_reports_by_state(spark, sf001, seed=7).collect())
     assert other != again
+
+
+def test_approx_top_shapes_bounds_with_many_rare_shapes(spark):
+    from sightline.operators.approximate import approx_top_shapes
+
+    # 16 frequent shapes whose counts double (1, 2, 4, ... 32768) plus
+    # 150,000 shapes seen once: far more distinct shapes than the sketch
+    # tracks.
+    heavy = spark.range(0, 65535).select(
+        F.format_string("shape%02d", F.floor(F.log2(F.col("id") + 1)).cast("int")).alias("shape")
+    )
+    rare = spark.range(0, 150000).select(F.format_string("rare%06d", "id").alias("shape"))
+    reports = heavy.unionByName(rare).repartition(8)
+    n = 65535 + 150000
+    exact = {r.shape: r["count"] for r in reports.groupBy("shape").count().collect()}
+    tenth = sorted(exact.values(), reverse=True)[9]
+    est = {r.shape: r.est_count for r in approx_top_shapes(reports).collect()}
+    assert len(est) <= 10
+    for shape, value in est.items():
+        assert abs(value - exact[shape]) <= 0.001 * n
+    for shape, count in exact.items():
+        if count > tenth + 0.002 * n:
+            assert shape in est
+    assert sum(1 for c in exact.values() if c > tenth + 0.002 * n) >= 5
