@@ -44,7 +44,14 @@ def read_landed_lines(spark: SparkSession, folder: str,
 
 
 def _start(result: DataFrame, batch_writer, checkpoint_dir: str, mode: str,
-           available_now: bool, name: str) -> StreamingQuery:
+           available_now: bool, name: str, state_partitions: int | None) -> StreamingQuery:
+    """Start the query; ``state_partitions`` sets its number of state
+    partitions, which Spark fixes at the first start of a checkpoint.
+
+    Streaming aggregations are not coalesced adaptively, so a stream whose
+    key set is small runs far faster with few partitions.  The session's
+    own setting is restored once the query has started.
+    """
     writer = (
         result.writeStream.outputMode(mode)
         .option("checkpointLocation", checkpoint_dir)
@@ -53,7 +60,20 @@ def _start(result: DataFrame, batch_writer, checkpoint_dir: str, mode: str,
     )
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start()
+    spark = result.sparkSession
+    if not state_partitions:
+        return writer.start()
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
+
+
+def _small_state(lines: DataFrame, state_partitions: int | None) -> int:
+    """State partitions for a stream whose keys are few and bounded."""
+    return state_partitions or lines.sparkSession.sparkContext.defaultParallelism
 
 
 def _append_batch(batch: DataFrame, batch_id: int, path: str) -> None:
@@ -80,26 +100,30 @@ def read_latest_result(spark: SparkSession, sink: str) -> DataFrame:
 
 
 def start_shape_counts(lines: DataFrame, sink: str, checkpoint_dir: str,
-                       available_now: bool = False) -> StreamingQuery:
+                       available_now: bool = False,
+                       state_partitions: int | None = None) -> StreamingQuery:
     """Keep report counts per shape in the table at ``sink``."""
     counts = counting.count_by_shape(cleaning.parse_reports(lines.select("value")))
     return _start(counts, _append_by_batch(sink), checkpoint_dir, "complete", available_now,
-                  "shape_counts")
+                  "shape_counts", _small_state(lines, state_partitions))
 
 
 def start_top_shapes(lines: DataFrame, sink: str, checkpoint_dir: str, k: int = 10,
-                     available_now: bool = False) -> StreamingQuery:
+                     available_now: bool = False,
+                     state_partitions: int | None = None) -> StreamingQuery:
     """Keep the current k most reported shapes in the table at ``sink``."""
     counts = counting.count_by_shape(cleaning.parse_reports(lines.select("value")))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         _append_batch(counting.top_k_by_count(batch, k), batch_id, sink)
 
-    return _start(counts, write, checkpoint_dir, "complete", available_now, "top_shapes")
+    return _start(counts, write, checkpoint_dir, "complete", available_now, "top_shapes",
+                  _small_state(lines, state_partitions))
 
 
 def start_state_year_counts(lines: DataFrame, state_codes: DataFrame, sink: str,
-                            checkpoint_dir: str, available_now: bool = False) -> StreamingQuery:
+                            checkpoint_dir: str, available_now: bool = False,
+                            state_partitions: int | None = None) -> StreamingQuery:
     """Keep reports per US state and year reported in the table at ``sink``.
 
     Late rows with old reported dates still count in their year: the key is
@@ -108,12 +132,13 @@ def start_state_year_counts(lines: DataFrame, state_codes: DataFrame, sink: str,
     keyed = cleaning.state_year_rows(lines.select("value"), state_codes)
     counts = counting.count_by_state_year(keyed)
     return _start(counts, _append_by_batch(sink), checkpoint_dir, "complete", available_now,
-                  "state_year_counts")
+                  "state_year_counts", _small_state(lines, state_partitions))
 
 
 def start_arrival_window_counts(lines: DataFrame, sink: str, checkpoint_dir: str,
                                 lateness: str | None = None,
-                                available_now: bool = False) -> StreamingQuery:
+                                available_now: bool = False,
+                                state_partitions: int | None = None) -> StreamingQuery:
     """Keep per-day, per-file line counts (all and well-formed) at ``sink``.
 
     Days are UTC calendar days of received_at.  Without ``lateness`` every
@@ -126,7 +151,7 @@ def start_arrival_window_counts(lines: DataFrame, sink: str, checkpoint_dir: str
         F.count_if(fx.is_well_formed("value")).alias("parsed"),
     ).select(F.col("window.start").alias("window_start"), "source_file", "lines", "parsed")
     return _start(per_file, _append_by_batch(sink), checkpoint_dir, "update", available_now,
-                  "arrival_window_counts")
+                  "arrival_window_counts", state_partitions)
 
 
 def read_arrival_window_counts(spark: SparkSession, sink: str) -> DataFrame:
@@ -146,7 +171,8 @@ def read_arrival_window_counts(spark: SparkSession, sink: str) -> DataFrame:
 
 def start_late_report_counts(lines: DataFrame, sink: str, checkpoint_dir: str,
                              late_after_days: int = 30,
-                             available_now: bool = False) -> StreamingQuery:
+                             available_now: bool = False,
+                             state_partitions: int | None = None) -> StreamingQuery:
     """Keep, per UTC month of arrival, parsed lines, lines with a real
     reported day, and those reported more than ``late_after_days`` days
     before the day they arrived."""
@@ -166,11 +192,12 @@ def start_late_report_counts(lines: DataFrame, sink: str, checkpoint_dir: str,
         F.count_if(F.coalesce(F.col("late"), F.lit(False))).alias("late"),
     )
     return _start(counts, _append_by_batch(sink), checkpoint_dir, "complete", available_now,
-                  "late_report_counts")
+                  "late_report_counts", _small_state(lines, state_partitions))
 
 
 def start_clean_reports(lines: DataFrame, sink: str, checkpoint_dir: str,
-                        lateness: str = "1 day", available_now: bool = False) -> StreamingQuery:
+                        lateness: str = "1 day", available_now: bool = False,
+                        state_partitions: int | None = None) -> StreamingQuery:
     """Parse arriving lines into ``sink``/reports, malformed ones into
     ``sink``/quarantine, one row per file position.
 
@@ -195,7 +222,8 @@ def start_clean_reports(lines: DataFrame, sink: str, checkpoint_dir: str,
         _append_batch(bad, batch_id, quarantine_path)
         batch.unpersist()
 
-    return _start(unique, write, checkpoint_dir, "append", available_now, "clean_reports")
+    return _start(unique, write, checkpoint_dir, "append", available_now, "clean_reports",
+                  state_partitions)
 
 
 def read_positions(spark: SparkSession, path: str) -> DataFrame:
@@ -231,6 +259,8 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--checkpoint", required=True, help="checkpoint folder of this stream")
     parser.add_argument("--states", help="Parquet table of US codes (state-year-counts)")
     parser.add_argument("--max-files-per-trigger", type=int)
+    parser.add_argument("--state-partitions", type=int,
+                        help="state partitions, fixed at the first start of a checkpoint")
     parser.add_argument("--available-now", action="store_true")
     args = parser.parse_args(argv)
     spark = build_session(app_name=f"sightline-{args.stream}")
@@ -238,10 +268,12 @@ def main(argv: list[str] | None = None) -> None:
     if args.stream == "state-year-counts":
         codes = us_state_codes(spark.read.parquet(args.states))
         query = start_state_year_counts(lines, codes, args.sink, args.checkpoint,
-                                        available_now=args.available_now)
+                                        available_now=args.available_now,
+                                        state_partitions=args.state_partitions)
     else:
         query = starters[args.stream](lines, args.sink, args.checkpoint,
-                                      available_now=args.available_now)
+                                      available_now=args.available_now,
+                                      state_partitions=args.state_partitions)
     query.awaitTermination()
     spark.stop()
 
