@@ -18,9 +18,10 @@ from sightline.operators.analytics import with_lag_days
 # a thousandth of them.
 TOP_K_ITEMS_TRACKED = 10000
 
-# Relative standard deviation of the HyperLogLog++ distinct counts; four
-# deviations stay within 2%.
-DISTINCT_RSD = 0.004
+# Size of the HyperLogLog sketches (2^16 buckets): relative standard error
+# about 1.04 / 256, so 2% is about five standard errors.  The sketch is one
+# compact binary buffer per task, whatever the input size.
+DISTINCT_LG_K = 16
 
 # Accuracy of the quantile sketch: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 1000
@@ -39,14 +40,20 @@ def approx_top_shapes(reports: DataFrame, k: int = 10) -> DataFrame:
 
 def approx_distinct_locations(reports: DataFrame, state_codes: DataFrame) -> DataFrame:
     """Estimated distinct locations overall and among rows whose state part
-    is a US state, with HyperLogLog++ sketches: locations, us_locations."""
+    is a US state, with HyperLogLog sketches: locations, us_locations.
+
+    Each task builds two sketches, which merge in one small final step.
+    """
     with_state = reports.select("location", fx.state_of("location").alias("state"))
     flagged = with_state.join(state_codes, with_state["state"] == state_codes["code"], "left")
-    return flagged.agg(
-        F.approx_count_distinct("location", DISTINCT_RSD).cast("double").alias("locations"),
-        F.approx_count_distinct(
-            F.when(F.col("code").isNotNull(), F.col("location")), DISTINCT_RSD
-        ).cast("double").alias("us_locations"),
+    us_location = F.when(F.col("code").isNotNull(), F.col("location"))
+    sketches = flagged.agg(
+        F.hll_sketch_agg("location", DISTINCT_LG_K).alias("_all"),
+        F.hll_sketch_agg(us_location, DISTINCT_LG_K).alias("_us"),
+    )
+    return sketches.select(
+        F.hll_sketch_estimate("_all").cast("double").alias("locations"),
+        F.coalesce(F.hll_sketch_estimate("_us"), F.lit(0)).cast("double").alias("us_locations"),
     )
 
 

@@ -94,3 +94,20 @@ def test_approx_top_shapes_bounds_with_many_rare_shapes(spark):
         if count > tenth + 0.002 * n:
             assert shape in est
     assert sum(1 for c in exact.values() if c > tenth + 0.002 * n) >= 5
+
+
+def test_distinct_locations_within_two_percent_at_large_cardinality(spark):
+    from sightline.operators.approximate import approx_distinct_locations
+
+    # 300,000 distinct made-up locations, a third of them in a US state, each
+    # written twice: well past the sketch's exact small-set mode.
+    ids = spark.range(0, 300000)
+    locations = ids.select(
+        F.when(F.col("id") % 3 == 0, F.format_string(" Town%d, CA", "id"))
+        .otherwise(F.format_string(" Town%d, ZZ", "id")).alias("location")
+    )
+    reports = locations.unionByName(locations).repartition(8)
+    codes = spark.createDataFrame([("CA",)], "code string")
+    got = approx_distinct_locations(reports, codes).first()
+    assert abs(got.locations - 300000) <= 0.02 * 300000
+    assert abs(got.us_locations - 100000) <= 0.02 * 100000
