@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from sightline.functions import fields as fx
 from sightline.operators.analytics import with_lag_days
 
-# Items a frequent-items sketch tracks.  Its count error is at most about
-# 3.5 / 16384 of the rows (the map rounds up to a power of two), well under
-# a thousandth of them.
+# Items the frequent-items sketch tracks.  Its count error shrinks in
+# proportion to this size; at 10,000 it stays well under a thousandth of the
+# rows, even with far more distinct shapes than tracked items.
 TOP_K_ITEMS_TRACKED = 10000
 
 # Size of the HyperLogLog sketches (2^16 buckets): relative standard error
