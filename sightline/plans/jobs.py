@@ -56,6 +56,22 @@ def state_year_lines(state_years: DataFrame) -> DataFrame:
     )
 
 
+LAYOUTS = {
+    SHAPES_LAYOUT: shape_count_lines,
+    TOP_LAYOUT: top_lines,
+    STATE_YEARS_LAYOUT: state_year_lines,
+}
+
+
+def write_layout(counts: DataFrame, path: str, layout: str) -> None:
+    """Write a count result as headerless text lines in one of the three
+    layouts ('shapes', 'top' or 'state_years'), in that layout's order.
+    An existing ``path`` is refused and left unchanged."""
+    if layout not in LAYOUTS:
+        raise ValueError(f"unknown layout {layout!r}; expected one of {sorted(LAYOUTS)}")
+    write_text_lines(LAYOUTS[layout](counts), path)
+
+
 def parse_top_lines(lines: DataFrame) -> DataFrame:
     """Written top lines back to (report_count, shape), other columns kept."""
     parts = F.split("value", "\t", 2)
@@ -87,9 +103,9 @@ def run_top_shapes(lines: DataFrame, output_dir: str, counts_dir: str | None = N
     counts = counting.count_by_shape(cleaning.parse_reports(lines.select("value")))
     if counts_dir is not None:
         counts = counts.cache()
-        write_text_lines(shape_count_lines(counts), counts_dir)
+        write_layout(counts, counts_dir, SHAPES_LAYOUT)
     top = counting.top_k_by_count(counts, k)
-    write_text_lines(top_lines(top), output_dir)
+    write_layout(top, output_dir, TOP_LAYOUT)
     if counts_dir is not None:
         counts.unpersist()
     return top
@@ -98,7 +114,7 @@ def run_top_shapes(lines: DataFrame, output_dir: str, counts_dir: str | None = N
 def run_state_year_report(lines: DataFrame, state_codes: DataFrame, output_dir: str) -> DataFrame:
     """Write reports per US state and year to ``output_dir``, sorted."""
     counts = counting.state_year_report(lines, state_codes)
-    write_text_lines(state_year_lines(counts), output_dir)
+    write_layout(counts, output_dir, STATE_YEARS_LAYOUT)
     return counts
 
 

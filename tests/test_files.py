@@ -146,3 +146,11 @@ def test_top_shapes_from_the_command_line(tmp_path):
     )
     assert done.returncode == 0, done.stderr[-2000:]
     assert _file_text(str(out)) == b"2\tdisk\n1\tcone\n"
+
+
+def test_write_layout_rejects_an_unknown_layout(spark, tmp_path):
+    counts = spark.createDataFrame([("disk", 1)], "shape string, report_count bigint")
+    with pytest.raises(ValueError):
+        jobs.write_layout(counts, str(tmp_path / "x"), "csv")
+    jobs.write_layout(counts, str(tmp_path / "shapes"), "shapes")
+    assert _file_text(str(tmp_path / "shapes")) == b"disk\t1\n"
