@@ -42,7 +42,9 @@ QUARANTINE_SCHEMA = (
     "source_file string, line_offset bigint, received_at timestamp, raw string, reason string, "
     "received_month date"
 )
-PROGRESS_SCHEMA = "batch bigint, taken_through timestamp, written_at timestamp"
+# Progress is kept as microseconds since the epoch (UTC), so a store can be
+# resumed from a session in any time zone.
+PROGRESS_SCHEMA = "batch bigint, taken_through_us bigint, written_at timestamp"
 RUNS_SCHEMA = "batch bigint, lines_read bigint, new_reports bigint, new_quarantined bigint"
 
 
@@ -78,12 +80,13 @@ class ReportStore:
     def runs(self) -> DataFrame:
         return self._read("runs", RUNS_SCHEMA)
 
-    def taken_through(self) -> tuple[int, dt.datetime | None]:
-        """(last batch number, latest received_at taken), or (0, None)."""
+    def taken_through(self) -> tuple[int, int | None]:
+        """(last batch number, latest received_at taken in epoch
+        microseconds), or (0, None) for a new store."""
         row = self._read("progress", PROGRESS_SCHEMA).agg(
-            F.max("batch").alias("batch"), F.max("taken_through").alias("ts")
+            F.max("batch").alias("batch"), F.max("taken_through_us").alias("us")
         ).first()
-        return (row["batch"] or 0, row["ts"])
+        return (row["batch"] or 0, row["us"])
 
     def merge(self, lines: DataFrame, batch: int) -> dict:
         """Insert the batch's new positions into reports or quarantine.
@@ -97,7 +100,7 @@ class ReportStore:
             F.count(F.lit(1)).alias("n"),
             F.min(F.trunc(fx.utc_day("received_at"), "month")).alias("first_month"),
             F.max(F.trunc(fx.utc_day("received_at"), "month")).alias("last_month"),
-            F.max("received_at").alias("latest"),
+            F.max(F.unix_micros("received_at")).alias("latest"),
         ).first()
         counts = {"batch": batch, "lines_read": stats["n"], "new_reports": 0, "new_quarantined": 0}
         if stats["n"]:
@@ -136,8 +139,10 @@ class ReportStore:
          .write.mode("append").partitionBy("received_month").parquet(self._path(name)))
         return observed.get["rows"]
 
-    def save_progress(self, batch: int, taken_through: dt.datetime) -> None:
-        row = {"batch": batch, "taken_through": taken_through,
+    def save_progress(self, batch: int, taken_through_us: int) -> None:
+        """Record that lines received up to ``taken_through_us`` (epoch
+        microseconds) are merged."""
+        row = {"batch": batch, "taken_through_us": taken_through_us,
                "written_at": dt.datetime.now(dt.timezone.utc)}
         self.spark.createDataFrame([row], PROGRESS_SCHEMA).write.mode("append").parquet(
             self._path("progress")
@@ -161,11 +166,15 @@ def ingest_next_batch(store: ReportStore, lines: DataFrame,
     ``span`` of the earliest such line.  Returns False when nothing is left.
     """
     batch, done_through = store.taken_through()
-    pending = lines if done_through is None else lines.where(F.col("received_at") > F.lit(done_through))
-    start = pending.agg(F.min("received_at")).first()[0]
+    received = F.col("received_at")
+    pending = lines if done_through is None else lines.where(
+        received > F.timestamp_micros(F.lit(done_through))
+    )
+    start = pending.agg(F.min(F.unix_micros("received_at"))).first()[0]
     if start is None:
         return False
-    chunk = pending.where(F.col("received_at") < F.lit(start + span))
+    span_us = int(span.total_seconds() * 1_000_000)
+    chunk = pending.where(received < F.timestamp_micros(F.lit(start + span_us)))
     counts = store.merge(chunk, batch + 1)
     store.save_progress(batch + 1, counts["latest"])
     return True

@@ -6,6 +6,8 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+from pyspark.sql import functions as F
+
 from sightline.plans import ingest
 from sightline.sources.tables import REPORT_LINES_SCHEMA
 from tests.conftest import rows_of
@@ -40,7 +42,8 @@ def test_resume_and_repeat_give_the_same_tables(spark, tmp_path, sf0001):
     batch, through = resumed.taken_through()
     assert batch == 2 and through is not None
     # Merging an already-taken batch again adds nothing.
-    again = resumed.merge(lines.where(lines.received_at <= through), batch + 1)
+    taken = lines.where(lines.received_at <= F.timestamp_micros(F.lit(through)))
+    again = resumed.merge(taken, batch + 1)
     assert again["new_reports"] == 0 and again["new_quarantined"] == 0
     ingest.ingest_all(resumed, lines, span)
     one_shot = ingest.ReportStore(spark, str(tmp_path / "one"))
@@ -57,3 +60,18 @@ def test_late_copy_merges_into_existing_row(spark, tmp_path):
     counts = store.merge(spark.createDataFrame([row, row], REPORT_LINES_SCHEMA), 2)
     assert counts["new_reports"] == 0
     assert store.reports().count() == 1 and store.quarantine().count() == 1
+
+
+def test_resume_from_another_time_zone(spark, tmp_path, sf0001):
+    lines = spark.read.parquet(os.path.join(sf0001, "report_lines.parquet"))
+    span = dt.timedelta(days=200)
+    path = str(tmp_path / "store")
+    ingest.ingest_all(ingest.ReportStore(spark, path), lines, span, max_batches=1)
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    try:
+        resumed = ingest.ReportStore(spark, path)
+        ingest.ingest_all(resumed, lines, span)
+        got = rows_of(resumed.reports())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert got == _clean_expected(spark, lines)
