@@ -397,3 +397,42 @@ def state_month_seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
 def resubmission_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days between a resubmitted text's first arrival and each of its positions."""
     return quality.resubmission_delay(_lines(spark, data_dir))
+
+
+def _query_names() -> list[str]:
+    import inspect
+
+    names = []
+    for name, fn in globals().items():
+        if name.startswith("_") or not inspect.isfunction(fn) or fn.__module__ != __name__:
+            continue
+        if list(inspect.signature(fn).parameters)[:2] == ["spark", "data_dir"]:
+            names.append(name)
+    return sorted(names)
+
+
+def main(argv: list[str] | None = None) -> None:
+    """Command line: run one query over a folder of tables and write its
+    result as Parquet (an existing output is refused), or show its first
+    rows when no output is given."""
+    import argparse
+
+    from sightline.session import build_session
+
+    parser = argparse.ArgumentParser(description="Run one report query over a folder of tables.")
+    parser.add_argument("query", choices=_query_names())
+    parser.add_argument("--tables", required=True,
+                        help="folder holding report_lines, saved_outputs and us_states")
+    parser.add_argument("--output", help="Parquet folder for the result (must not exist)")
+    args = parser.parse_args(argv)
+    spark = build_session(app_name=f"sightline-{args.query}")
+    result = globals()[args.query](spark, args.tables)
+    if args.output:
+        result.write.mode("errorifexists").parquet(args.output)
+    else:
+        result.show(20, truncate=80)
+    spark.stop()
+
+
+if __name__ == "__main__":
+    main()
