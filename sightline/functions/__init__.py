@@ -8,12 +8,14 @@ from sightline.functions.fields import (
     clean_shape,
     coerce_date,
     default_text,
+    duration_seconds,
     field,
     field_count,
     is_four_digit_year,
     is_well_formed,
     split_fields,
     state_of,
+    tab_count,
     utc_day,
     utc_midnight,
     words_of,
@@ -28,12 +30,14 @@ __all__ = [
     "clean_shape",
     "coerce_date",
     "default_text",
+    "duration_seconds",
     "field",
     "field_count",
     "is_four_digit_year",
     "is_well_formed",
     "split_fields",
     "state_of",
+    "tab_count",
     "utc_day",
     "utc_midnight",
     "words_of",
