@@ -80,3 +80,17 @@ def test_spread_only_touches_under_partitioned_input(spark):
     assert spread_small_input(one).rdd.getNumPartitions() == cores
     many = spark.range(0, 100).repartition(cores * 2)
     assert spread_small_input(many) is many
+
+
+def _exchanges(plan: str) -> int:
+    import re
+
+    return len(re.findall(r"^\(\d+\) Exchange", plan, re.M))
+
+
+@pytest.mark.parametrize("name,expected", [
+    ("count_by_shape", 1), ("state_year_report", 1), ("top_k_by_count", 1),
+    ("parse_reports", 0), ("reject_invalid_records", 0), ("filter_us_states", 0),
+])
+def test_shuffle_count(spark, sf0001, name, expected):
+    assert _exchanges(plan_of(getattr(reports, name)(spark, sf0001))) == expected
