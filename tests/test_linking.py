@@ -1,11 +1,14 @@
-"""Linked report clusters against a plain union-find over all link pairs.
-Report content is made up for the tests."""
+"""Linked report clusters against plain Python: a union-find over all link
+pairs on small inputs, and one over grouped keys on the larger tables.
+Report content built here is made up for the tests."""
 
 from __future__ import annotations
 
 import datetime as dt
 import os
 
+import pytest
+
 from sightline.functions.fields import CONTROL_AND_SPACE
 from sightline.operators.linking import linked_report_clusters
 from sightline.sources.tables import REPORT_LINES_SCHEMA
@@ -85,3 +88,49 @@ def test_matches_brute_force_on_small_tables(spark, sf0001):
     rows = [tuple(r) for r in df.collect()]
     got = {tuple(r) for r in linked_report_clusters(df).collect()}
     assert got == brute_force(rows)
+
+
+def union_find_by_keys(rows):
+    """Components found by a plain union-find over positions grouped by
+    equal text and by equal sighting key (linear, unlike ``brute_force``)."""
+    nodes = {}
+    for f, o, _, v in rows:
+        if v is not None and len(v.split("\t")) == 6:
+            nodes[(f, o)] = v
+    parent = {k: k for k in nodes}
+
+    def find(k):
+        while parent[k] != k:
+            parent[k] = parent[parent[k]]
+            k = parent[k]
+        return k
+
+    groups = {}
+    for node, v in nodes.items():
+        p = v.split("\t")
+        groups.setdefault(("v", v), []).append(node)
+        shape = p[3].strip(CONTROL_AND_SPACE)
+        sighted = _int(p[0])
+        if sighted != 0 and p[2] != "" and shape != "":
+            groups.setdefault(("s", sighted, p[2], shape), []).append(node)
+    for members in groups.values():
+        for other in members[1:]:
+            parent[find(other)] = find(members[0])
+    comps = {}
+    for k in nodes:
+        comps.setdefault(find(k), []).append(k)
+    out = set()
+    for members in comps.values():
+        if len(members) > 1:
+            first = min(members)
+            out |= {(m[0], m[1], first[0], first[1], len(members)) for m in members}
+    return out
+
+
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_matches_union_find_on_larger_tables(spark, data_root, tables):
+    path = os.path.join(data_root, tables, "report_lines.parquet")
+    df = spark.read.parquet(path)
+    rows = [tuple(r) for r in df.collect()]
+    got = {tuple(r) for r in linked_report_clusters(df).collect()}
+    assert got == union_find_by_keys(rows)
