@@ -94,6 +94,18 @@ def clean_text_fields(lines: DataFrame, value_col: str = "value") -> DataFrame:
     )
 
 
+def quarantine_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:
+    """Lines that cannot be parsed, for a quarantine table: the other input
+    columns, raw (the line, may be NULL) and reason ('null_line' or
+    'field_count')."""
+    keep = _other_columns(lines, value_col)
+    v = F.col(value_col)
+    reason = F.when(v.isNull(), F.lit(NULL_LINE)).otherwise(F.lit(BAD_FIELD_COUNT))
+    return lines.where(~F.coalesce(fx.is_well_formed(v), F.lit(False))).select(
+        *keep, v.alias("raw"), reason.alias("reason")
+    )
+
+
 def restore_report_lines(reports: DataFrame) -> DataFrame:
     """The original lines of parsed reports, byte for byte, as ``value``.
 

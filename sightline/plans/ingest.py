@@ -111,11 +111,8 @@ class ReportStore:
                 .persist()
             )
             parsed = cleaning.parse_reports(positions).select(*REPORT_COLUMNS, "received_month")
-            malformed = positions.where(~fx.is_well_formed("value")).select(
-                *POSITION, "received_at", F.col("value").alias("raw"),
-                F.when(F.col("value").isNull(), F.lit(cleaning.NULL_LINE))
-                .otherwise(F.lit(cleaning.BAD_FIELD_COUNT)).alias("reason"),
-                "received_month",
+            malformed = cleaning.quarantine_lines(positions).select(
+                *POSITION, "received_at", "raw", "reason", "received_month"
             )
             counts["new_reports"] = self._append_new(parsed, "reports", REPORTS_SCHEMA, months)
             counts["new_quarantined"] = self._append_new(malformed, "quarantine", QUARANTINE_SCHEMA, months)

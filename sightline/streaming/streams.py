@@ -214,10 +214,8 @@ def start_clean_reports(lines: DataFrame, sink: str, checkpoint_dir: str,
             *POSITION, "received_at", *cleaning.REPORT_COLUMNS, "raw"
         )
         _append_batch(parsed, batch_id, reports_path)
-        bad = batch.where(~fx.is_well_formed("value")).select(
-            *POSITION, "received_at", F.col("value").alias("raw"),
-            F.when(F.col("value").isNull(), F.lit(cleaning.NULL_LINE))
-            .otherwise(F.lit(cleaning.BAD_FIELD_COUNT)).alias("reason"),
+        bad = cleaning.quarantine_lines(batch).select(
+            *POSITION, "received_at", "raw", "reason"
         )
         _append_batch(bad, batch_id, quarantine_path)
         batch.unpersist()
