@@ -46,8 +46,10 @@ def link_keys(lines: DataFrame) -> DataFrame:
     by file then offset.  ``key`` is the SHA-256 digest of the line, or of
     the sighting key (sighted_at, location, shape), tagged so the two kinds
     never meet.  Digests are taken before any shuffle, so only 32-byte keys
-    move, never the long texts; equal digests stand for equal texts (a
-    collision among even 10^12 distinct texts has odds near 10^-53).
+    move, never the long texts.  Equal digests stand for equal texts (a
+    collision among even 10^12 distinct texts has odds near 10^-53), and
+    ``check``, an independent 64-bit hash of the same text, lets
+    ``_shared_keys`` detect one.
     """
     v = F.col("value")
     sighted = fx.coerce_date(fx.field(v, fx.SIGHTED_AT))
@@ -55,22 +57,46 @@ def link_keys(lines: DataFrame) -> DataFrame:
     shape = F.btrim(fx.field(v, fx.SHAPE), F.lit(fx.CONTROL_AND_SPACE))
     has_sighting_key = (sighted != 0) & (location != "") & (shape != "")
     sighting_key = F.concat_ws("\t", F.lit("s"), sighted.cast("string"), location, shape)
+    text_key = F.concat(F.lit("v\t"), v)
+
+    def keyed(text):
+        # The digest is the key; an independent 64-bit hash rides along so
+        # that a digest collision can be detected (see _shared_keys).
+        return F.struct(F.unhex(F.sha2(text, 256)).alias("key"), F.xxhash64(text).alias("check"))
+
     keys = lines.where(fx.is_well_formed(v)).select(
         _pos().alias("node"),
-        F.unhex(F.sha2(F.concat(F.lit("v\t"), v), 256)).alias("text_key"),
-        F.when(has_sighting_key, F.unhex(F.sha2(sighting_key, 256))).alias("sighting_key"),
+        keyed(text_key).alias("text_key"),
+        F.when(has_sighting_key, keyed(sighting_key)).alias("sighting_key"),
     ).dropDuplicates(["node"])
-    return keys.select(
-        "node", F.explode(F.array("text_key", "sighting_key")).alias("key")
-    ).where(F.col("key").isNotNull())
+    return (
+        keys.select("node", F.explode(F.array("text_key", "sighting_key")).alias("k"))
+        .where(F.col("k").isNotNull())
+        .select("node", "k.key", "k.check")
+    )
 
 
 def _shared_keys(edges: DataFrame) -> DataFrame:
     """Edges of keys held by two or more positions; a key held by one
     position links nothing.  Written to the checkpoint folder, as every
-    round reads it."""
-    shared = edges.groupBy("key").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2)
-    return edges.join(shared.select("key"), "key", "left_semi").checkpoint()
+    round reads it.
+
+    Within each shared key the independent hash must agree; if it does not,
+    two different texts share a digest and the search stops rather than
+    merge their clusters.
+    """
+    shared = (
+        edges.groupBy("key")
+        .agg(
+            F.count(F.lit(1)).alias("_n"),
+            (F.min("check") != F.max("check")).alias("_collision"),
+        )
+        .where(F.col("_n") >= 2)
+        .checkpoint()
+    )
+    if shared.where(F.col("_collision")).limit(1).count():
+        raise RuntimeError("two different link keys share a SHA-256 digest")
+    return edges.join(shared.select("key"), "key", "left_semi").select("node", "key").checkpoint()
 
 
 def connected_positions(edges: DataFrame) -> DataFrame:
