@@ -64,22 +64,27 @@ def link_keys(lines: DataFrame) -> DataFrame:
         # that a digest collision can be detected (see _shared_keys).
         return F.struct(F.unhex(F.sha2(text, 256)).alias("key"), F.xxhash64(text).alias("check"))
 
-    keys = lines.where(fx.is_well_formed(v)).select(
-        _pos().alias("node"),
-        keyed(text_key).alias("text_key"),
-        F.when(has_sighting_key, keyed(sighting_key)).alias("sighting_key"),
-    ).dropDuplicates(["node"])
+    # Copies of a line give the same (node, key) edges; distinct() merges
+    # them in a hash aggregate that combines map-side.
     return (
-        keys.select("node", F.explode(F.array("text_key", "sighting_key")).alias("k"))
+        lines.where(fx.is_well_formed(v))
+        .select(
+            _pos().alias("node"),
+            F.explode(F.array(
+                keyed(text_key), F.when(has_sighting_key, keyed(sighting_key))
+            )).alias("k"),
+        )
         .where(F.col("k").isNotNull())
         .select("node", "k.key", "k.check")
+        .distinct()
     )
 
 
 def _shared_keys(edges: DataFrame) -> DataFrame:
     """Edges of keys held by two or more positions; a key held by one
-    position links nothing.  Written to the checkpoint folder, as every
-    round reads it.
+    position links nothing.  Only these edges are written to the checkpoint
+    folder, as every round reads them; the aggregate and the join share
+    one pass over the texts within a single query.
 
     Within each shared key the independent hash must agree; if it does not,
     two different texts share a digest and the search stops rather than
@@ -92,11 +97,12 @@ def _shared_keys(edges: DataFrame) -> DataFrame:
             (F.min("check") != F.max("check")).alias("_collision"),
         )
         .where(F.col("_n") >= 2)
-        .checkpoint()
+        .select("key", "_collision")
     )
-    if shared.where(F.col("_collision")).limit(1).count():
+    linked = edges.join(shared, "key").select("node", "key", "_collision").checkpoint()
+    if linked.where(F.col("_collision")).limit(1).count():
         raise RuntimeError("two different link keys share a SHA-256 digest")
-    return edges.join(shared.select("key"), "key", "left_semi").select("node", "key").checkpoint()
+    return linked.select("node", "key")
 
 
 def connected_positions(edges: DataFrame) -> DataFrame:
