@@ -11,7 +11,8 @@ found on this bipartite graph by propagating the smallest position:
 1. every key takes the smallest label among its positions (an aggregation,
    combined map-side, so a key shared by a third of all positions is fine);
 2. every position takes the smallest label among its keys;
-3. pointer jumping: every position takes its label's label, halving chains.
+3. pointer jumping: every position takes its label's label, which
+   shortens long chains.
 
 Rounds repeat until no label changes.  Each round's labels are written to
 the checkpoint folder so that lineage stays short and lost executors
@@ -40,7 +41,8 @@ def _pos(prefix: str = "") -> F.Column:
 
 
 def link_keys(lines: DataFrame) -> DataFrame:
-    """Edges (node, key) from each distinct well-formed position to its keys.
+    """Edges (node, key, check) from each distinct well-formed position to
+    its keys.
 
     ``node`` is the struct (f = source_file, o = line_offset), which orders
     by file then offset.  ``key`` is the SHA-256 digest of the line, or of
