@@ -59,6 +59,26 @@ def top_shapes_distinct_lines(lines: DataFrame, k: int = 10) -> DataFrame:
     return top_k_by_count(counts, k)
 
 
+def _repeated_text_rows(lines: DataFrame) -> DataFrame:
+    """Well-formed rows (value, position, received_at) whose text may sit at
+    two or more positions.
+
+    Candidates are found on a SHA-256 digest of each text, so no text is
+    shuffled to find them; callers then group the few candidate rows by
+    their exact text, so the result does not rest on the digest.
+    """
+    rows = lines.where(fx.is_well_formed("value")).select(
+        "value", *POSITION, "received_at", F.sha2("value", 256).alias("_digest")
+    )
+    candidates = (
+        rows.select("_digest", *POSITION).distinct()
+        .groupBy("_digest").agg(F.count(F.lit(1)).alias("_n"))
+        .where(F.col("_n") >= 2)
+        .select("_digest")
+    )
+    return rows.join(candidates, "_digest", "left_semi").drop("_digest")
+
+
 def resubmitted_reports(lines: DataFrame) -> DataFrame:
     """Well-formed texts found at two or more file positions.
 
@@ -70,17 +90,9 @@ def resubmitted_reports(lines: DataFrame) -> DataFrame:
     counts per (text, file) before the per-text total, so a text repeated
     across a third of all positions is still counted by many tasks.
     """
-    rows = lines.where(fx.is_well_formed("value")).select(
-        "value", *POSITION, "received_at", F.sha2("value", 256).alias("_digest")
+    per_position = _repeated_text_rows(lines).groupBy("value", *POSITION).agg(
+        F.min("received_at").alias("first")
     )
-    candidates = (
-        rows.select("_digest", *POSITION).distinct()
-        .groupBy("_digest").agg(F.count(F.lit(1)).alias("_n"))
-        .where(F.col("_n") >= 2)
-        .select("_digest")
-    )
-    repeated = rows.join(candidates, "_digest", "left_semi")
-    per_position = repeated.groupBy("value", *POSITION).agg(F.min("received_at").alias("first"))
     per_file = per_position.groupBy("value", "source_file").agg(
         F.count(F.lit(1)).alias("n"), F.min("first").alias("first")
     )
@@ -194,17 +206,8 @@ def resubmission_delay(lines: DataFrame) -> DataFrame:
     first arrival is then taken per exact text and joined back to the
     positions of that text.
     """
-    rows = lines.where(fx.is_well_formed("value")).select(
-        "value", *POSITION, "received_at", F.sha2("value", 256).alias("_digest")
-    )
-    candidates = (
-        rows.select("_digest", *POSITION).distinct()
-        .groupBy("_digest").agg(F.count(F.lit(1)).alias("_n"))
-        .where(F.col("_n") >= 2)
-        .select("_digest")
-    )
     positions = (
-        rows.join(candidates, "_digest", "left_semi")
+        _repeated_text_rows(lines)
         .groupBy("value", *POSITION)
         .agg(F.min("received_at").alias("received_at"))
     )
