@@ -33,7 +33,11 @@ def read_report_lines(spark: SparkSession, folder: str) -> DataFrame:
     separate.  Files are split across tasks like any text input.
     """
     root = _path_part(folder)
-    path = F.regexp_replace(F.col("_metadata.file_path"), _URI_PREFIX, "")
+    # The file path is a URI: strip its scheme and undo the percent
+    # escapes (a literal '+' is kept, as URL decoding would turn it into a
+    # space), then cut the folder off the front.
+    uri_path = F.regexp_replace(F.col("_metadata.file_path"), _URI_PREFIX, "")
+    path = F.url_decode(F.replace(uri_path, F.lit("+"), F.lit("%2B")))
     relative = F.substring(path, len(root) + 2, 1 << 30)
     return (
         spark.read.option("recursiveFileLookup", "true")

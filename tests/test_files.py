@@ -154,3 +154,11 @@ def test_write_layout_rejects_an_unknown_layout(spark, tmp_path):
         jobs.write_layout(counts, str(tmp_path / "x"), "csv")
     jobs.write_layout(counts, str(tmp_path / "shapes"), "shapes")
     assert _file_text(str(tmp_path / "shapes")) == b"disk\t1\n"
+
+
+def test_reader_keeps_file_names_with_spaces_and_signs(spark, tmp_path):
+    root = tmp_path / "land ing"
+    (root / "my dir").mkdir(parents=True)
+    (root / "my dir" / "x 1%+2.tsv").write_bytes(b"a\tb\n")
+    rows = [(r.source_file, r.value) for r in read_report_lines(spark, str(root)).collect()]
+    assert rows == [("my dir/x 1%+2.tsv", "a\tb")]
