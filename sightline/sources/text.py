@@ -8,6 +8,7 @@ written as plain text lines: no header, quoting or escaping.
 
 from __future__ import annotations
 
+import os
 import re
 from urllib.parse import urlparse
 
@@ -19,8 +20,10 @@ _URI_PREFIX = r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?"
 
 
 def _path_part(location: str) -> str:
+    """The path of a folder location, as Spark reports files under it:
+    without scheme or host, and absolute for a local relative path."""
     parsed = urlparse(location)
-    path = parsed.path if parsed.scheme else location
+    path = parsed.path if parsed.scheme else os.path.abspath(location)
     return re.sub(r"/+$", "", path) or "/"
 
 
@@ -39,9 +42,12 @@ def read_report_lines(spark: SparkSession, folder: str) -> DataFrame:
     uri_path = F.regexp_replace(F.col("_metadata.file_path"), _URI_PREFIX, "")
     path = F.url_decode(F.replace(uri_path, F.lit("+"), F.lit("%2B")))
     relative = F.substring(path, len(root) + 2, 1 << 30)
+    # A local relative folder is read by its absolute path, so Spark and
+    # the prefix above agree on it.
+    location = folder if urlparse(folder).scheme else root
     return (
         spark.read.option("recursiveFileLookup", "true")
-        .text(folder)
+        .text(location)
         .select(relative.alias("source_file"), "value")
     )
 

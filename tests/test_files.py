@@ -162,3 +162,11 @@ def test_reader_keeps_file_names_with_spaces_and_signs(spark, tmp_path):
     (root / "my dir" / "x 1%+2.tsv").write_bytes(b"a\tb\n")
     rows = [(r.source_file, r.value) for r in read_report_lines(spark, str(root)).collect()]
     assert rows == [("my dir/x 1%+2.tsv", "a\tb")]
+
+
+def test_reader_accepts_a_relative_folder(spark, tmp_path, monkeypatch):
+    (tmp_path / "landed" / "sub").mkdir(parents=True)
+    (tmp_path / "landed" / "sub" / "a.tsv").write_bytes(b"x\n")
+    monkeypatch.chdir(tmp_path)
+    rows = [(r.source_file, r.value) for r in read_report_lines(spark, "landed").collect()]
+    assert rows == [("sub/a.tsv", "x")]
