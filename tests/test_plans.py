@@ -26,6 +26,8 @@ CORE = [
     "state_year_report", "reject_invalid_records", "dedupe_report_lines", "resubmitted_reports",
     "file_quality_report", "description_word_counts", "state_year_top_shape", "approx_top_shapes",
     "sample_reports_by_state", "merge_saved_shape_counts", "top_locations",
+    "late_landed_files", "duration_seconds_by_shape", "state_month_seasonality", "resubmission_delay",
+    "approx_distinct_locations", "approx_reporting_lag_quantiles",
 ]
 
 
