@@ -75,3 +75,16 @@ def test_resume_from_another_time_zone(spark, tmp_path, sf0001):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert got == _clean_expected(spark, lines)
+
+
+def test_run_counts_reconcile(spark, tmp_path, sf0001):
+    lines = spark.read.parquet(os.path.join(sf0001, "report_lines.parquet"))
+    store = ingest.ReportStore(spark, str(tmp_path / "store"))
+    ingest.clean_reports_into(store, lines)
+    ingest.clean_reports_into(store, lines)
+    runs = sorted(store.runs().collect(), key=lambda r: r.batch)
+    assert [r.batch for r in runs] == [1, 2]
+    assert runs[0].lines_read == runs[1].lines_read == lines.count()
+    assert runs[0].new_reports == store.reports().count()
+    assert runs[0].new_quarantined == store.quarantine().count()
+    assert runs[1].new_reports == 0 and runs[1].new_quarantined == 0
