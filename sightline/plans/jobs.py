@@ -9,7 +9,7 @@ their results as headerless text in one of three layouts:
 * state_years: ``STATE YEAR<TAB>count``, by state, then year as text.
 
 An existing output folder is refused.  Run from the command line with
-``python -m sightline.plans.jobs {top-shapes,state-year} ...``.
+``python -m sightline.plans.jobs {top-shapes,state-year,rank-saved} ...``.
 """
 
 from __future__ import annotations
@@ -200,13 +200,20 @@ def main(argv: list[str] | None = None) -> None:
     state.add_argument("--states", required=True, help="Parquet table of US codes")
     state.add_argument("--output", required=True)
     state.add_argument("--parquet", action="store_true")
+    rank = sub.add_parser("rank-saved", help="top shapes of each run folder's saved counts")
+    rank.add_argument("--saved", required=True, help="Parquet table of saved count lines")
+    rank.add_argument("--output", required=True)
+    rank.add_argument("--k", type=int, default=10)
     args = parser.parse_args(argv)
 
     spark = build_session(app_name=f"sightline-{args.job}")
-    lines = _load_lines(spark, args.input, text=not args.parquet)
-    if args.job == "top-shapes":
+    if args.job == "rank-saved":
+        run_rank_saved_shape_counts(spark.read.parquet(args.saved), args.output, args.k)
+    elif args.job == "top-shapes":
+        lines = _load_lines(spark, args.input, text=not args.parquet)
         run_top_shapes(lines, args.output, args.counts_output, args.k)
     else:
+        lines = _load_lines(spark, args.input, text=not args.parquet)
         codes = us_state_codes(spark.read.parquet(args.states))
         run_state_year_report(lines, codes, args.output)
     spark.stop()
