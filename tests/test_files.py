@@ -170,3 +170,28 @@ def test_reader_accepts_a_relative_folder(spark, tmp_path, monkeypatch):
     monkeypatch.chdir(tmp_path)
     rows = [(r.source_file, r.value) for r in read_report_lines(spark, "landed").collect()]
     assert rows == [("sub/a.tsv", "x")]
+
+
+def test_rank_saved_from_the_command_line(spark, tmp_path):
+    import pathlib
+    import subprocess
+    import sys
+
+    run = "runs/r9/shapecount/intermediate/output"
+    # made-up saved count lines
+    rows = [(run, "part-00000", i, dt.datetime(2006, 1, 1), v)
+            for i, v in enumerate(["a\t5", "b\t9", "c\t1"], start=1)]
+    saved = str(tmp_path / "saved")
+    spark.createDataFrame(rows, "output_dir string, part_file string, line_no bigint, "
+                                "written_at timestamp, value string").write.parquet(saved)
+    out = tmp_path / "ranked"
+    repo = pathlib.Path(__file__).resolve().parents[1]
+    done = subprocess.run(
+        [sys.executable, "-m", "sightline.plans.jobs", "rank-saved", "--saved", saved,
+         "--output", str(out), "--k", "2"],
+        cwd=repo, capture_output=True, timeout=600,
+        env={**os.environ, "PYSPARK_SUBMIT_ARGS": "--master local[2] pyspark-shell"},
+    )
+    assert done.returncode == 0, done.stderr[-2000:]
+    written = [p for p in glob.glob(str(out / "output_dir=*" / "part-*")) if os.path.getsize(p)]
+    assert b"".join(open(p, "rb").read() for p in sorted(written)) == b"9\tb\n5\ta\n"
