@@ -18,24 +18,39 @@ from __future__ import annotations
 
 import json
 import os
+import re
+import unicodedata
 from array import array
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sightline.sources.tables import table_path
 
-# How a byte-level tokenizer cuts a text before merging.
-PIECE = regex.compile(
-    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# Up to here (Latin, Greek, Cyrillic and Armenian capitals) a character's class is the
+# same in every Unicode version, and Python's pattern engine cuts as the tokenizer does.
+COMMON_END = 0x558
+COMMON_SPACE = "\t-\r \x85\xa0"
+
+
+def _common(category: str) -> str:
+    """The common characters of a Unicode category, for use inside brackets."""
+    return "".join(chr(c) for c in range(COMMON_END) if unicodedata.category(chr(c))[0] == category)
+
+
+# How a byte-level tokenizer cuts a text before merging: English endings, letters,
+# digits, other characters, and white space without the space that leads a word.
+PIECE = re.compile(
+    "'(?:s|t|re|ve|m|ll|d)| ?[{L}]+| ?[{N}]+| ?[^{S}{L}{N}]+|[{S}]+(?![^{S}])|[{S}]+".format(
+        L=_common("L"), N=_common("N"), S=COMMON_SPACE
+    )
 )
-# Characters that every Unicode version since 2014 puts in the same class.  A text
-# with any other character is cut by the tokenizer's own splitter instead.
-OTHER_CHARACTER = regex.compile(r"[^\x00-՗‐-⁯₠-ꟍ가-힣]")
+# A text with a character that is neither common nor general punctuation or a currency
+# sign is cut by the tokenizer's own splitter.
+OTHER_CHARACTER = re.compile("[^\x00-\u0557\u2010-\u2027\u2030-\u205e\u20a0-\u20bf]")
 
 # Pieces remembered per Python worker; the memory is emptied when full.
 REMEMBERED_PIECES = 400_000
@@ -63,11 +78,11 @@ class BytePairCodec:
         to_char = _byte_characters()
         self._byte_map = {i: c for i, c in enumerate(to_char)}
         size = 1 + max([*vocabulary.values(), *(t["id"] for t in spec["added_tokens"])])
-        self._length = array("l", [0] * size)
-        self._rank = array("l", [-1] * size)
-        self._left = array("l", [-1] * size)
-        self._right = array("l", [-1] * size)
-        self._shorter = array("l", [-1] * size)
+        self._length = [0] * size
+        self._rank = [-1] * size
+        self._left = [-1] * size
+        self._right = [-1] * size
+        self._shorter = [-1] * size
         self._merges: dict[tuple[int, int], int] = {}
         for rank, (left, right) in enumerate(spec["model"]["merges"]):
             a, b, joined = vocabulary[left], vocabulary[right], vocabulary[left + right]
@@ -86,8 +101,8 @@ class BytePairCodec:
         self._automaton.make_automaton()
         self._compatible: dict[tuple[int, int], bool] = {}
         self._special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        self._special_pattern = regex.compile(
-            "(" + "|".join(map(regex.escape, sorted(self._special, key=len, reverse=True))) + ")"
+        self._special_pattern = re.compile(
+            "(" + "|".join(map(re.escape, sorted(self._special, key=len, reverse=True))) + ")"
         ) if self._special else None
         self._definition = definition
         self._splitter = None
@@ -122,38 +137,38 @@ class BytePairCodec:
 
     def _encode_piece(self, piece: str) -> list[int]:
         spelled = piece.encode("utf-8").decode("latin-1").translate(self._byte_map)
+        length, shorter, compatible = self._length, self._shorter, self._compatible
         longest = [-1] * len(spelled)
         for end, token in self._automaton.iter(spelled):
-            longest[end + 1 - self._length[token]] = token
+            longest[end + 1 - length[token]] = token
         tokens: list[int] = []
         dead_ends: set[int] = set()
-        at, token = 0, longest[0]
+        at, token, before = 0, longest[0], -1
         while True:
             while token >= 0:
-                end = at + self._length[token]
-                if end not in dead_ends and (not tokens or self._pair_fits(tokens[-1], token)):
-                    break
-                token = self._shorter[token]
+                end = at + length[token]
+                if end not in dead_ends:
+                    if before < 0:
+                        break
+                    pair = before, token
+                    if pair not in compatible:
+                        compatible[pair] = self._fits(before, token)
+                    if compatible[pair]:
+                        break
+                token = shorter[token]
             if token >= 0:
                 tokens.append(token)
                 if end == len(spelled):
                     return tokens
-                at, token = end, longest[end]
+                at, before, token = end, token, longest[end]
             elif tokens:
                 dead_ends.add(at)
                 token = tokens.pop()
-                at -= self._length[token]
+                at -= length[token]
+                before = tokens[-1] if tokens else -1
             else:
                 raise ValueError(f"the vocabulary cannot spell {piece!r}")
 
-    def _pair_fits(self, left: int, right: int) -> bool:
-        known = self._compatible.get((left, right))
-        if known is None:
-            if len(self._compatible) >= REMEMBERED_PIECES:
-                self._compatible.clear()
-            known = self._compatible[left, right] = self._fits(left, right)
-        return known
-
     def _split(self, text: str) -> list[str]:
         if not OTHER_CHARACTER.search(text):
             return PIECE.findall(text)
@@ -174,8 +189,9 @@ class BytePairCodec:
             pieces = self._split(part)
             if len(known) > REMEMBERED_PIECES:
                 known.clear()
+                self._compatible.clear()
             for piece in set(pieces).difference(known):
-                known[piece] = np.array(self._encode_piece(piece), np.int32).tobytes()
+                known[piece] = array("i", self._encode_piece(piece)).tobytes()
             out.extend(map(known.__getitem__, pieces))
         return np.frombuffer(b"".join(out), np.int32)
 

@@ -11,7 +11,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from sightline.llm.bpe import BytePairCodec, default_tokenizer_file, encoded_documents
+from sightline.llm.bpe import (
+    OTHER_CHARACTER,
+    PIECE,
+    BytePairCodec,
+    default_tokenizer_file,
+    encoded_documents,
+)
 
 # Texts made up for the test.
 TEXTS = [
@@ -67,3 +73,12 @@ def test_documents_with_nulls_copies_and_other_columns(spark, library):
 def test_no_documents(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert encoded_documents(docs).collect() == []
+
+
+def test_common_characters_are_cut_as_the_library_does(library):
+    for code in [*range(0x558), *range(0x2010, 0x2028), *range(0x2030, 0x205F), *range(0x20A0, 0x20C0)]:
+        c = chr(code)
+        text = f"a{c} 1{c}!{c} {c}{c}b  {c}\n"
+        assert not OTHER_CHARACTER.search(text)
+        cut = [text[a:b] for _, (a, b) in library.pre_tokenizer.pre_tokenize_str(text)]
+        assert PIECE.findall(text) == cut, hex(code)
