@@ -2,21 +2,9 @@
 
 Two positions link when their lines are byte-equal, or when they share a
 nonzero sighted_at, the same non-empty location and the same non-empty
-shape.  Clusters are the connected components of these links.
-
-Links are never expanded into pairs.  Each position instead points at up
-to two link keys (its text, and its sighting key), and the components are
-found on this bipartite graph by propagating the smallest position:
-
-1. every key takes the smallest label among its positions (an aggregation,
-   combined map-side, so a key shared by a third of all positions is fine);
-2. every position takes the smallest label among its keys;
-3. pointer jumping: every position takes its label's label, which
-   shortens long chains.
-
-Rounds repeat until no label changes.  Each round's labels are written to
-the checkpoint folder so that lineage stays short and lost executors
-recompute only one round.
+shape.  Equal lines also share those three fields, so links never form
+chains: a cluster is all positions with the same sighting key, or with the
+same line where a line has no such key.
 """
 
 from __future__ import annotations
@@ -29,143 +17,62 @@ from sightline.session import checkpoint_root
 
 POSITION = ["source_file", "line_offset"]
 
-# Safety stop for the propagation loop.  Every round moves labels at least
-# one key hop and pointer jumping shortens long chains, so this bound is far
-# above what linked reports need; reaching it raises rather than returning
-# unfinished clusters.
-MAX_ROUNDS = 64
-
-
-def _pos(prefix: str = "") -> F.Column:
-    return F.struct(F.col(prefix + "source_file").alias("f"), F.col(prefix + "line_offset").alias("o"))
 
+def link_key(value: str | F.Column = "value") -> F.Column:
+    """SHA-256 digest of a line's sighting key, or of the line without one.
 
-def link_keys(lines: DataFrame) -> DataFrame:
-    """Edges (node, key, check) from each distinct well-formed position to
-    its keys.
-
-    ``node`` is the struct (f = source_file, o = line_offset), which orders
-    by file then offset.  ``key`` is the SHA-256 digest of the line, or of
-    the sighting key (sighted_at, location, shape), tagged so the two kinds
-    never meet.  Digests are taken before any shuffle, so only 32-byte keys
-    move, never the long texts.  Equal digests stand for equal texts (a
-    collision among even 10^12 distinct texts has odds near 10^-53), and
-    ``check``, an independent 64-bit hash of the same text, lets
-    ``_shared_keys`` detect one.
+    The two kinds are tagged so that they never meet.  Digests are taken
+    before any shuffle, so only 32 bytes per position move, never the texts.
     """
-    v = F.col("value")
+    v = fx.as_column(value)
     sighted = fx.coerce_date(fx.field(v, fx.SIGHTED_AT))
     location = fx.field(v, fx.LOCATION)
     shape = F.btrim(fx.field(v, fx.SHAPE), F.lit(fx.CONTROL_AND_SPACE))
     has_sighting_key = (sighted != 0) & (location != "") & (shape != "")
-    sighting_key = F.concat_ws("\t", F.lit("s"), sighted.cast("string"), location, shape)
-    text_key = F.concat(F.lit("v\t"), v)
-
-    def keyed(text):
-        # The digest is the key; an independent 64-bit hash rides along so
-        # that a digest collision can be detected (see _shared_keys).
-        return F.struct(F.unhex(F.sha2(text, 256)).alias("key"), F.xxhash64(text).alias("check"))
-
-    # Copies of a line give the same (node, key) edges; distinct() merges
-    # them in a hash aggregate that combines map-side.
-    return (
-        lines.where(fx.is_well_formed(v))
-        .select(
-            _pos().alias("node"),
-            F.explode(F.array(
-                keyed(text_key), F.when(has_sighting_key, keyed(sighting_key))
-            )).alias("k"),
-        )
-        .where(F.col("k").isNotNull())
-        .select("node", "k.key", "k.check")
-        .distinct()
-    )
+    text = F.when(
+        has_sighting_key, F.concat_ws("\t", F.lit("s"), sighted.cast("string"), location, shape)
+    ).otherwise(F.concat(F.lit("v\t"), v))
+    return F.unhex(F.sha2(text, 256))
 
 
-def _shared_keys(edges: DataFrame) -> DataFrame:
-    """Edges of keys held by two or more positions; a key held by one
-    position links nothing.  Only these edges are written to the checkpoint
-    folder, as every round reads them; the aggregate and the join share
-    one pass over the texts within a single query.
+def clustered_positions(lines: DataFrame, *columns: str | F.Column) -> DataFrame:
+    """Positions in clusters of two or more, with ``columns`` of their rows:
+    source_file, line_offset, cluster_file, cluster_offset (the cluster's
+    smallest position) and cluster_size.
 
-    Within each shared key the independent hash must agree; if it does not,
-    two different texts share a digest and the search stops rather than
-    merge their clusters.
+    The clusters are stored with one row per key, so that adaptive execution
+    can split a key that many positions share.
     """
-    shared = (
-        edges.groupBy("key")
-        .agg(
-            F.count(F.lit(1)).alias("_n"),
-            (F.min("check") != F.max("check")).alias("_collision"),
-        )
-        .where(F.col("_n") >= 2)
-        .select("key", "_collision")
+    checkpoint_root(lines.sparkSession)
+    nodes = (
+        lines.where(fx.is_well_formed("value"))
+        .select(*POSITION, link_key().alias("key"), *columns).distinct()
     )
-    linked = edges.join(shared, "key").select("node", "key", "_collision").checkpoint()
-    if linked.where(F.col("_collision")).limit(1).count():
-        raise RuntimeError("two different link keys share a SHA-256 digest")
-    return linked.select("node", "key")
-
-
-def connected_positions(edges: DataFrame) -> DataFrame:
-    """Component label (smallest node) of every node that has an edge.
-
-    ``edges`` holds (node, key) and should be checkpointed.  Every node
-    starts as its own label, so the first round reads each key's smallest
-    node straight from the edges.
-    """
-    labels = None
-    for _ in range(MAX_ROUNDS):
-        if labels is None:
-            key_min = edges.groupBy("key").agg(F.min("node").alias("key_label"))
-        else:
-            key_min = (
-                edges.join(labels, "node")
-                .groupBy("key")
-                .agg(F.min("label").alias("key_label"))
-            )
-        via_keys = (
-            edges.join(key_min, "key")
-            .groupBy("node")
-            .agg(F.min("key_label").alias("label"))
-        )
-        # Pointer jumping: adopt the label of one's label when it is smaller.
-        parent = via_keys.select(F.col("node").alias("_p"), F.col("label").alias("_pl"))
-        new_labels = (
-            via_keys.join(parent, via_keys["label"] == parent["_p"], "left")
-            .select("node", F.least("label", F.coalesce("_pl", "label")).alias("label"))
-            .checkpoint()
-        )
-        if labels is None:
-            changed = new_labels.where(F.col("label") != F.col("node")).limit(1).count()
-        else:
-            changed = (
-                new_labels.alias("n")
-                .join(labels.alias("o"), "node")
-                .where(F.col("n.label") != F.col("o.label"))
-                .limit(1)
-                .count()
-            )
-        labels = new_labels
-        if changed == 0:
-            return labels
-    raise RuntimeError("label propagation did not converge")
+    clusters = (
+        nodes.groupBy("key")
+        .agg(F.min(F.struct(*POSITION)).alias("first"), F.count(F.lit(1)).alias("cluster_size"))
+        .where(F.col("cluster_size") >= 2)
+        .checkpoint()
+    )
+    return nodes.join(clusters, "key").drop("key").withColumns({
+        "cluster_file": F.col("first.source_file"), "cluster_offset": F.col("first.line_offset"),
+    }).drop("first")
 
 
 def linked_report_clusters(lines: DataFrame) -> DataFrame:
-    """Positions in clusters of two or more linked positions.
-
-    Output: source_file, line_offset, cluster_file and cluster_offset (the
-    cluster's smallest position) and cluster_size.
-    """
-    checkpoint_root(lines.sparkSession)
-    edges = _shared_keys(link_keys(lines))
-    labels = connected_positions(edges)
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return labels.join(sizes, "label").select(
-        F.col("node.f").alias("source_file"),
-        F.col("node.o").alias("line_offset"),
-        F.col("label.f").alias("cluster_file"),
-        F.col("label.o").alias("cluster_offset"),
-        "cluster_size",
+    """One row per position in a cluster of two or more linked positions."""
+    return clustered_positions(lines).select(*POSITION, "cluster_file", "cluster_offset", "cluster_size")
+
+
+def linked_cluster_summary(lines: DataFrame) -> DataFrame:
+    """Per cluster of linked positions: its size, files, first and last
+    arrival and the distinct shapes, to review likely duplicate sightings."""
+    shape = fx.clean_shape(fx.field("value", fx.SHAPE)).alias("shape")
+    positions = clustered_positions(lines, "received_at", shape)
+    return positions.groupBy("cluster_file", "cluster_offset").agg(
+        F.max("cluster_size").alias("cluster_size"),
+        F.count_distinct("source_file").alias("files"),
+        F.min("received_at").alias("first_received"),
+        F.max("received_at").alias("last_received"),
+        F.array_sort(F.collect_set("shape")).alias("shapes"),
     )

@@ -134,16 +134,3 @@ def test_matches_union_find_on_larger_tables(spark, data_root, tables):
     rows = [tuple(r) for r in df.collect()]
     got = {tuple(r) for r in linked_report_clusters(df).collect()}
     assert got == union_find_by_keys(rows)
-
-
-def test_digest_collision_is_detected(spark):
-    from sightline.operators.linking import _shared_keys
-
-    # made-up edges: one key whose check hashes disagree, as two different
-    # texts with the same digest would give
-    edges = spark.createDataFrame(
-        [(("a", 1), bytearray(b"k"), 1), (("a", 2), bytearray(b"k"), 2)],
-        "node struct<f:string,o:bigint>, key binary, check bigint",
-    )
-    with pytest.raises(RuntimeError):
-        _shared_keys(edges)
