@@ -7,12 +7,15 @@ A store is a folder holding:
 * ``quarantine/``: one row per malformed position, with the reason;
 * ``runs/``: per batch, the lines read, new reports and new quarantined
   lines;
-* ``progress/``: the latest received_at taken, written after each batch.
+* ``files/``: the files taken, each with its received_at, written after
+  each batch.
 
 Merging is insert-if-absent on (source_file, line_offset).  Copies of a
 line are equal rows and land in the same month, so a batch is checked only
-against the month partitions it touches, reading just the two key columns.  Rerunning a batch, or resuming
-after a stop at any point, therefore neither loses nor doubles a line.
+against the month partitions it touches, reading just the two key columns.
+Rerunning a batch, or resuming after a stop at any point, therefore neither
+loses nor doubles a line.  As the store remembers files and not a point in
+time, a file that becomes visible late is taken whatever its received_at.
 """
 
 from __future__ import annotations
@@ -25,7 +28,7 @@ from pyspark.sql import functions as F
 from sightline.functions import fields as fx
 from sightline.operators import cleaning
 from sightline.operators.quality import distinct_positions
-from sightline.session import fresh_work_dir
+from sightline.session import checkpoint_root, fresh_work_dir
 from sightline.sources.tables import load_report_lines
 
 POSITION = ["source_file", "line_offset"]
@@ -42,19 +45,19 @@ QUARANTINE_SCHEMA = (
     "source_file string, line_offset bigint, received_at timestamp, raw string, reason string, "
     "received_month date"
 )
-# Progress is kept as microseconds since the epoch (UTC), so a store can be
+# received_at is kept as microseconds since the epoch (UTC), so a store can be
 # resumed from a session in any time zone.
-PROGRESS_SCHEMA = "batch bigint, taken_through_us bigint, written_at timestamp"
+FILES_SCHEMA = "source_file string, received_us bigint, batch bigint"
 RUNS_SCHEMA = "batch bigint, lines_read bigint, new_reports bigint, new_quarantined bigint"
 
 
 class ReportStore:
-    """A reports table, its quarantine and the ingest progress in one folder."""
+    """A reports table, its quarantine and the files taken, in one folder."""
 
     TABLES = {
         "reports": REPORTS_SCHEMA,
         "quarantine": QUARANTINE_SCHEMA,
-        "progress": PROGRESS_SCHEMA,
+        "files": FILES_SCHEMA,
         "runs": RUNS_SCHEMA,
     }
 
@@ -80,13 +83,13 @@ class ReportStore:
     def runs(self) -> DataFrame:
         return self._read("runs", RUNS_SCHEMA)
 
-    def taken_through(self) -> tuple[int, int | None]:
-        """(last batch number, latest received_at taken in epoch
-        microseconds), or (0, None) for a new store."""
-        row = self._read("progress", PROGRESS_SCHEMA).agg(
-            F.max("batch").alias("batch"), F.max("taken_through_us").alias("us")
-        ).first()
-        return (row["batch"] or 0, row["us"])
+    def files(self) -> DataFrame:
+        """The files taken: source_file, received_us and the batch."""
+        return self._read("files", FILES_SCHEMA)
+
+    def next_batch(self) -> int:
+        """The number after the last batch merged."""
+        return (self.runs().agg(F.max("batch")).first()[0] or 0) + 1
 
     def merge(self, lines: DataFrame, batch: int) -> dict:
         """Insert the batch's new positions into reports or quarantine.
@@ -100,7 +103,6 @@ class ReportStore:
             F.count(F.lit(1)).alias("n"),
             F.min(F.trunc(fx.utc_day("received_at"), "month")).alias("first_month"),
             F.max(F.trunc(fx.utc_day("received_at"), "month")).alias("last_month"),
-            F.max(F.unix_micros("received_at")).alias("latest"),
         ).first()
         counts = {"batch": batch, "lines_read": stats["n"], "new_reports": 0, "new_quarantined": 0}
         if stats["n"]:
@@ -118,7 +120,6 @@ class ReportStore:
             counts["new_quarantined"] = self._append_new(malformed, "quarantine", QUARANTINE_SCHEMA, months)
             positions.unpersist()
         self.spark.createDataFrame([counts], RUNS_SCHEMA).write.mode("append").parquet(self._path("runs"))
-        counts["latest"] = stats["latest"]
         return counts
 
     def _append_new(self, rows: DataFrame, name: str, schema: str, months: tuple) -> int:
@@ -136,44 +137,44 @@ class ReportStore:
          .write.mode("append").partitionBy("received_month").parquet(self._path(name)))
         return observed.get["rows"]
 
-    def save_progress(self, batch: int, taken_through_us: int) -> None:
-        """Record that lines received up to ``taken_through_us`` (epoch
-        microseconds) are merged."""
-        row = {"batch": batch, "taken_through_us": taken_through_us,
-               "written_at": dt.datetime.now(dt.timezone.utc)}
-        self.spark.createDataFrame([row], PROGRESS_SCHEMA).write.mode("append").parquet(
-            self._path("progress")
-        )
+    def save_files(self, files: DataFrame, batch: int) -> None:
+        """Record that the lines of ``files`` (source_file, received_us) are merged."""
+        files.select("source_file", "received_us", F.lit(batch).cast("bigint").alias("batch")).write.mode(
+            "append").parquet(self._path("files"))
+
+
+def landed_files(lines: DataFrame) -> DataFrame:
+    """The files that lines come from: source_file and received_us."""
+    return lines.select("source_file", F.unix_micros("received_at").alias("received_us")).distinct()
 
 
 def clean_reports_into(store: ReportStore, lines: DataFrame) -> DataFrame:
     """Ingest all of ``lines`` as one batch and return the reports table."""
-    batch, _ = store.taken_through()
-    counts = store.merge(lines, batch + 1)
-    if counts["latest"] is not None:
-        store.save_progress(batch + 1, counts["latest"])
+    batch = store.next_batch()
+    store.merge(lines, batch)
+    store.save_files(landed_files(lines), batch)
     return store.reports()
 
 
 def ingest_next_batch(store: ReportStore, lines: DataFrame,
                       span: dt.timedelta = dt.timedelta(days=365)) -> bool:
-    """Take the next batch of lines in received_at order and merge it.
+    """Take the next batch of files in received_at order and merge it.
 
-    The batch holds lines received after the saved progress and within
-    ``span`` of the earliest such line.  Returns False when nothing is left.
+    The batch holds the files not taken yet that were received within
+    ``span`` of the earliest of them.  Returns False when nothing is left.
     """
-    batch, done_through = store.taken_through()
-    received = F.col("received_at")
-    pending = lines if done_through is None else lines.where(
-        received > F.timestamp_micros(F.lit(done_through))
-    )
-    start = pending.agg(F.min(F.unix_micros("received_at"))).first()[0]
+    checkpoint_root(store.spark)
+    key = ["source_file", "received_us"]
+    pending = landed_files(lines).join(store.files().select(*key), key, "left_anti").checkpoint()
+    start = pending.agg(F.min("received_us")).first()[0]
     if start is None:
         return False
-    span_us = int(span.total_seconds() * 1_000_000)
-    chunk = pending.where(received < F.timestamp_micros(F.lit(start + span_us)))
-    counts = store.merge(chunk, batch + 1)
-    store.save_progress(batch + 1, counts["latest"])
+    batch = store.next_batch()
+    # Stored, so that a file with many lines can be split between tasks.
+    files = pending.where(F.col("received_us") < start + span // dt.timedelta(microseconds=1)).checkpoint()
+    chunk = lines.withColumn("received_us", F.unix_micros("received_at")).join(files, key, "left_semi")
+    store.merge(chunk.select(*lines.columns), batch)
+    store.save_files(files, batch)
     return True
 
 
@@ -181,8 +182,9 @@ def ingest_all(store: ReportStore, lines: DataFrame, span: dt.timedelta = dt.tim
                max_batches: int | None = None) -> int:
     """Ingest batch after batch until caught up (or ``max_batches`` taken).
 
-    Progress is saved after every batch, so a new call, in this process or
-    another, resumes where the last one stopped.  Returns batches taken.
+    The files taken are saved after every batch, so a new call, in this
+    process or another, resumes where the last one stopped.  Returns batches
+    taken.
     """
     taken = 0
     while max_batches is None or taken < max_batches:

@@ -69,3 +69,27 @@ def checkpoint_root(spark: SparkSession) -> str:
 def fresh_work_dir(spark: SparkSession, label: str) -> str:
     """A new, not yet existing folder under the checkpoint root."""
     return f"{checkpoint_root(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
+
+
+def _hadoop_path(spark: SparkSession, folder: str) -> tuple:
+    """A folder's file system and path, on whatever storage it lies."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+
+
+def folder_exists(spark: SparkSession, folder: str) -> bool:
+    file_system, path = _hadoop_path(spark, folder)
+    return file_system.exists(path)
+
+
+def qualified_folder(spark: SparkSession, folder: str) -> str:
+    """The folder as Spark sees it: with scheme, and absolute on the file
+    system that the session uses by default."""
+    file_system, path = _hadoop_path(spark, folder)
+    return file_system.makeQualified(path).toString()
+
+
+def remove_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder; only for folders that the caller made in the same run."""
+    file_system, path = _hadoop_path(spark, folder)
+    file_system.delete(path, True)

@@ -6,8 +6,6 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from pyspark.sql import functions as F
-
 from sightline.plans import ingest
 from sightline.sources.tables import REPORT_LINES_SCHEMA
 from tests.conftest import rows_of
@@ -39,11 +37,10 @@ def test_resume_and_repeat_give_the_same_tables(spark, tmp_path, sf0001):
     assert ingest.ingest_all(ingest.ReportStore(spark, path), lines, span, max_batches=2) == 2
     # A new store object on the same folder resumes from the saved progress.
     resumed = ingest.ReportStore(spark, path)
-    batch, through = resumed.taken_through()
-    assert batch == 2 and through is not None
-    # Merging an already-taken batch again adds nothing.
-    taken = lines.where(lines.received_at <= F.timestamp_micros(F.lit(through)))
-    again = resumed.merge(taken, batch + 1)
+    assert resumed.next_batch() == 3
+    # Merging files already taken adds nothing.
+    taken = lines.join(resumed.files().select("source_file"), "source_file", "left_semi").select(lines.columns)
+    again = resumed.merge(taken, 3)
     assert again["new_reports"] == 0 and again["new_quarantined"] == 0
     ingest.ingest_all(resumed, lines, span)
     one_shot = ingest.ReportStore(spark, str(tmp_path / "one"))
@@ -88,3 +85,15 @@ def test_run_counts_reconcile(spark, tmp_path, sf0001):
     assert runs[0].new_reports == store.reports().count()
     assert runs[0].new_quarantined == store.quarantine().count()
     assert runs[1].new_reports == 0 and runs[1].new_quarantined == 0
+
+
+def test_files_that_become_visible_late_are_taken(spark, tmp_path):
+    t = dt.datetime(2008, 5, 1, 12, 0)
+    seen = [("b.tsv", 0, t, "1\t2\t T, CA\tdisk\t\tx"), ("b.tsv", 30, t, "bad")]
+    late = [("a.tsv", 0, t, "1\t2\t T, CA\toval\t\ty"), ("c.tsv", 0, t - dt.timedelta(days=40), "1\t2\t U, CA\tegg\t\tz")]
+    store = ingest.ReportStore(spark, str(tmp_path / "store"))
+    assert ingest.ingest_all(store, spark.createDataFrame(seen, REPORT_LINES_SCHEMA)) == 1
+    lines = spark.createDataFrame(seen + late, REPORT_LINES_SCHEMA)
+    assert ingest.ingest_all(store, lines) == 1 and ingest.ingest_all(store, lines) == 0
+    assert rows_of(store.reports()) == _clean_expected(spark, lines)
+    assert store.quarantine().count() == 1
