@@ -1,45 +1 @@
-"""Column expressions shared by all jobs."""
-
-from sightline.functions.fields import (
-    CONTROL_AND_SPACE,
-    FIELD_COUNT,
-    MISSING_TEXT,
-    calendar_date,
-    clean_shape,
-    coerce_date,
-    default_text,
-    duration_seconds,
-    field,
-    field_count,
-    is_four_digit_year,
-    is_well_formed,
-    split_fields,
-    state_of,
-    tab_count,
-    utc_day,
-    utc_midnight,
-    words_of,
-    year_of,
-)
-
-__all__ = [
-    "CONTROL_AND_SPACE",
-    "FIELD_COUNT",
-    "MISSING_TEXT",
-    "calendar_date",
-    "clean_shape",
-    "coerce_date",
-    "default_text",
-    "duration_seconds",
-    "field",
-    "field_count",
-    "is_four_digit_year",
-    "is_well_formed",
-    "split_fields",
-    "state_of",
-    "tab_count",
-    "utc_day",
-    "utc_midnight",
-    "words_of",
-    "year_of",
-]
+"""Column expressions for the fields of a report line (see ``fields``)."""

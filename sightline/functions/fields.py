@@ -44,11 +44,6 @@ def as_column(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def split_fields(value: str | Column) -> Column:
-    """All tab-separated fields of a line, trailing empty fields kept."""
-    return F.split(as_column(value), FIELD_SEPARATOR, -1)
-
-
 def field(value: str | Column, index: int) -> Column:
     """Field ``index`` (0-based) of a well-formed line.
 
@@ -154,30 +149,56 @@ def words_of(text: str | Column) -> Column:
     return F.transform(F.regexp_extract_all(as_column(text), F.lit(WORD_PATTERN), 0), F.lower)
 
 
-# A duration: a number or a range of two ("4-5", "4 to 5"), then a unit of
-# seconds, minutes, hours or days.  Matching ignores case.
-DURATION_PATTERN = (
-    r"(?i)([0-9]+(?:\.[0-9]+)?)\s*(?:(?:-|to)\s*([0-9]+(?:\.[0-9]+)?))?\s*"
+# An amount in a duration: "1 1/2", "1/2", "5:00" (a clock), "1.5" or ".5".
+AMOUNT_PATTERN = r"(?:[0-9]+\s+[0-9]+/[0-9]+|[0-9]+/[0-9]+|[0-9]+:[0-9]{2}|[0-9]*\.?[0-9]+)"
+
+# An amount or a range of two ("4-5", "4 to 5"), then a unit of seconds,
+# minutes, hours or days.  Matching ignores case.
+TERM_PATTERN = (
+    rf"({AMOUNT_PATTERN})\s*(?:(?:-|to)\s*({AMOUNT_PATTERN}))?\s*"
     r"(seconds?|secs?|s|minutes?|mins?|m|hours?|hrs?|h|days?|d)\b"
 )
 
+# A duration: one term, or several that follow each other ("5 min 30 sec").
+DURATION_PATTERN = rf"(?i){TERM_PATTERN}(?:[\s.,]*(?:and\s+)?{TERM_PATTERN})*"
+
 # Seconds per unit, keyed by the unit's first letter.
 SECONDS_PER_UNIT = {"s": 1, "m": 60, "h": 3600, "d": 86400}
 
 
+def _amount(text: Column) -> Column:
+    """The number that an amount stands for; of a clock, the part after the
+    colon counts as sixtieths.  Empty text gives NULL."""
+    whole = F.regexp_extract(text, r"^([0-9]+)\s", 1).try_cast("double")
+    fraction = F.regexp_extract(text, r"([0-9]+)/", 1).try_cast("double")
+    parts = F.regexp_extract(text, r"/([0-9]+)", 1).try_cast("double")
+    clock = F.substring_index(text, ":", -1).try_cast("double")
+    return (
+        F.when(text.contains("/"), F.coalesce(whole, F.lit(0.0)) + F.try_divide(fraction, parts))
+        .when(text.contains(":"), F.substring_index(text, ":", 1).try_cast("double") + clock / 60)
+        .otherwise(text.try_cast("double"))
+    )
+
+
+def _term_seconds(term: Column) -> Column:
+    """Seconds of one amount or range with its unit; a range gives its middle."""
+    pattern = f"(?i){TERM_PATTERN}"
+    low = _amount(F.regexp_extract(term, pattern, 1))
+    high = _amount(F.regexp_extract(term, pattern, 2))
+    unit = F.lower(F.substring(F.regexp_extract(term, pattern, 3), 1, 1))
+    per_unit = F.coalesce(*[F.when(unit == u, F.lit(float(n))) for u, n in SECONDS_PER_UNIT.items()])
+    return (low + F.coalesce(high, low)) / 2 * per_unit
+
+
 def duration_seconds(text: str | Column) -> Column:
     """Seconds of the first duration written in free text, else NULL.
 
-    '5 minutes' gives 300, '4-5 sec' the middle of the range (4.5) and
-    '2 hrs' 7200; text without a number and a unit ('?', 'several minutes')
-    gives NULL.
+    '5 minutes' gives 300, '4-5 sec' the middle of the range (4.5), '1 1/2
+    hours' 5400, '5:00 minutes' 300 and '5 min 30 sec' 330; text without a
+    number and a unit ('?', 'several minutes') gives NULL.
     """
-    t = as_column(text)
-    low = F.regexp_extract(t, DURATION_PATTERN, 1)
-    high = F.regexp_extract(t, DURATION_PATTERN, 2)
-    unit = F.lower(F.substring(F.regexp_extract(t, DURATION_PATTERN, 3), 1, 1))
-    amount = F.when(high != "", (low.cast("double") + high.cast("double")) / 2).otherwise(
-        low.cast("double")
-    )
-    per_unit = F.coalesce(*[F.when(unit == u, F.lit(float(n))) for u, n in SECONDS_PER_UNIT.items()])
-    return F.when(low != "", amount * per_unit)
+    dashes = F.translate(as_column(text), "\u2010\u2011\u2012\u2013\u2014\u2212", "------")
+    duration = F.regexp_extract(dashes, DURATION_PATTERN, 0)
+    terms = F.regexp_extract_all(duration, F.lit(f"(?i){TERM_PATTERN}"), 0)
+    seconds = F.aggregate(F.transform(terms, _term_seconds), F.lit(0.0), lambda total, s: total + s)
+    return F.when(duration != "", seconds)

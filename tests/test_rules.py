@@ -34,11 +34,12 @@ def codes(spark):
     return states.where(F.col("kind") == "state").select("code")
 
 
+# Made up for the test.
 PARSER_FILE = [
-    "19951009\t19951009\t Iowa City, IA",
-    "19951010\t19951011\t Milwaukee, WI\tcone\t2 min.\tDescription 1",
-    "R\t19950103\t Shelton, WA\t\t\tDescription 2",
-    "19950611\t19950614\t Seattle, WA\t\t\tDescription 3",
+    "20030214\t20030301\t Aurora, CO",
+    "20030215\t20030302\t Duluth, MN\tegg\t90 sec.\tHovered above the lake",
+    "R\t19950103\t Shelton, WA\t\t\tWent behind a hill",
+    "20040705\t20040709\t Spokane, WA\t\t\tTwo of them",
 ]
 
 
@@ -48,35 +49,35 @@ def test_parser_file(spark, codes):
     assert len(parsed) == 3
     first = parsed[0]
     assert (first.sighted_at, first.reported_at, first.location, first.shape, first.duration,
-            first.description) == (19951010, 19951011, " Milwaukee, WI", "cone", "2 min.", "Description 1")
+            first.description) == (20030215, 20030302, " Duluth, MN", "egg", "90 sec.", "Hovered above the lake")
     second = parsed[1]
     assert (second.sighted_at, second.reported_at, second.location, second.shape, second.duration,
-            second.description) == (0, 19950103, " Shelton, WA", "none", "none", "Description 2")
+            second.description) == (0, 19950103, " Shelton, WA", "none", "none", "Went behind a hill")
     restored = cleaning.restore_report_lines(cleaning.parse_reports(lines)).orderBy("line_offset")
     assert [r.value for r in restored.collect()] == PARSER_FILE[1:]
     shapes = {r.shape: r.report_count for r in counting.count_by_shape(cleaning.parse_reports(lines)).collect()}
-    assert shapes == {"cone": 1, "none": 2}
+    assert shapes == {"egg": 1, "none": 2}
     top = [(r.report_count, r.shape) for r in counting.top_shapes(lines).collect()]
-    assert top == [(2, "none"), (1, "cone")]
+    assert top == [(2, "none"), (1, "egg")]
     report = {(r.state, r.year): r.report_count for r in counting.state_year_report(lines, codes).collect()}
-    assert report == {("WA", "1995"): 2, ("WI", "1995"): 1}
+    assert report == {("WA", "1995"): 1, ("WA", "2004"): 1, ("MN", "2003"): 1}
     audit = counting.audit_record_counts(lines, codes).first().asDict()
     assert audit == {"total_lines": 4, "parsed": 3, "keyed": 3, "in_us": 3, "distinct_shapes": 2}
 
 
 def test_sample_rows_use_the_reported_year(spark, codes):
-    rows = [
-        "19980710\t19980721\t Brick, NJ\t sphere\t5 minutes\ta",
-        "19940815\t19980625\t Rancho Mirage, CA\t rectangle\t45 seconds\tb",
-        "19970527\t19981207\t Arlington, VA\t disk\tA few seconds\tc",
-        "19980828\t19980830\t Mt. Vernon, OR\t fireball\t4-5 sec\td",
-        "19981106\t19981108\t Bend, OR\t formation\t15-20 seconds\te",
+    rows = [  # made up for the test
+        "20011230\t20020102\t Reno, NV\t egg\t1 minute\ta",
+        "19890601\t20020415\t Fresno, CA\t cross\t20 seconds\tb",
+        "20020101\t20020103\t Salem, OR\t ring\tnot long\tc",
+        "20020202\t20020203\t Eugene, OR\t star\t2-3 min\td",
+        "20020505\t20030101\t Boise, ID\t wedge\t5 sec\te",
     ]
     report = {(r.state, r.year): r.report_count
               for r in counting.state_year_report(lines_df(spark, rows), codes).collect()}
-    assert report == {("CA", "1998"): 1, ("NJ", "1998"): 1, ("OR", "1998"): 2, ("VA", "1998"): 1}
+    assert report == {("CA", "2002"): 1, ("NV", "2002"): 1, ("OR", "2002"): 2, ("ID", "2003"): 1}
     top = [r.shape for r in counting.top_shapes(lines_df(spark, rows)).collect()]
-    assert top == ["disk", "fireball", "formation", "rectangle", "sphere"]
+    assert top == ["cross", "egg", "ring", "star", "wedge"]
 
 
 BASE = ["19950101", "19960202", " Town, CA", "disk", "1 min", "text"]
@@ -200,27 +201,17 @@ def test_counts_do_not_depend_on_partitioning(spark, codes):
     assert one == many
 
 
-def _python_seconds(text):
-    """The duration rule read literally, in plain Python."""
-    import re
-
-    from sightline.functions.fields import DURATION_PATTERN, SECONDS_PER_UNIT
-
-    m = re.search(DURATION_PATTERN.replace("(?i)", ""), text, flags=re.IGNORECASE)
-    if not m:
-        return None
-    low, high, unit = m.group(1), m.group(2), m.group(3)
-    amount = (float(low) + float(high)) / 2 if high else float(low)
-    return amount * SECONDS_PER_UNIT[unit[0].lower()]
+# Duration texts made up for the test, with the seconds they stand for.
+DURATIONS = {
+    "5 minutes": 300, "4-5 sec": 4.5, "2 hrs": 7200, "30 min.": 1800, "?": None, "several minutes": None, "1.5 Hours": 5400,
+    "10 to 20 seconds": 15, "instant": None, "3days": 259200, "about 45 s": 45, "": None, "12": None, "1-2 H": 5400,
+    "1/2 hour": 1800, "1 1/2 hours": 5400, "5:00 minutes": 300, "1:30 hours": 5400, "5 min 30 sec": 330,
+    "2–3 minutes": 150, "1 hour and 20 minutes": 4800, ".5 min": 30, "1/0 min": None,
+}
 
 
 def test_duration_seconds(spark):
     from sightline.functions.fields import duration_seconds
 
-    # made-up duration texts
-    texts = ["5 minutes", "4-5 sec", "2 hrs", "30 min.", "?", "several minutes", "1.5 Hours",
-             "10 to 20 seconds", "instant", "3days", "about 45 s", "", "12", "2 m 30 s", "1-2 H"]
-    df = spark.createDataFrame([(t,) for t in texts], "d string")
-    got = [r.s for r in df.select(duration_seconds("d").alias("s")).collect()]
-    assert got == [_python_seconds(t) for t in texts]
-    assert got[:3] == [300.0, 4.5, 7200.0] and got[4] is None
+    df = spark.createDataFrame([(t,) for t in DURATIONS], "d string")
+    assert {r.d: r.s for r in df.select("d", duration_seconds("d").alias("s")).collect()} == DURATIONS
