@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sightline.operators import cleaning, counting, saved
-from sightline.session import build_session, fresh_work_dir
+from sightline.session import build_session, folder_exists, fresh_work_dir
 from sightline.sources.tables import (
     load_report_lines,
     load_saved_outputs,
@@ -92,14 +92,22 @@ def parse_state_year_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def refuse_existing(spark: SparkSession, *folders: str) -> None:
+    """Raise FileExistsError if any of the output folders exists."""
+    for folder in folders:
+        if folder_exists(spark, folder):
+            raise FileExistsError(f"output folder {folder} exists")
+
+
 def run_top_shapes(lines: DataFrame, output_dir: str, counts_dir: str | None = None,
                    k: int = 10) -> DataFrame:
     """Write the k most reported shapes to ``output_dir`` as top lines and,
     on request, every shape's count to ``counts_dir``.  Returns the top rows.
 
     The counts are aggregated once and reused by both outputs when both are
-    written.
+    written.  If either folder exists, nothing is written.
     """
+    refuse_existing(lines.sparkSession, output_dir, *([counts_dir] if counts_dir else []))
     counts = counting.count_by_shape(cleaning.parse_reports(lines.select("value")))
     if counts_dir is not None:
         counts = counts.cache()
@@ -131,12 +139,23 @@ def run_rank_saved_shape_counts(saved_lines: DataFrame, output_dir: str, k: int
     return ranked
 
 
+def run_rank_saved_folder(spark: SparkSession, counts_dir: str, output_dir: str, k: int = 10) -> DataFrame:
+    """Rank the shape counts saved as text in ``counts_dir``, over all of its
+    files, and write the top k to ``output_dir``.  Returns the top rows."""
+    counts = saved.shape_count_lines(read_text_lines(spark, counts_dir))
+    top = counting.top_k_by_count(
+        counts.groupBy("shape").agg(F.sum("report_count").alias("report_count")), k
+    )
+    write_layout(top, output_dir, TOP_LAYOUT)
+    return top
+
+
 def rank_saved_shape_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the saved shape counts of every run into a fresh folder and
     return the ranked rows read back from the written text."""
     out = fresh_work_dir(spark, "ranked")
     run_rank_saved_shape_counts(load_saved_outputs(spark, data_dir), out)
-    written = spark.read.schema("value string, output_dir string").text(out)
+    written = spark.read.schema("value string, output_dir string").option("lineSep", "\n").text(out)
     return parse_top_lines(written.select("value", "output_dir")).select(
         "output_dir", "report_count", "shape"
     )
@@ -201,13 +220,17 @@ def main(argv: list[str] | None = None) -> None:
     state.add_argument("--output", required=True)
     state.add_argument("--parquet", action="store_true")
     rank = sub.add_parser("rank-saved", help="top shapes of each run folder's saved counts")
-    rank.add_argument("--saved", required=True, help="Parquet table of saved count lines")
+    source = rank.add_mutually_exclusive_group(required=True)
+    source.add_argument("--saved", help="Parquet table of saved count lines")
+    source.add_argument("--counts", help="text folder that top-shapes --counts-output wrote")
     rank.add_argument("--output", required=True)
     rank.add_argument("--k", type=int, default=10)
     args = parser.parse_args(argv)
 
     spark = build_session(app_name=f"sightline-{args.job}")
-    if args.job == "rank-saved":
+    if args.job == "rank-saved" and args.counts:
+        run_rank_saved_folder(spark, args.counts, args.output, args.k)
+    elif args.job == "rank-saved":
         run_rank_saved_shape_counts(spark.read.parquet(args.saved), args.output, args.k)
     elif args.job == "top-shapes":
         lines = _load_lines(spark, args.input, text=not args.parquet)

@@ -8,22 +8,22 @@ written as plain text lines: no header, quoting or escaping.
 
 from __future__ import annotations
 
-import os
 import re
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sightline.session import qualified_folder
+
 # Scheme and authority at the start of a file URI ("file:", "hdfs://host:port").
 _URI_PREFIX = r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?"
 
 
 def _path_part(location: str) -> str:
-    """The path of a folder location, as Spark reports files under it:
-    without scheme or host, and absolute for a local relative path."""
+    """The path of a qualified folder location, without scheme or host."""
     parsed = urlparse(location)
-    path = parsed.path if parsed.scheme else os.path.abspath(location)
+    path = parsed.path if parsed.scheme else location
     return re.sub(r"/+$", "", path) or "/"
 
 
@@ -35,16 +35,14 @@ def read_report_lines(spark: SparkSession, folder: str) -> DataFrame:
     trimmed or unquoted, empty lines are rows and repeated lines stay
     separate.  Files are split across tasks like any text input.
     """
-    root = _path_part(folder)
+    location = qualified_folder(spark, folder)
+    root = _path_part(location)
     # The file path is a URI: strip its scheme and undo the percent
     # escapes (a literal '+' is kept, as URL decoding would turn it into a
     # space), then cut the folder off the front.
     uri_path = F.regexp_replace(F.col("_metadata.file_path"), _URI_PREFIX, "")
     path = F.url_decode(F.replace(uri_path, F.lit("+"), F.lit("%2B")))
     relative = F.substring(path, len(root) + 2, 1 << 30)
-    # A local relative folder is read by its absolute path, so Spark and
-    # the prefix above agree on it.
-    location = folder if urlparse(folder).scheme else root
     return (
         spark.read.option("recursiveFileLookup", "true")
         .text(location)
@@ -53,8 +51,11 @@ def read_report_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_text_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of a folder of text files (one column ``value``)."""
-    return spark.read.text(folder)
+    """The lines that ``write_text_lines`` wrote, unchanged (column ``value``).
+
+    Only a line feed ends a line, so a carriage return in a value stays.
+    """
+    return spark.read.option("lineSep", "\n").text(folder)
 
 
 def write_text_lines(lines: DataFrame, path: str) -> None:

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from sightline.operators import cleaning
 from sightline.plans import ingest, jobs
 from sightline.sources.tables import REPORT_LINES_SCHEMA
-from sightline.sources.text import read_report_lines
+from sightline.sources.text import read_report_lines, read_text_lines
+from tests.conftest import rows_of
 
 T0 = dt.datetime(2008, 1, 1)
 
@@ -164,14 +165,39 @@ def test_reader_keeps_file_names_with_spaces_and_signs(spark, tmp_path):
     assert rows == [("my dir/x 1%+2.tsv", "a\tb")]
 
 
-def test_reader_accepts_a_relative_folder(spark, tmp_path, monkeypatch):
+def test_reader_accepts_a_relative_folder(spark, tmp_path):
+    """Relative to the working folder of Spark's default file system."""
     (tmp_path / "landed" / "sub").mkdir(parents=True)
     (tmp_path / "landed" / "sub" / "a.tsv").write_bytes(b"x\n")
-    monkeypatch.chdir(tmp_path)
-    rows = [(r.source_file, r.value) for r in read_report_lines(spark, "landed").collect()]
+    relative = os.path.relpath(tmp_path / "landed")
+    rows = [(r.source_file, r.value) for r in read_report_lines(spark, relative).collect()]
     assert rows == [("sub/a.tsv", "x")]
 
 
+def test_written_results_read_back_unchanged(spark, tmp_path):
+    """A carriage return inside or at the end of a shape stays (made up)."""
+    counts = spark.createDataFrame([("di\rsk", 3), ("egg\r", 2), ("", 1)], "shape string, report_count bigint")
+    jobs.write_layout(counts, str(tmp_path / "top"), jobs.TOP_LAYOUT)
+    back = jobs.parse_top_lines(read_text_lines(spark, str(tmp_path / "top")))
+    assert rows_of(back) == rows_of(counts.select("report_count", "shape"))
+
+
+def test_an_existing_output_folder_leaves_nothing_behind(spark, tmp_path):
+    lines = spark.createDataFrame([("1\t2\t T, CA\tdisk\t\tx",)], "value string")
+    (tmp_path / "top").mkdir()
+    with pytest.raises(FileExistsError):
+        jobs.run_top_shapes(lines, str(tmp_path / "top"), str(tmp_path / "counts"))
+    assert not (tmp_path / "counts").exists()
+
+
+def test_saved_counts_folder_is_ranked(spark, tmp_path):
+    values = [f"1\t2\t T, CA\ts{i % n}\t\tx" for n in (3, 15) for i in range(40)]
+    lines = spark.createDataFrame([(v,) for v in values], "value string")
+    top = jobs.run_top_shapes(lines, str(tmp_path / "top"), str(tmp_path / "counts"))
+    ranked = jobs.run_rank_saved_folder(spark, str(tmp_path / "counts"), str(tmp_path / "ranked"))
+    assert rows_of(ranked) == rows_of(top) and ranked.count() == 10
+
+
 def test_rank_saved_from_the_command_line(spark, tmp_path):
     import pathlib
     import subprocess
