@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from sightline.functions import fields as fx
 from sightline.operators.cleaning import filter_us_states, with_report_year, with_sight_year, with_state
 from sightline.operators.counting import top_k
+from sightline.session import checkpoint_root
 
 
 def _count(col_name: str = "report_count"):
@@ -307,10 +308,12 @@ def state_year_matrix(state_year_counts: DataFrame) -> DataFrame:
     """One row per state and one column per year reported, for spreadsheets.
 
     Cells hold report counts, 0 where a state has none that year.  The year
-    columns are the distinct years present, in text order ('none' last);
-    Spark finds them with one small distinct query on the aggregated counts.
+    columns are the distinct years present, in text order ('none' last).
+    The counts are stored first, as finding the years and filling the cells
+    both read them.
     """
-    pivoted = state_year_counts.groupBy("state").pivot("year").agg(F.sum("report_count"))
+    checkpoint_root(state_year_counts.sparkSession)
+    pivoted = state_year_counts.checkpoint().groupBy("state").pivot("year").agg(F.sum("report_count"))
     return pivoted.fillna(0, [c for c in pivoted.columns if c != "state"])
 
 

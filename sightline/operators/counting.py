@@ -92,3 +92,16 @@ def state_year_report(lines: DataFrame, state_codes: DataFrame) -> DataFrame:
     )
     counts = count_by_state_year(keyed)
     return counts.join(state_codes, counts["state"] == state_codes["code"], "left_semi")
+
+
+def merge_spellings(shape_counts: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """Shape counts with each shape that is a ``spelling`` in ``vocabulary``
+    counted under its ``canonical`` shape.
+
+    Shapes are counted before they are looked up, so the join sees one row
+    per shape.  A canonical shape is not looked up again.
+    """
+    named = shape_counts.join(vocabulary, F.col("shape") == F.col("spelling"), "left")
+    return named.groupBy(F.coalesce("canonical", "shape").alias("shape")).agg(
+        F.sum("report_count").alias("report_count")
+    )

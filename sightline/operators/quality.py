@@ -21,6 +21,7 @@ from sightline.operators.cleaning import (
     SHORT_DATE,
 )
 from sightline.operators.counting import top_k_by_count
+from sightline.session import checkpoint_root
 
 POSITION = ["source_file", "line_offset"]
 
@@ -28,15 +29,11 @@ POSITION = ["source_file", "line_offset"]
 def dedupe_report_lines(lines: DataFrame) -> DataFrame:
     """One row per file position, with the number of copies seen.
 
-    Copies are equal rows, so any one of them stands for the position.  The
-    partial aggregate collapses copies inside each task before the shuffle.
+    Copies are equal rows, so grouping by all columns merges them in a hash
+    aggregate, without sorts, and inside each task before the shuffle.
     Null values are kept; copies sum to the input row count.
     """
-    return lines.groupBy(*POSITION).agg(
-        F.any_value("received_at").alias("received_at"),
-        F.any_value("value").alias("value"),
-        F.count(F.lit(1)).alias("copies"),
-    )
+    return lines.groupBy(*POSITION, "received_at", "value").agg(F.count(F.lit(1)).alias("copies"))
 
 
 def distinct_positions(lines: DataFrame) -> DataFrame:
@@ -65,8 +62,11 @@ def _repeated_text_rows(lines: DataFrame) -> DataFrame:
 
     Candidates are found on a SHA-256 digest of each text, so no text is
     shuffled to find them; callers then group the few candidate rows by
-    their exact text, so the result does not rest on the digest.
+    their exact text, so the result does not rest on the digest.  The
+    candidates are stored before the join: adaptive execution splits a hot
+    text only if neither side of its join is an aggregate on the key.
     """
+    checkpoint_root(lines.sparkSession)
     rows = lines.where(fx.is_well_formed("value")).select(
         "value", *POSITION, "received_at", F.sha2("value", 256).alias("_digest")
     )
@@ -75,6 +75,7 @@ def _repeated_text_rows(lines: DataFrame) -> DataFrame:
         .groupBy("_digest").agg(F.count(F.lit(1)).alias("_n"))
         .where(F.col("_n") >= 2)
         .select("_digest")
+        .checkpoint()
     )
     return rows.join(candidates, "_digest", "left_semi").drop("_digest")
 
@@ -213,9 +214,33 @@ def resubmission_delay(lines: DataFrame) -> DataFrame:
     )
     first = positions.groupBy("value").agg(
         F.min("received_at").alias("first_received"), F.count(F.lit(1)).alias("_positions")
-    ).where(F.col("_positions") >= 2)
+    ).where(F.col("_positions") >= 2).checkpoint()
     joined = positions.join(first, "value")
     days = F.datediff(fx.utc_day("received_at"), fx.utc_day("first_received")).cast("bigint")
     return joined.select(
         *POSITION, "received_at", "first_received", days.alias("days_after_first")
     )
+
+
+def recut_files(lines: DataFrame) -> DataFrame:
+    """Per file with well-formed lines: first_received, texts (distinct report
+    texts, without a carriage return at the end), known_texts (those that an
+    earlier file also holds) and known_share.
+
+    A text belongs to the file that arrived first, found as a minimum per
+    text digest; nothing is ordered and no text is shuffled.
+    """
+    checkpoint_root(lines.sparkSession)
+    arrived = lines.groupBy("source_file").agg(F.min("received_at").alias("first_received")).checkpoint()
+    text = F.unhex(F.sha2(F.regexp_replace("value", r"\r\z", ""), 256))
+    held = (
+        lines.where(fx.is_well_formed("value")).select("source_file", text.alias("text")).distinct()
+        .join(arrived, "source_file")
+    )
+    owners = held.groupBy("text").agg(F.min(F.struct("first_received", "source_file")).alias("owner"))
+    new = owners.groupBy(F.col("owner.source_file").alias("source_file")).agg(F.count(F.lit(1)).alias("new"))
+    texts = held.groupBy("source_file", "first_received").agg(F.count(F.lit(1)).alias("texts"))
+    known = F.col("texts") - F.coalesce("new", F.lit(0))
+    return texts.join(new, "source_file", "left").select(
+        "source_file", "first_received", "texts", known.alias("known_texts"), (known / F.col("texts")).alias("known_share")
+    )

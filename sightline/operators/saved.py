@@ -150,11 +150,11 @@ def saved_output_problems(saved: DataFrame) -> DataFrame:
     parts, two = _two_fields()
     first, second = F.get(parts, 0), F.get(parts, 1)
     d = F.col("output_dir")
-    valid_key, _, _ = _state_year_key(first)
+    spaces = F.length(first) - F.length(F.replace(first, F.lit(" "), F.lit("")))
     valid = (
         F.when(d.endswith(INTERMEDIATE_SUFFIX), two & parse_count(second).isNotNull())
         .when(d.endswith(FINAL_SUFFIX), two & parse_count(first).isNotNull())
-        .when(d.endswith(STATE_YEAR_SUFFIX), two & valid_key & parse_count(second).isNotNull())
+        .when(d.endswith(STATE_YEAR_SUFFIX), two & (spaces == 1) & parse_count(second).isNotNull())
         .otherwise(F.lit(True))
     )
     checked = saved.select(*LINE_KEY, "value", F.coalesce(valid, F.lit(False)).alias("_valid"))
@@ -175,3 +175,38 @@ def saved_output_problems(saved: DataFrame) -> DataFrame:
         )
     )
     return bad_lines.unionByName(crowded)
+
+
+def saved_run_changes(saved: DataFrame) -> DataFrame:
+    """Items whose saved count differs from the run before, of the same kind.
+
+    Output: output_dir, previous_dir, item (a shape, or a state and year),
+    report_count and previous_count (NULL where a run lacks the item) and
+    change.  Runs follow each other by written_at, then by folder name.  The
+    window that orders them runs over one row per run folder.
+    """
+    d = F.col("output_dir")
+    kind = F.when(d.endswith(INTERMEDIATE_SUFFIX), "shapes").when(d.endswith(STATE_YEAR_SUFFIX), "state_years")
+    lines = saved.select("output_dir", "written_at", "value", kind.alias("kind")).where("kind is not null")
+    in_order = Window.partitionBy("kind").orderBy("written_at", "output_dir")
+    runs = (
+        lines.groupBy("kind", "output_dir").agg(F.min("written_at").alias("written_at"))
+        .select("output_dir", F.lag("output_dir").over(in_order).alias("previous_dir"))
+        .where("previous_dir is not null")
+    )
+    counts = (
+        shape_count_lines(lines.select("output_dir", "value")).withColumnRenamed("shape", "item")
+        .groupBy("output_dir", "item").agg(F.sum("report_count").alias("report_count"))
+    )
+    # Each count meets the run that saved it and the run after, which compares with it.
+    own = counts.join(runs, "output_dir").withColumn("previous_count", F.lit(None).cast("bigint"))
+    before = counts.select(
+        F.col("output_dir").alias("previous_dir"), "item", F.col("report_count").alias("previous_count")
+    ).join(runs, "previous_dir").withColumn("report_count", F.lit(None).cast("bigint"))
+    now, then = F.max("report_count"), F.max("previous_count")
+    return (
+        own.unionByName(before).groupBy("output_dir", "previous_dir", "item")
+        .agg(now.alias("report_count"), then.alias("previous_count"))
+        .where(~F.col("report_count").eqNullSafe(F.col("previous_count")))
+        .withColumn("change", F.coalesce("report_count", F.lit(0)) - F.coalesce("previous_count", F.lit(0)))
+    )

@@ -23,13 +23,14 @@ from sightline.operators import (
     text_models,
 )
 from sightline.operators.sampling import sample_per_group
+from sightline.session import checkpoint_root
 from sightline.sources.tables import (
     MAX_US_CODES,
     bounded_broadcast,
     load_report_lines,
     load_saved_outputs,
     load_us_states,
-    spread_small_input,
+    table_path,
     us_state_codes,
     us_state_details,
 )
@@ -221,13 +222,8 @@ def description_length_by_shape(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def description_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Word frequencies over all report descriptions.
-
-    Tokenizing is the costly part, so an under-partitioned input is spread
-    over all cores first.
-    """
-    lines = spread_small_input(_lines(spark, data_dir).select("value"))
-    return analytics.description_word_counts(lines)
+    """Word frequencies over all report descriptions."""
+    return analytics.description_word_counts(_lines(spark, data_dir).select("value"))
 
 
 def top_locations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -335,7 +331,9 @@ def sample_reports_by_state(spark: SparkSession, data_dir: str, n: int = 100,
     counted = _counted(spark, data_dir)
     positions = counted.select(*POSITION, "state").distinct()
     sample = sample_per_group(positions, "state", POSITION, n, seed)
-    sampled = bounded_broadcast(sample, n * MAX_US_CODES)
+    # Stored, as the size check and the join both read it.
+    checkpoint_root(spark)
+    sampled = bounded_broadcast(sample.checkpoint(), n * MAX_US_CODES)
     lines = counted.select(*POSITION, F.col("raw").alias("value")).join(sampled, POSITION)
     return lines.dropDuplicates(POSITION).select("state", *POSITION, "value")
 
@@ -389,6 +387,28 @@ def duration_seconds_by_shape(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.duration_seconds_by_shape(_lines(spark, data_dir))
 
 
+def linked_cluster_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size, files, arrivals and shapes of each cluster of linked reports."""
+    return linking.linked_cluster_summary(_lines(spark, data_dir))
+
+
+def shape_vocabulary_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top ten shapes after the reviewed vocabulary has merged spellings."""
+    vocabulary = spark.read.parquet(table_path(data_dir, "shape_vocabulary"))
+    counts = counting.count_by_shape(cleaning.parse_reports(_lines(spark, data_dir).select("value")))
+    return counting.top_k_by_count(counting.merge_spellings(counts, vocabulary))
+
+
+def saved_run_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts that changed, appeared or vanished from one saved run to the next."""
+    return saved.saved_run_changes(load_saved_outputs(spark, data_dir))
+
+
+def recut_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landed file, how many of its report texts an earlier file already holds."""
+    return quality.recut_files(_lines(spark, data_dir))
+
+
 def state_month_seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reports per US state and month of sighting, with the month's share."""
     return analytics.state_month_seasonality(_us_reports(spark, data_dir))

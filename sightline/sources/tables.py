@@ -37,21 +37,14 @@ def load_us_states(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, "us_states"))
 
 
-# Size checks already made in this process, by plan and bound.
-_checked_sizes: dict[tuple[int, int], bool] = {}
-
-
 def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     """Mark ``df`` for broadcast only after checking it has at most ``max_rows``.
 
-    The check reads at most ``max_rows + 1`` rows, and its outcome is kept
-    for the same plan, so a lookup table is checked once per process.  A
-    larger table is returned unmarked, and Spark joins it with a shuffle.
+    The check reads at most ``max_rows + 1`` rows each time, as the table may
+    have changed since the last one.  A larger table is returned unmarked, and
+    Spark joins it with a shuffle.
     """
-    key = (df.semanticHash(), max_rows)
-    if key not in _checked_sizes:
-        _checked_sizes[key] = df.limit(max_rows + 1).count() <= max_rows
-    return F.broadcast(df) if _checked_sizes[key] else df
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
 
 
 def us_state_codes(us_states: DataFrame) -> DataFrame:
@@ -69,17 +62,3 @@ def us_state_details(us_states: DataFrame) -> DataFrame:
         "code", F.col("name").alias("state_name"), "census_region"
     )
     return bounded_broadcast(states, MAX_US_CODES)
-
-
-def spread_small_input(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Repartition ``df`` when Spark reads it in fewer partitions than the
-    cluster has cores, as happens with one small file holding a single row
-    group.  Use it before CPU-heavy work on each row.
-
-    A large input already has many partitions and is returned unchanged, so
-    no shuffle is added at scale.
-    """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df

@@ -85,7 +85,7 @@ def duck_rows(data_dir: str, sql: str) -> list[tuple]:
     import duckdb
 
     con = duckdb.connect()
-    for name in ("report_lines", "saved_outputs", "us_states"):
+    for name in ("report_lines", "saved_outputs", "us_states", "shape_vocabulary"):
         con.execute(
             f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{data_dir}/{name}.parquet')"
         )

@@ -59,3 +59,25 @@ def test_word_counts_on_unicode_text(spark):
         occurrences.update(words)
         reports.update(set(words))
     assert got == {w: (occurrences[w], reports[w]) for w in occurrences}
+
+
+def test_a_hot_text_is_split_between_tasks(spark):
+    """One text at a third of all positions: the join that reads the texts
+    must be planned as a skew join."""
+    rows = [(f"f{i}.tsv", 0, T0, "1\t2\t Hot, CA\tlight\t\thot" if i % 3 else f"1\t2\t T, CA\tlight\t\tx{i // 6}")
+            for i in range(6000)]
+    lines = spark.createDataFrame(rows, REPORT_LINES_SCHEMA).repartition(20).checkpoint()
+    conf = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
+            "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5"}
+    for key, value in conf.items():
+        spark.conf.set(key, value)
+    try:
+        found = quality._repeated_text_rows(lines)
+        assert found.count() == 6000
+        found.collect()
+        plan = found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for key in conf:
+            spark.conf.unset(key)
+    assert "SortMergeJoin(skew=true)" in plan

@@ -55,8 +55,13 @@ def test_state_codes_are_broadcast(spark, sf0001):
 
 
 def test_sample_limits_rows_before_the_shuffle(spark, sf0001):
-    plan = plan_of(reports.sample_reports_by_state(spark, sf0001))
+    from sightline.operators.sampling import sample_per_group
+
+    positions = reports.filter_us_states(spark, sf0001).select("source_file", "line_offset", "state")
+    plan = plan_of(sample_per_group(positions, "state", ["source_file", "line_offset"], 100, 42))
     assert "WindowGroupLimit" in plan
+    # The stored sample is read, not computed again.
+    assert "Window" not in plan_of(reports.sample_reports_by_state(spark, sf0001))
 
 
 def test_broadcast_only_within_the_checked_bound(spark):
@@ -74,14 +79,9 @@ def test_broadcast_only_within_the_checked_bound(spark):
     assert "BroadcastHashJoin" not in beyond and "SortMergeJoin" in beyond
 
 
-def test_spread_only_touches_under_partitioned_input(spark):
-    from sightline.sources.tables import spread_small_input
-
-    cores = spark.sparkContext.defaultParallelism
-    one = spark.range(0, 100).coalesce(1)
-    assert spread_small_input(one).rdd.getNumPartitions() == cores
-    many = spark.range(0, 100).repartition(cores * 2)
-    assert spread_small_input(many) is many
+def test_copies_merge_in_a_hash_aggregate(spark, sf0001):
+    plan = plan_of(reports.dedupe_report_lines(spark, sf0001))
+    assert "HashAggregate" in plan and "SortAggregate" not in plan
 
 
 def _exchanges(plan: str) -> int:
