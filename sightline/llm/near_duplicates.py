@@ -12,7 +12,7 @@ the probability of the documents' similarity.  As points come in order of time,
 the first few of each run are ever drawn.
 
 Documents whose signatures agree on a whole band share a bucket.  Within a bucket
-each document proposes its most similar partners outside its own group, and the
+each document proposes its most similar partner outside its own group, and the
 proposals are checked on the texts' multisets.  This is repeated until no new link is
 found, so that a group of n near copies takes about n links and never n * n pairs.
 Buckets are dealt out in blocks of bounded size, each of which also holds the
@@ -25,12 +25,13 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+import xxhash
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DoubleType, LongType, StructType
 
 from sightline.llm.components import connected_components, stored
-from sightline.sources.tables import table_path
+from sightline.sources.tables import bounded_broadcast, table_path
 
 RUN_WORDS = 5
 SIMILARITY = 0.8
@@ -40,10 +41,16 @@ PLACES = BANDS * BAND_PLACES
 # Proposals below this share of agreeing places are four standard errors short of
 # the similarity and are not checked.
 LEAST_AGREEMENT = SIMILARITY - 4 * (SIMILARITY * (1 - SIMILARITY) / PLACES) ** 0.5
-# Partners that a document proposes per bucket and round.
-PARTNERS = 3
+# Words remembered per Python worker; the memory is emptied when full.
+REMEMBERED_WORDS = 500_000
+# Texts that are signed together.
+SIGNED_TEXTS = 64
 # Documents of a bucket that are compared in one go.
 BLOCK = 1024
+# Up to so many are compared at all places at once.
+SMALL_BLOCK = 32
+# Up to so many ids are sent to every task; more are joined by a shuffle.
+BROADCAST_IDS = 1_000_000
 MIX = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB), np.uint64(0x9E3779B97F4A7C15))
 
 
@@ -54,68 +61,85 @@ def _mix(x: np.ndarray) -> np.ndarray:
     return x ^ x >> np.uint64(31)
 
 
-def word_hashes(text: Column | str) -> Column:
-    """A hash of each word between white space, lower-cased; null without words."""
-    trimmed = F.regexp_replace(F.lower(text), r"^\s+|\s+$", "")
-    return F.when(trimmed != "", F.transform(F.split(trimmed, r"\s+"), lambda w: F.xxhash64(w)))
+class _WordHashes(dict):
+    """A 64-bit hash for each word, remembered in the Python worker."""
 
+    def __missing__(self, word: str) -> bytes:
+        self[word] = value = xxhash.xxh64_digest(word)
+        return value
 
-def word_runs(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+
+_word_hashes = _WordHashes()
+
+
+def word_runs(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     """The distinct runs of five words and how often each occurs.
 
-    A text of fewer words is a single run.
+    Words stand between white space, in lower case.  A text of fewer words is a single
+    run, and one without words has none.
     """
-    words = words.view(np.uint64)
+    words = (text or "").lower().split()
+    if not words:
+        return np.empty(0, np.uint64), np.empty(0, np.int64)
+    if len(_word_hashes) > REMEMBERED_WORDS:
+        _word_hashes.clear()
+    hashes = np.frombuffer(b"".join(map(_word_hashes.__getitem__, words)), np.uint64)
     size = min(RUN_WORDS, len(words))
     runs = np.zeros(len(words) - size + 1, np.uint64)
     for place in range(size):
-        runs = _mix(runs * MIX[2] + words[place:place + len(runs)])
-    return np.unique(runs, return_counts=True)
+        runs = runs * MIX[2] + hashes[place:place + len(runs)]
+    return np.unique(_mix(runs), return_counts=True)
 
 
-def signature(runs: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """The earliest point on each place, over all runs and weight ranges."""
+def signatures(texts: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    """For each text, given its runs and their counts, the earliest point on each place.
+
+    Every round draws twice as many points of each run as the last, and goes on with the
+    runs whose next point may still be earlier than one in their text's signature.
+    """
+    counts = np.concatenate([c for _, c in texts])
+    text = np.repeat(np.arange(len(texts)), [len(c) for _, c in texts])
     levels = np.ceil(np.log2(counts)).astype(np.int64) + 1
     level = np.arange(levels.sum()) - np.repeat(np.cumsum(levels) - levels, levels)
-    seeds = _mix(np.repeat(runs, levels) + level.astype(np.uint64) * MIX[2])
-    weight = np.repeat(counts, levels).astype(float)
+    seeds = _mix(np.repeat(np.concatenate([r for r, _ in texts]), levels) + level.astype(np.uint64) * MIX[2])
+    text, weight = np.repeat(text, levels), np.repeat(counts, levels).astype(float)
     low = np.where(level > 0, 2.0 ** (level - 1), 0.0)
-    length = np.maximum(low, 1.0)
-    earliest = np.full(PLACES, np.inf)
-    time, drawn = np.zeros(len(seeds)), 0
-    step = int(np.ceil(PLACES * (np.log(PLACES) + 1) / length.sum()))
+    earliest = np.full((len(texts), PLACES), np.inf)
+    time, drawn, step = np.zeros(len(seeds)), 0, 1
     while len(seeds):
+        length = np.maximum(low, 1.0)[:, None]
         number = np.arange(drawn + 1, drawn + step + 1, dtype=np.uint64)
         chance = _mix(seeds[:, None] + number * MIX[2])
-        gaps = -np.log(((chance >> np.uint64(11)) + np.uint64(1)) * 2.0**-53) / length[:, None]
+        gaps = -np.log(((chance >> np.uint64(11)) + np.uint64(1)) * 2.0**-53) / length
         gaps[:, 0] += time
         points = np.cumsum(gaps, axis=1)
         mark = _mix(chance)
         place = ((mark & np.uint64(0xFFFFFFFF)) * np.uint64(PLACES) >> np.uint64(32)).astype(np.int64)
-        seen = low[:, None] + (mark >> np.uint64(32)) * 2.0**-32 * length[:, None] < weight[:, None]
-        np.minimum.at(earliest, place[seen], points[seen])
-        time, drawn = points[:, -1], drawn + step
-        on = time < earliest.max()
-        seeds, weight, low, length, time = seeds[on], weight[on], low[on], length[on], time[on]
-        step = 2
+        place += text[:, None] * PLACES
+        seen = low[:, None] + (mark >> np.uint64(32)) * 2.0**-32 * length < weight[:, None]
+        np.minimum.at(earliest.reshape(-1), place[seen], points[seen])
+        time, drawn, step = points[:, -1], drawn + step, step * 2
+        on = time < earliest.max(axis=1)[text]
+        seeds, text, weight, low, time = seeds[on], text[on], weight[on], low[on], time[on]
     return earliest
 
 
 @F.arrow_udf(StructType().add("bands", ArrayType(LongType())).add("sketch", BinaryType()))
 def _sign(texts: pa.Array) -> pa.Array:
     """Per text a hash of each band, and a byte of each place; null without words."""
-    bands, sketches = [], []
-    for words in texts:
-        if not words.is_valid:
-            bands.append(None)
-            sketches.append(None)
+    bands: list = [None] * len(texts)
+    sketches: list = [None] * len(texts)
+    for at in range(0, len(texts), SIGNED_TEXTS):
+        runs = [word_runs(t.as_py()) for t in texts[at:at + SIGNED_TEXTS]]
+        some = [i for i, (r, _) in enumerate(runs) if len(r)]
+        if not some:
             continue
-        places = _mix(signature(*word_runs(words.values.to_numpy())).view(np.uint64))
-        sketches.append(places.astype(np.uint8).tobytes())
+        places = _mix(signatures([runs[i] for i in some]).view(np.uint64))
         keys = np.arange(BANDS, dtype=np.uint64)
-        for column in places.reshape(BANDS, BAND_PLACES).T:
+        for column in places.reshape(len(some), BANDS, BAND_PLACES).transpose(2, 0, 1):
             keys = _mix(keys * MIX[2] + column)
-        bands.append(keys.view(np.int64))
+        for i, key, sketch in zip(some, keys.view(np.int64), places.astype(np.uint8), strict=True):
+            bands[at + i], sketches[at + i] = key, sketch.tobytes()
     return pa.StructArray.from_arrays(
         [pa.array(bands, pa.list_(pa.int64())), pa.array(sketches, pa.binary())], ["bands", "sketch"]
     )
@@ -132,14 +156,16 @@ def _propose(blocks: pa.Array) -> pa.Array:
     out = []
     for end, size in zip(np.cumsum(sizes), sizes, strict=True):
         own = slice(end - size, end)
-        agree = np.zeros((size, size), np.uint8)
-        for place in np.ascontiguousarray(sketches[own].T):
-            agree += place[:, None] == place
+        if size <= SMALL_BLOCK:
+            agree = (sketches[own][:, None] == sketches[own]).sum(axis=2)
+        else:
+            agree = np.zeros((size, size), np.uint8)
+            for place in np.ascontiguousarray(sketches[own].T):
+                agree += place[:, None] == place
         agree[groups[own][:, None] == groups[own]] = 0
-        kept = min(PARTNERS, size - 1)
-        best = np.argpartition(agree, size - kept, axis=1)[:, size - kept:]
-        row, column = np.nonzero(np.take_along_axis(agree, best, 1) >= LEAST_AGREEMENT * PLACES)
-        a, b = ids[own][row], ids[own][best[row, column]]
+        best = agree.argmax(axis=1)
+        row = np.flatnonzero(agree[np.arange(size), best] >= LEAST_AGREEMENT * PLACES)
+        a, b = ids[own][row], ids[own][best[row]]
         out.append([{"a": x, "b": y} for x, y in set(zip(np.minimum(a, b).tolist(), np.maximum(a, b).tolist()))])
     return pa.array(out, pa.list_(pa.struct([("a", pa.int64()), ("b", pa.int64())])))
 
@@ -149,7 +175,7 @@ def _overlap(left: pa.Array, right: pa.Array) -> pa.Array:
     """Weighted Jaccard similarity of two texts' runs of words."""
     out = []
     for a, b in zip(left, right, strict=True):
-        (x, n), (y, m) = (word_runs(w.values.to_numpy()) for w in (a, b))
+        (x, n), (y, m) = word_runs(a.as_py()), word_runs(b.as_py())
         _, i, j = np.intersect1d(x, y, assume_unique=True, return_indices=True)
         common = np.minimum(n[i], m[j]).sum()
         out.append(common / (n.sum() + m.sum() - common))
@@ -183,12 +209,13 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     doc_id keeps a null group and is kept.  Other columns are ignored.
     """
     rows = docs.select("doc_id", "text", F.md5(F.col("text").cast("binary")).alias("digest"))
-    signed = rows.select("doc_id", "digest", _sign(word_hashes("text")).alias("s")).where("s.bands is not null and doc_id is not null")
+    signed = rows.select("doc_id", "digest", _sign("text").alias("s")).where("s.bands is not null and doc_id is not null")
     texts = stored(signed.groupBy("digest").agg(
         F.min("doc_id").alias("id"), F.first("s.bands").alias("bands"), F.first("s.sketch").alias("sketch")
     ))
     members = stored(_shared_buckets(texts).join(texts.select("id", "sketch"), "id"))
     links: list[DataFrame] = []
+    checked: list[DataFrame] = []
     groups = None
     while True:
         known = members.withColumn("component", F.col("id")) if groups is None else (
@@ -199,11 +226,14 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
             .where(F.size("members") > 1)
             .select(F.explode(_propose("members")).alias("pair")).select("pair.a", "pair.b").distinct()
         )
-        proposed = stored(proposed)
-        wanted = proposed.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-        words = docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi").select("doc_id", word_hashes("text").alias("words"))
+        if checked:
+            proposed = proposed.join(reduce(DataFrame.unionByName, checked), ["a", "b"], "left_anti")
+        checked.append(stored(proposed))
+        proposed = checked[-1]
+        wanted = stored(proposed.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
+        whole = docs.select("doc_id", "text").join(bounded_broadcast(wanted, BROADCAST_IDS), "doc_id", "left_semi")
         new = stored(
-            proposed.join(words.toDF("a", "left"), "a").join(words.toDF("b", "right"), "b")
+            proposed.join(whole.toDF("a", "left"), "a").join(whole.toDF("b", "right"), "b")
             .select("a", "b", _overlap("left", "right").alias("similarity")).where(F.col("similarity") >= SIMILARITY)
         )
         if new.isEmpty():
