@@ -11,12 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sightline.llm.bpe import BytePairEncoding, default_tokenizer_file
+from sightline.llm.components import stored
 from sightline.llm.language import UNDETERMINED, LanguageProfiles
 from sightline.llm.mixing import mix_sources
-from sightline.llm.near_duplicates import near_duplicate_groups
+from sightline.llm.near_duplicates import BROADCAST_IDS, near_duplicate_groups
 from sightline.llm.toxicity import ToxicityModel
 from sightline.session import fresh_work_dir
-from sightline.sources.tables import table_path
+from sightline.sources.tables import bounded_broadcast, table_path
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,8 +36,8 @@ def drop_undetermined(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest doc_id of each group of near duplicates."""
-    copies = near_duplicate_groups(docs).where(~F.col("kept")).select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    copies = stored(near_duplicate_groups(docs).where(~F.col("kept")).select("doc_id"))
+    return docs.join(bounded_broadcast(copies, BROADCAST_IDS), "doc_id", "left_anti").select(docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
