@@ -30,7 +30,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DoubleType, LongType, StructType
 
-from sightline.llm.components import connected_components, stored
+from sightline.llm.components import (
+    connected_components,
+    stored,
+    stored_small,
+)
 from sightline.sources.tables import bounded_broadcast, table_path
 
 RUN_WORDS = 5
@@ -42,7 +46,7 @@ PLACES = BANDS * BAND_PLACES
 # the similarity and are not checked.
 LEAST_AGREEMENT = SIMILARITY - 4 * (SIMILARITY * (1 - SIMILARITY) / PLACES) ** 0.5
 # Words remembered per Python worker; the memory is emptied when full.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 250_000
 # Texts that are signed together.
 SIGNED_TEXTS = 64
 # Documents of a bucket that are compared in one go.
@@ -205,8 +209,9 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
 
     ``group_id`` is the smallest doc_id of the group, and ``kept`` marks that document.
     A document whose text is null or white space is in a group of its own.  Rows with
-    the same doc_id and text are copies like any other, and both are marked.  A null
-    doc_id keeps a null group and is kept.  Other columns are ignored.
+    the same doc_id and text are copies like any other, and both are marked.  A row
+    without a doc_id gets the group of its copies, if any, and is always kept.  Other
+    columns are ignored.
     """
     rows = docs.select("doc_id", "text", F.md5(F.col("text").cast("binary")).alias("digest"))
     signed = rows.select("doc_id", "digest", _sign("text").alias("s")).where("s.bands is not null and doc_id is not null")
@@ -228,18 +233,18 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
         )
         if checked:
             proposed = proposed.join(reduce(DataFrame.unionByName, checked), ["a", "b"], "left_anti")
-        checked.append(stored(proposed))
+        checked.append(stored_small(proposed))
         proposed = checked[-1]
-        wanted = stored(proposed.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
+        wanted = proposed.select(F.explode(F.array("a", "b")).alias("doc_id"))
         whole = docs.select("doc_id", "text").join(bounded_broadcast(wanted, BROADCAST_IDS), "doc_id", "left_semi")
-        new = stored(
+        new = stored_small(
             proposed.join(whole.toDF("a", "left"), "a").join(whole.toDF("b", "right"), "b")
             .select("a", "b", _overlap("left", "right").alias("similarity")).where(F.col("similarity") >= SIMILARITY)
         )
         if new.isEmpty():
             break
         links.append(new.select("a", "b"))
-        groups = stored(connected_components(reduce(DataFrame.unionByName, links)))
+        groups = stored_small(connected_components(reduce(DataFrame.unionByName, links)))
     named = texts.select("digest", "id")
     if groups is not None:
         named = named.join(groups, "id", "left").select("digest", F.coalesce("component", "id").alias("id"))
