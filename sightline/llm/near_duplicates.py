@@ -13,8 +13,9 @@ the first few of each run are ever drawn.
 
 Documents whose signatures agree on a whole band share a bucket.  Within a bucket
 each document proposes its most similar partner outside its own group, and the
-proposals are checked on the texts' multisets.  This is repeated until no new link is
-found, so that a group of n near copies takes about n links and never n * n pairs.
+proposals are checked on the texts' multisets.  A document whose proposals are refused
+goes on to its next best partners, until none is left outside its group.  A group of n
+near copies thus takes about n links and never n * n pairs.
 Buckets are dealt out in blocks of bounded size, each of which also holds the
 bucket's most central document.
 """
@@ -28,7 +29,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DoubleType, LongType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DoubleType, IntegerType, LongType, StructType
 
 from sightline.llm.components import (
     connected_components,
@@ -45,6 +46,8 @@ PLACES = BANDS * BAND_PLACES
 # Proposals below this share of agreeing places are four standard errors short of
 # the similarity and are not checked.
 LEAST_AGREEMENT = SIMILARITY - 4 * (SIMILARITY * (1 - SIMILARITY) / PLACES) ** 0.5
+# A document whose proposals have changed nothing makes so many times more the next time.
+MORE_PROPOSALS = 4
 # Words remembered per Python worker; the memory is emptied when full.
 REMEMBERED_WORDS = 250_000
 # Texts that are signed together.
@@ -149,29 +152,52 @@ def _sign(texts: pa.Array) -> pa.Array:
     )
 
 
-@F.arrow_udf(ArrayType(StructType().add("a", LongType()).add("b", LongType())))
+@F.arrow_udf(ArrayType(
+    StructType().add("id", LongType()).add("sketch", BinaryType()).add("before", LongType()).add("proposals", IntegerType())
+    .add("agreed", IntegerType()).add("last", LongType()).add("partners", ArrayType(LongType()))
+))
 def _propose(blocks: pa.Array) -> pa.Array:
-    """Each block's most similar pairs between different groups."""
+    """Each block's members that have partners left, with the most similar of these.
+
+    Partners go by agreeing places, then id.  A member has tried all up to ``last``, which
+    agreed in ``agreed`` places.  One without partners left has tried every pair that it is
+    in, so the others need not see it again.
+    """
     members = blocks.flatten()
-    ids = members.field("id").to_numpy()
-    groups = members.field("component").to_numpy()
-    sketches = np.frombuffer(b"".join(members.field("sketch").to_pylist()), np.uint8).reshape(-1, PLACES)
+    fields = {name: members.field(name).to_numpy() for name in ("id", "component", "proposals", "agreed", "last")}
+    raw = members.field("sketch").to_pylist()
+    all_sketches = np.frombuffer(b"".join(raw), np.uint8).reshape(-1, PLACES)
     sizes = blocks.value_lengths().to_numpy()
     out = []
     for end, size in zip(np.cumsum(sizes), sizes, strict=True):
-        own = slice(end - size, end)
+        own = end - size + np.argsort(fields["id"][end - size:end])
+        ids, groups, proposals, agreed, last = (values[own] for values in fields.values())
+        sketches = all_sketches[own]
         if size <= SMALL_BLOCK:
-            agree = (sketches[own][:, None] == sketches[own]).sum(axis=2)
+            agree = (sketches[:, None] == sketches).sum(axis=2, dtype=np.uint8)
         else:
             agree = np.zeros((size, size), np.uint8)
-            for place in np.ascontiguousarray(sketches[own].T):
+            for place in np.ascontiguousarray(sketches.T):
                 agree += place[:, None] == place
-        agree[groups[own][:, None] == groups[own]] = 0
-        best = agree.argmax(axis=1)
-        row = np.flatnonzero(agree[np.arange(size), best] >= LEAST_AGREEMENT * PLACES)
-        a, b = ids[own][row], ids[own][best[row]]
-        out.append([{"a": x, "b": y} for x, y in set(zip(np.minimum(a, b).tolist(), np.maximum(a, b).tolist()))])
-    return pa.array(out, pa.list_(pa.struct([("a", pa.int64()), ("b", pa.int64())])))
+        agree[(groups[:, None] == groups) | (agree < LEAST_AGREEMENT * PLACES)] = 0
+        tried = np.arange(size) < np.searchsorted(ids, last, "right")[:, None]
+        agree[(agree > agreed[:, None]) | (agree == agreed[:, None]) & tried] = 0
+        found = []
+        for row in np.flatnonzero(agree.any(axis=1)):
+            if proposals[row] == 1:
+                best = agree[row].argmax(keepdims=True)
+            else:
+                left = np.flatnonzero(agree[row])
+                best = left[np.argsort(PLACES - agree[row, left], kind="stable")[:proposals[row]]]
+            found.append({
+                "id": ids[row], "sketch": raw[own[row]], "before": groups[row], "proposals": proposals[row],
+                "agreed": agree[row, best[-1]], "last": ids[best[-1]], "partners": ids[best],
+            })
+        out.append(found)
+    return pa.array(out, pa.list_(pa.struct([
+        ("id", pa.int64()), ("sketch", pa.binary()), ("before", pa.int64()), ("proposals", pa.int32()),
+        ("agreed", pa.int32()), ("last", pa.int64()), ("partners", pa.list_(pa.int64())),
+    ])))
 
 
 @F.arrow_udf(DoubleType())
@@ -204,6 +230,63 @@ def _shared_buckets(texts: DataFrame) -> DataFrame:
     return dealt.unionByName(repeated).distinct()
 
 
+def _link(docs: DataFrame, members: DataFrame, links: list[DataFrame], checked: list[DataFrame]) -> DataFrame | None:
+    """Groups of linked texts, when no two members of a block are left to be compared.
+
+    ``members`` has bucket, block, id and sketch.  ``links`` collects the links, and
+    ``checked`` all pairs whose texts have been compared.
+    """
+    members = members.select(
+        "*", F.lit(1).alias("proposals"), F.lit(PLACES + 1).alias("agreed"), F.col("id").alias("last")
+    )
+    groups = _groups(links)
+    while True:
+        known = members.withColumn("component", F.col("id")) if groups is None else (
+            members.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
+        )
+        member = F.struct("id", "component", "sketch", "proposals", "agreed", "last")
+        members = stored_small(
+            known.groupBy("bucket", "block").agg(F.collect_list(member).alias("members"))
+            .where(F.size("members") > 1).select("bucket", "block", F.inline(_propose("members")))
+        )
+        if members.isEmpty():
+            return groups
+        pair = members.select("id", F.explode("partners").alias("partner"))
+        proposed = pair.select(F.least("id", "partner").alias("a"), F.greatest("id", "partner").alias("b")).distinct()
+        if checked:
+            proposed = proposed.join(reduce(DataFrame.unionByName, checked), ["a", "b"], "left_anti")
+        proposed = stored_small(proposed)
+        checked.append(proposed)
+        wanted = proposed.select(F.explode(F.array("a", "b")).alias("doc_id"))
+        whole = docs.select("doc_id", "text").join(bounded_broadcast(wanted, BROADCAST_IDS), "doc_id", "left_semi")
+        new = stored_small(
+            proposed.join(whole.toDF("a", "left"), "a").join(whole.toDF("b", "right"), "b")
+            .select("a", "b", _overlap("left", "right").alias("similarity")).where(F.col("similarity") >= SIMILARITY)
+        )
+        if not new.isEmpty():
+            links.append(new.select("a", "b"))
+            groups = _groups(links)
+        members = _next_proposals(members, groups)
+
+
+def _groups(links: list[DataFrame]) -> DataFrame | None:
+    """(id, component) of the linked texts; None without links."""
+    return stored_small(connected_components(reduce(DataFrame.unionByName, links))) if links else None
+
+
+def _next_proposals(members: DataFrame, groups: DataFrame | None) -> DataFrame:
+    """``members`` with the number of proposals that each makes next.
+
+    It starts anew when a member's group has changed.
+    """
+    more = F.least(F.col("proposals") * MORE_PROPOSALS, F.lit(BLOCK))
+    if groups is not None:
+        now = groups.select("id", F.col("component").alias("now"))
+        members = members.join(now, "id", "left")
+        more = F.when(F.coalesce("now", "id") == F.col("before"), more).otherwise(1)
+    return members.select("bucket", "block", "id", "sketch", more.alias("proposals"), "agreed", "last")
+
+
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """(doc_id, group_id, kept) for every row of ``docs`` (doc_id, text).
 
@@ -220,31 +303,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     ))
     members = stored(_shared_buckets(texts).join(texts.select("id", "sketch"), "id"))
     links: list[DataFrame] = []
-    checked: list[DataFrame] = []
-    groups = None
-    while True:
-        known = members.withColumn("component", F.col("id")) if groups is None else (
-            members.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
-        )
-        proposed = (
-            known.groupBy("bucket", "block").agg(F.collect_list(F.struct("id", "component", "sketch")).alias("members"))
-            .where(F.size("members") > 1)
-            .select(F.explode(_propose("members")).alias("pair")).select("pair.a", "pair.b").distinct()
-        )
-        if checked:
-            proposed = proposed.join(reduce(DataFrame.unionByName, checked), ["a", "b"], "left_anti")
-        checked.append(stored_small(proposed))
-        proposed = checked[-1]
-        wanted = proposed.select(F.explode(F.array("a", "b")).alias("doc_id"))
-        whole = docs.select("doc_id", "text").join(bounded_broadcast(wanted, BROADCAST_IDS), "doc_id", "left_semi")
-        new = stored_small(
-            proposed.join(whole.toDF("a", "left"), "a").join(whole.toDF("b", "right"), "b")
-            .select("a", "b", _overlap("left", "right").alias("similarity")).where(F.col("similarity") >= SIMILARITY)
-        )
-        if new.isEmpty():
-            break
-        links.append(new.select("a", "b"))
-        groups = stored_small(connected_components(reduce(DataFrame.unionByName, links)))
+    groups = _link(docs, members, links, [])
     named = texts.select("digest", "id")
     if groups is not None:
         named = named.join(groups, "id", "left").select("digest", F.coalesce("component", "id").alias("id"))

@@ -74,6 +74,26 @@ def test_groups_larger_than_a_block(spark, monkeypatch):
     assert {r.doc_id: r.group_id for r in got} == _expected(rows)
 
 
+def _template_rows(seed, copies, changes):
+    """Texts from one template, each with some of its words replaced by invented ones."""
+    rng = random.Random(seed)
+    word = lambda: "".join(rng.choice("abcdefghij") for _ in range(6))
+    template = [word() for _ in range(300)]
+    texts = []
+    for _ in range(copies):
+        changed = list(template)
+        for at in rng.sample(range(5, 295, 5), rng.choice(changes)):
+            changed[at] = word()
+        texts.append(" ".join(changed))
+    return list(enumerate(texts))
+
+
+def test_partners_behind_refused_ones_are_found(spark):
+    rows = _template_rows(1, 40, [4, 4, 4, 5])
+    got = near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.group_id for r in got} == _expected(rows)
+
+
 def test_null_ids_and_no_rows(spark):
     got = near_duplicate_groups(spark.createDataFrame([(None, "a b c"), (4, "a b c")], "doc_id long, text string")).collect()
     assert sorted(map(tuple, got), key=str) == [(4, 4, True), (None, 4, True)]
