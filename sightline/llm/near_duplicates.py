@@ -17,7 +17,9 @@ proposals are checked on the texts' multisets.  A document whose proposals are r
 goes on to its next best partners, until none is left outside its group.  A group of n
 near copies thus takes about n links and never n * n pairs.
 Buckets are dealt out in blocks of bounded size, each of which also holds the
-bucket's most central document.
+bucket's most central document.  Most groups come together in this way.  Large buckets
+that still hold several groups are then dealt out again so that every two documents of
+different groups meet in a block.
 """
 
 from __future__ import annotations
@@ -213,14 +215,18 @@ def _overlap(left: pa.Array, right: pa.Array) -> pa.Array:
 
 
 def _shared_buckets(texts: DataFrame) -> DataFrame:
-    """(bucket, block, id) of the texts that share a bucket, in blocks of bounded size.
+    """(id, bucket, size) of the texts that share a bucket."""
+    banded = texts.select("id", F.explode("bands").alias("bucket"))
+    sizes = banded.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
+    return stored(banded.join(sizes, "bucket").select("id", "bucket", "size"))
+
+
+def _blocks(shared: DataFrame) -> DataFrame:
+    """(bucket, block, id), each bucket being dealt out in blocks of bounded size.
 
     A bucket's most central text, the one whose buckets hold the most texts, is in all
     of its blocks.
     """
-    banded = texts.select("id", F.explode("bands").alias("bucket"))
-    sizes = banded.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-    shared = stored(banded.join(sizes, "bucket"))
     central = shared.groupBy("id").agg(F.sum("size").alias("weight"))
     large = shared.where(F.col("size") > BLOCK)
     leaders = large.join(central, "id").groupBy("bucket").agg(F.max_by("id", F.struct("weight", "id")).alias("id"), F.first("size").alias("size"))
@@ -230,16 +236,41 @@ def _shared_buckets(texts: DataFrame) -> DataFrame:
     return dealt.unionByName(repeated).distinct()
 
 
-def _link(docs: DataFrame, members: DataFrame, links: list[DataFrame], checked: list[DataFrame]) -> DataFrame | None:
+def _crossed_blocks(large: DataFrame, groups: DataFrame | None) -> DataFrame:
+    """(bucket, block, id) in which all texts of a bucket meet that are in different groups.
+
+    Buckets are cut into parts of half a block, and every two parts make a block.  Groups
+    that fill a part have parts of their own, which need not meet each other.
+    """
+    known = large.withColumn("component", F.col("id")) if groups is None else (
+        large.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    )
+    half = BLOCK // 2
+    held = known.groupBy("bucket", "component").agg(F.count("*").alias("held"))
+    # The group that a part is for; empty in parts for many groups.
+    held = stored_small(held.withColumn("only", F.when(F.col("held") >= half, F.col("component").cast("string")).otherwise("")))
+    parts = held.groupBy("bucket", "only").agg(F.ceil(F.sum("held") / half).alias("parts"))
+    kinds = stored_small(held.join(parts, ["bucket", "only"]).select("bucket", "component", "only", "parts"))
+    number = F.pmod(F.xxhash64("id", "bucket"), F.col("parts"))
+    dealt = known.join(kinds, ["bucket", "component"]).select("bucket", F.struct("only", number.alias("number")).alias("part"), "id")
+    part = parts.select("bucket", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("number"), "only")
+    part = stored_small(part.select("bucket", F.struct("only", "number").alias("part")))
+    pairs = part.withColumnRenamed("part", "x").join(part.withColumnRenamed("part", "y"), "bucket").where(
+        (F.col("x") < F.col("y")) & ((F.col("x.only") != F.col("y.only")) | (F.col("x.only") == ""))
+    )
+    met = stored_small(pairs.select("bucket", F.xxhash64("x", "y").alias("block"), F.explode(F.array("x", "y")).alias("part")))
+    return dealt.join(met, ["bucket", "part"]).select("bucket", "block", "id")
+
+
+def _link(docs: DataFrame, members: DataFrame, groups: DataFrame | None, links: list[DataFrame], checked: list[DataFrame]) -> DataFrame | None:
     """Groups of linked texts, when no two members of a block are left to be compared.
 
-    ``members`` has bucket, block, id and sketch.  ``links`` collects the links, and
-    ``checked`` all pairs whose texts have been compared.
+    ``members`` has bucket, block, id and sketch, and ``groups`` what ``links`` connect.
+    ``links`` collects the links, and ``checked`` all pairs whose texts have been compared.
     """
     members = members.select(
         "*", F.lit(1).alias("proposals"), F.lit(PLACES + 1).alias("agreed"), F.col("id").alias("last")
     )
-    groups = _groups(links)
     while True:
         known = members.withColumn("component", F.col("id")) if groups is None else (
             members.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
@@ -265,15 +296,10 @@ def _link(docs: DataFrame, members: DataFrame, links: list[DataFrame], checked:
         )
         if not new.isEmpty():
             links.append(new.select("a", "b"))
-            groups = _groups(links)
+            groups = stored_small(connected_components(reduce(DataFrame.unionByName, links)))
         members = _next_proposals(members, groups)
 
 
-def _groups(links: list[DataFrame]) -> DataFrame | None:
-    """(id, component) of the linked texts; None without links."""
-    return stored_small(connected_components(reduce(DataFrame.unionByName, links))) if links else None
-
-
 def _next_proposals(members: DataFrame, groups: DataFrame | None) -> DataFrame:
     """``members`` with the number of proposals that each makes next.
 
@@ -301,9 +327,14 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     texts = stored(signed.groupBy("digest").agg(
         F.min("doc_id").alias("id"), F.first("s.bands").alias("bands"), F.first("s.sketch").alias("sketch")
     ))
-    members = stored(_shared_buckets(texts).join(texts.select("id", "sketch"), "id"))
+    sketches = texts.select("id", "sketch")
+    shared = _shared_buckets(texts)
     links: list[DataFrame] = []
-    groups = _link(docs, members, links, [])
+    checked: list[DataFrame] = []
+    groups = _link(docs, _blocks(shared).join(sketches, "id"), None, links, checked)
+    large = shared.where(F.col("size") > BLOCK)
+    if not large.isEmpty():
+        groups = _link(docs, _crossed_blocks(large, groups).join(sketches, "id"), groups, links, checked)
     named = texts.select("digest", "id")
     if groups is not None:
         named = named.join(groups, "id", "left").select("digest", F.coalesce("component", "id").alias("id"))

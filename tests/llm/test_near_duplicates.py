@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 
@@ -94,6 +95,17 @@ def test_partners_behind_refused_ones_are_found(spark):
     assert {r.doc_id: r.group_id for r in got} == _expected(rows)
 
 
+def test_all_groups_of_a_large_bucket_meet(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK", 8)
+    shared = spark.createDataFrame([(i, 7, 60) for i in range(60)], "id long, bucket long, size long")
+    groups = spark.createDataFrame([(i, 0) for i in range(20)], "id long, component long")
+    blocks = {}
+    for r in near_duplicates._crossed_blocks(shared, groups).collect():
+        blocks.setdefault(r.block, []).append(r.id)
+    met = {pair for ids in blocks.values() for pair in combinations(sorted(ids), 2)}
+    assert {(a, b) for a, b in combinations(range(60), 2) if b >= 20} <= met
+
+
 def test_null_ids_and_no_rows(spark):
     got = near_duplicate_groups(spark.createDataFrame([(None, "a b c"), (4, "a b c")], "doc_id long, text string")).collect()
     assert sorted(map(tuple, got), key=str) == [(4, 4, True), (None, 4, True)]
