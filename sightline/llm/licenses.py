@@ -1,9 +1,9 @@
 """Which licence each file is under, from its own notice or a licence file above it.
 
 Lines are compared with notices of known licences by the cosine of their TF-IDF vectors.
-A word's weight comes from the number of files that hold it.  Only lines that hold one of
-a notice's telling words are compared: what the other words of the notice can add to the
-cosine is below the limit, so no match is lost.  A licence file is compared as a whole,
+A word's weight comes from the number of files that hold it, whether it is in a notice or
+not.  Only lines that hold one of a notice's telling words are compared: what the other
+words of the notice can add to the cosine is below the limit, so no match is lost.  A licence file is compared as a whole,
 too, as its sentences run over several lines.
 
 A file without a notice takes the licence of the licence file in the nearest directory
@@ -18,7 +18,7 @@ from math import log, sqrt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sightline.llm.components import stored
+from sightline.llm.components import stored, stored_small
 
 # Notices by licence, as they are commonly written.
 NOTICES = (
@@ -53,18 +53,19 @@ def _table(df: DataFrame, names: str, rows: list[tuple]) -> DataFrame:
     return df.sparkSession.range(1).select(F.inline(F.array(*structs)))
 
 
-def word_weights(files: DataFrame) -> dict[str, float]:
-    """The inverse document frequency over all ``files`` of each word in the notices."""
-    words = sorted({w for _, text in NOTICES for w in _words(text)})
-    held = F.array_intersect(F.split(F.lower("text"), NO_WORD), F.array(*map(F.lit, words)))
-    counts = files.select(F.explode(held).alias("word")).groupBy("word").count()
-    # One row per word of the notices.
-    found = {r.word: r["count"] for r in counts.collect()}
-    return _inverse_frequencies(words, found, files.count())
+def word_weights(files: DataFrame, total: int) -> DataFrame:
+    """(word, weight): the inverse document frequency over all ``total`` files of each of their words."""
+    held = F.array_distinct(F.split(F.lower("text"), NO_WORD))
+    counts = files.select(F.explode(held).alias("word")).where("word <> ''").groupBy("word").count()
+    return stored(counts.select("word", (1 + F.log((F.lit(total) + 1) / (F.col("count") + 1))).alias("weight")))
 
 
-def _inverse_frequencies(words: list[str], found: dict[str, int], total: int) -> dict[str, float]:
-    return {w: 1 + log((total + 1) / (found.get(w, 0) + 1)) for w in words}
+def notice_weights(weights: DataFrame, total: int) -> dict[str, float]:
+    """The weights of the words in the notices, also of those that no file holds."""
+    words = sorted({w for _, text in NOTICES for w in _words(text)})
+    # One row per word of the notices.
+    found = {r.word: r.weight for r in weights.where(F.col("word").isin(words)).collect()}
+    return {w: found.get(w, 1 + log(total + 1)) for w in words}
 
 
 def notice_vectors(weights: dict[str, float]) -> list[dict[str, float]]:
@@ -95,24 +96,24 @@ def own_licences(files: DataFrame) -> DataFrame:
     """(path, licence, cosine) of the files whose text holds a notice.
 
     Of several notices the closest counts, ties going to the licence that sorts first.
-    Words that are in no notice have the weight of a word that every file holds.
     """
-    weights = word_weights(files)
-    vectors = notice_vectors(weights)
+    total = files.count()
+    weights = word_weights(files, total)
+    vectors = notice_vectors(notice_weights(weights, total))
     pattern = rf"(?<![a-z0-9])(?:{'|'.join(telling_words(vectors, LEAST_COSINE))})(?![a-z0-9])"
     lowered = F.lower("text")
     lines = F.split(lowered, r"[\r\n]+")
     parts = F.when(F.col("path").rlike(LICENCE_FILE), F.array_append(lines, lowered)).otherwise(lines)
     told = files.select("path", F.posexplode(F.filter(parts, lambda line: line.rlike(pattern))).alias("part", "line"))
-    words = (
+    words = stored(
         told.select("path", "part", F.explode(F.split("line", NO_WORD)).alias("word")).where("word <> ''")
         .groupBy("path", "part", "word").count()
     )
-    known = F.broadcast(_table(files, "word weight", list(weights.items())))
+    known = stored_small(weights.join(words.select("word").distinct(), "word", "left_semi"))
     notices = F.broadcast(_table(files, "word licence notice share", [
         (w, NOTICES[i][0], i, x) for i, v in enumerate(vectors) for w, x in v.items()
     ]))
-    weighed = words.join(known, "word", "left").withColumn("value", F.col("count") * F.coalesce("weight", F.lit(1.0)))
+    weighed = words.join(known, "word").withColumn("value", F.col("count") * F.col("weight"))
     # A line's length travels with each of its products.
     lengths = weighed.groupBy("path", "part").agg(F.sqrt(F.sum(F.col("value") ** 2)).alias("length"))
     products = weighed.join(notices, "word").groupBy("path", "part", "licence", "notice").agg(F.sum(F.col("value") * F.col("share")).alias("product"))

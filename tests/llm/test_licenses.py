@@ -33,6 +33,15 @@ def test_each_notice_is_found_among_prose(spark):
     assert got == {f"{i}.txt": licence for i, (licence, _) in enumerate(NOTICES)}
 
 
+def test_unlisted_licences_are_not_taken_for_listed_ones(spark):
+    known = [(f"{i}.txt", f"{PROSE}{text}\n") for i, (_, text) in enumerate(NOTICES * 3)]
+    known += [(f"plain{i}.txt", PROSE) for i in range(1500)]
+    others = [("isc.txt", "Released under the ISC License."), ("zlib.txt", "Licensed under the Zlib License, Version 2.0.")]
+    got = {r.path: r.licence for r in scan_licences(spark.createDataFrame(known + others, "path string, text string")).collect()}
+    assert (got["isc.txt"], got["zlib.txt"]) == (None, None)
+    assert got["11.txt"] == "MIT" and got["1.txt"] == "Apache-2.0"
+
+
 def test_a_licence_at_the_top(spark):
     files = spark.createDataFrame([("LICENSE", "All rights reserved."), ("a/b/c", "x"), ("d", "y")], "path string, text string")
     assert {r.licence for r in scan_licences(files).collect()} == {"all-rights-reserved"}
