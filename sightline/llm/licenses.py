@@ -3,8 +3,9 @@
 Lines are compared with notices of known licences by the cosine of their TF-IDF vectors.
 A word's weight comes from the number of files that hold it, whether it is in a notice or
 not.  Only lines that hold one of a notice's telling words are compared: what the other
-words of the notice can add to the cosine is below the limit, so no match is lost.  A licence file is compared as a whole,
-too, as its sentences run over several lines.
+words of the notice can add to the cosine is below the limit, so no match is lost.  A notice can be wrapped over several
+lines, so from each line on as many words as a notice has are compared, too.  So is a
+licence file as a whole.
 
 A file without a notice takes the licence of the licence file in the nearest directory
 above it.  Everything runs as DataFrame operations.
@@ -92,6 +93,26 @@ def telling_words(vectors: list[dict[str, float]], cosine: float) -> list[str]:
     return sorted(telling)
 
 
+def wrapped_notices(lines: str) -> Column:
+    """From each line on, the next words in the number of each notice, if they pass the line's end."""
+    lengths = sorted({len(_words(text)) for _, text in NOTICES})
+    longest = lengths[-1]
+
+    def from_line(line: Column, at: Column) -> Column:
+        text = F.array_join(F.slice(lines, at + 1, F.lit(longest)), " ")
+        words = F.filter(F.split(text, NO_WORD), lambda word: word != "")
+        own = F.size(F.filter(F.split(line, NO_WORD), lambda word: word != ""))
+        # The words are in an array of one, so that they are found once for all lengths.
+        cut = F.transform(F.array(F.struct(own.alias("own"), F.slice(words, 1, longest).alias("words"))), lambda x: F.filter(
+            F.array(*(F.when((x["own"] < n) & (F.size(x["words"]) > x["own"]), F.array_join(F.slice(x["words"], 1, n), " ")) for n in lengths)),
+            lambda part: part.isNotNull(),
+        ))
+        # A line as long as the longest notice holds it whole.
+        return F.when(own < longest, F.array_distinct(F.flatten(cut))).otherwise(F.array())
+
+    return F.flatten(F.transform(lines, from_line))
+
+
 def own_licences(files: DataFrame) -> DataFrame:
     """(path, licence, cosine) of the files whose text holds a notice.
 
@@ -102,9 +123,11 @@ def own_licences(files: DataFrame) -> DataFrame:
     vectors = notice_vectors(notice_weights(weights, total))
     pattern = rf"(?<![a-z0-9])(?:{'|'.join(telling_words(vectors, LEAST_COSINE))})(?![a-z0-9])"
     lowered = F.lower("text")
-    lines = F.split(lowered, r"[\r\n]+")
-    parts = F.when(F.col("path").rlike(LICENCE_FILE), F.array_append(lines, lowered)).otherwise(lines)
-    told = files.select("path", F.posexplode(F.filter(parts, lambda line: line.rlike(pattern))).alias("part", "line"))
+    lines = F.filter(F.split(lowered, r"[\r\n]+"), lambda line: line.rlike("[a-z0-9]"))
+    parts = F.concat("lines", wrapped_notices("lines"), F.when(F.col("path").rlike(LICENCE_FILE), F.array(lowered)).otherwise(F.array()))
+    told = files.where(lowered.rlike(pattern)).select("path", "text", lines.alias("lines")).select(
+        "path", F.posexplode(F.filter(parts, lambda part: part.rlike(pattern))).alias("part", "line")
+    )
     words = stored(
         told.select("path", "part", F.explode(F.split("line", NO_WORD)).alias("word")).where("word <> ''")
         .groupBy("path", "part", "word").count()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import textwrap
+
 from sightline.llm.licenses import NOTICES, scan_licences
 
 PROSE = "Some words about nothing in particular.\nAnd the version of the work that follows them.\n"
@@ -42,6 +44,16 @@ def test_unlisted_licences_are_not_taken_for_listed_ones(spark):
     assert got["11.txt"] == "MIT" and got["1.txt"] == "Apache-2.0"
 
 
+def test_notices_wrapped_over_lines(spark):
+    files = [(f"plain{i}.txt", PROSE) for i in range(200)]
+    for i, (_, text) in enumerate(NOTICES):
+        for width in (25, 70):
+            lines = "\n".join(f" * {line}" for line in textwrap.wrap(text, width))
+            files.append((f"{i}-{width}.c", f"/*\n{lines}\n */\n{PROSE}"))
+    got = {r.path: r.licence for r in scan_licences(spark.createDataFrame(files, "path string, text string")).collect()}
+    assert {p: x for p, x in got.items() if x} == {f"{i}-{w}.c": x for i, (x, _) in enumerate(NOTICES) for w in (25, 70)}
+
+
 def test_a_licence_at_the_top(spark):
     files = spark.createDataFrame([("LICENSE", "All rights reserved."), ("a/b/c", "x"), ("d", "y")], "path string, text string")
     assert {r.licence for r in scan_licences(files).collect()} == {"all-rights-reserved"}
