@@ -5,7 +5,8 @@ take turns, the user first.  Turns that do not fit are repaired: a turn is merge
 message before it, gets another role, or has an empty message put in front of it.  Dynamic
 programming over the last message's role finds the cheapest repairs of a conversation.
 
-A long conversation is cut into chunks.  What a chunk costs from each role before it to
+A long conversation is cut into chunks by its turn numbers, and where many rows share the
+same numbers or have none, by their place in a distributed sort.  What a chunk costs from each role before it to
 each role at its end is a small matrix.  Combining the matrices tells every chunk where to
 start and end, and all chunks are then repaired and rendered on their own.
 """
@@ -16,11 +17,11 @@ from itertools import product
 from math import inf
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, LongType, StringType, StructType
 
-from sightline.llm.components import stored
+from sightline.llm.components import stored, stored_small
 from sightline.sources.tables import table_path
 
 # The role of the last message; at first there is none.
@@ -98,7 +99,7 @@ def _matrix(turns: pa.Array) -> pa.Array:
     return pa.array([[c for s in range(4) for c in forward(r, s)[-1]] for r in rows], pa.list_(pa.float64()))
 
 
-@F.arrow_udf(ArrayType(StructType().add("chunk", LongType()).add("start", IntegerType()).add("end", IntegerType())))
+@F.arrow_udf(ArrayType(StructType().add("chunk", StructType().add("turns", LongType()).add("piece", LongType())).add("start", IntegerType()).add("end", IntegerType())))
 def _join_up(chunks: pa.Array) -> pa.Array:
     """The roles at which each chunk of a conversation starts and ends."""
     out = []
@@ -114,7 +115,7 @@ def _join_up(chunks: pa.Array) -> pa.Array:
             found.append({"chunk": parts[at - 1]["chunk"], "start": start, "end": end})
             end = start
         out.append(found[::-1])
-    return pa.array(out, pa.list_(pa.struct([("chunk", pa.int64()), ("start", pa.int32()), ("end", pa.int32())])))
+    return pa.array(out, pa.list_(pa.struct([("chunk", pa.struct([("turns", pa.int64()), ("piece", pa.int64())])), ("start", pa.int32()), ("end", pa.int32())])))
 
 
 @F.arrow_udf(StructType().add("text", StringType()).add("cost", DoubleType()).add("repairs", ArrayType(StringType())))
@@ -138,24 +139,56 @@ def _render(turns: pa.Array, start: pa.Array, end: pa.Array) -> pa.Array:
     return pa.array(out, pa.struct([("text", pa.string()), ("cost", pa.float64()), ("repairs", pa.list_(pa.string()))]))
 
 
+def _chunks(turns: DataFrame) -> DataFrame:
+    """(conv_id, chunk, turns): the sorted turns of each conversation in arrays of bounded size."""
+    turn = F.struct(F.col("turn").isNull().alias("last"), "turn", "role", "text").alias("turn")
+    number = F.coalesce(F.floor(F.col("turn") / CHUNK), F.lit(2**62)).cast("long").alias("turns")
+    rows = turns.select("conv_id", number, turn)
+    same = F.col("conv_id").eqNullSafe(F.col("conv")) & (F.col("turns") == F.col("numbers"))
+    full = stored_small(
+        rows.groupBy("conv_id", "turns").count().where(F.col("count") > CHUNK)
+        .select(F.col("conv_id").alias("conv"), F.col("turns").alias("numbers"))
+    )
+    chunk = F.struct("turns", F.lit(0).cast("long").alias("piece")).alias("chunk")
+    if full.isEmpty():
+        return stored(rows.groupBy("conv_id", chunk).agg(F.array_sort(F.collect_set("turn")).alias("turns")))
+    small = rows.join(full, same, "left_anti").groupBy("conv_id", chunk).agg(F.array_sort(F.collect_set("turn")).alias("turns"))
+    order = ["conv_id", "turns", "turn"]
+    # The place has the partition in its upper bits and counts the rows of each from 0.
+    placed = stored(
+        rows.join(full, same, "left_semi").distinct().repartitionByRange(*order).sortWithinPartitions(*order)
+        .withColumn("place", F.monotonically_increasing_id())
+    )
+    partition = F.shiftright("place", 33)
+    before = Window.partitionBy("conv", "numbers").orderBy("partition").rowsBetween(Window.unboundedPreceding, -1)
+    # One row for each partition that a full chunk reaches into.
+    starts = stored_small(
+        placed.groupBy(F.col("conv_id").alias("conv"), F.col("turns").alias("numbers"), partition.alias("partition"))
+        .agg(F.min("place").alias("first"), F.count("*").alias("held"))
+        .withColumn("offset", F.coalesce(F.sum("held").over(before), F.lit(0)))
+    )
+    piece = F.floor((F.col("place") - F.col("first") + F.col("offset")) / CHUNK).cast("long").alias("piece")
+    large = placed.join(starts, same & (partition == F.col("partition"))).groupBy("conv_id", F.struct("turns", piece).alias("chunk")).agg(
+        F.array_sort(F.collect_list("turn")).alias("turns")
+    )
+    return stored(small.unionByName(large))
+
+
 def format_chats(turns: DataFrame) -> DataFrame:
     """(conv_id, part, text, cost, repairs) for the conversations in ``turns``.
 
     Needs conv_id, turn, role and text.  ``text`` is the rendered conversation, ``cost`` the
     cost of its repairs, and ``repairs`` has a word per turn: keep, merge, relabel or insert.
     A conversation whose turn numbers pass a multiple of 1024 has one row for each such
-    part, to be joined in order; all others have one row.
+    part, and one for every 1024 turns of a part that has more rows.  They are to be joined
+    in order; all other conversations have one row.
 
     Turns go by number, then role and text; those without a number come last.  Equal rows
     are one turn.  A null or unknown role is guessed from its neighbours, and a null text is
     empty.  ``<|`` in a text is written ``< |``.  Rows without a conv_id form one
     conversation.  Other columns are ignored.
     """
-    turn = F.struct(F.col("turn").isNull().alias("last"), "turn", "role", "text")
-    chunk = F.coalesce(F.floor(F.col("turn") / CHUNK), F.lit(2**62)).cast("long").alias("chunk")
-    chunks = stored(
-        turns.groupBy("conv_id", chunk).agg(F.array_sort(F.collect_set(turn)).alias("turns"))
-    )
+    chunks = _chunks(turns)
     ends = stored(
         chunks.select("conv_id", F.struct("chunk", _matrix("turns").alias("matrix")).alias("part"))
         .groupBy("conv_id").agg(F.array_sort(F.collect_list("part")).alias("parts"))

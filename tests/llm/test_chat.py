@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import re
 from math import inf
 
 import pytest
@@ -57,5 +58,18 @@ def test_chunks_join_up(spark, monkeypatch):
     assert [r for r in parts if r.conv_id == 2][-1].text.endswith("last\n<|end|>\n")
 
 
+def test_many_rows_with_the_same_turn_numbers_are_cut(spark, monkeypatch):
+    rows = [(None, t % 3, "user", f"{t:03}") for t in range(50)] + [(1, None, "assistant", f"{t:03}") for t in range(30)]
+    rows += [(2, 0, "user", "a"), (2, 1, "assistant", "b")]
+    whole = {r.conv_id: r for r in _chats(spark, rows).collect()}
+    monkeypatch.setattr(chat, "CHUNK", 8)
+    parts = sorted(_chats(spark, rows + rows[:5]).collect(), key=lambda r: r.part)
+    assert max(len(r.repairs) for r in parts) == 8
+    for conv, count in ((None, 7), (1, 4), (2, 1)):
+        own = [r for r in parts if r.conv_id == conv]
+        assert len(own) == count and sum(r.cost for r in own) == whole[conv].cost
+        assert re.findall(r"\d+", "".join(r.text for r in own)) == re.findall(r"\d+", whole[conv].text)
+
+
 def test_no_turns(spark):
     assert _chats(spark, []).collect() == []
