@@ -27,6 +27,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructType
 
 from sightline.sources.tables import table_path
 
@@ -52,8 +53,11 @@ PIECE = re.compile(
 # sign is cut by the tokenizer's own splitter.
 OTHER_CHARACTER = re.compile("[^\x00-\u0557\u2010-\u2027\u2030-\u205e\u20a0-\u20bf]")
 
-# Pieces remembered per Python worker; the memory is emptied when full.
-REMEMBERED_PIECES = 400_000
+# Pieces that a Python worker remembers at most twice over, and how long they may be.
+REMEMBERED_PIECES = 150_000
+REMEMBERED_LENGTH = 48
+# Pairs of tokens that it remembers; all are forgotten when there are more.
+REMEMBERED_PAIRS = 500_000
 # Tokens decoded at a time.
 DECODE_TOKENS = 1_000_000
 
@@ -93,7 +97,7 @@ class BytePairCodec:
         self._automaton = ahocorasick.Automaton()
         for token, i in vocabulary.items():
             self._length[i] = len(token)
-            self._automaton.add_word(token, i)
+            self._automaton.add_word(token, (i, len(token) - 1))
             for end in range(len(token) - 1, 0, -1):
                 if (prefix := vocabulary.get(token[:end])) is not None:
                     self._shorter[i] = prefix
@@ -106,7 +110,9 @@ class BytePairCodec:
         ) if self._special else None
         self._definition = definition
         self._splitter = None
+        self._vocabulary = vocabulary
         self._pieces: dict[str, bytes] = {}
+        self._older_pieces: dict[str, bytes] = {}
 
         to_byte = {c: i for i, c in enumerate(to_char)}
         spelled = [b""] * size
@@ -137,10 +143,12 @@ class BytePairCodec:
 
     def _encode_piece(self, piece: str) -> list[int]:
         spelled = piece.encode("utf-8").decode("latin-1").translate(self._byte_map)
+        if (whole := self._vocabulary.get(spelled)) is not None:
+            return [whole]
         length, shorter, compatible = self._length, self._shorter, self._compatible
         longest = [-1] * len(spelled)
-        for end, token in self._automaton.iter(spelled):
-            longest[end + 1 - length[token]] = token
+        for end, (token, before) in self._automaton.iter(spelled):
+            longest[end - before] = token
         tokens: list[int] = []
         dead_ends: set[int] = set()
         at, token, before = 0, longest[0], -1
@@ -181,18 +189,20 @@ class BytePairCodec:
     def encode(self, text: str) -> np.ndarray:
         """Token ids of a text; special tokens spelled out in it count as such."""
         parts = self._special_pattern.split(text) if self._special_pattern else [text]
-        known, out = self._pieces, []
+        if len(self._pieces) > REMEMBERED_PIECES:
+            self._pieces, self._older_pieces = {}, self._pieces
+        if len(self._compatible) > REMEMBERED_PAIRS:
+            self._compatible.clear()
+        known, older, out = self._pieces, self._older_pieces, []
         for i, part in enumerate(parts):
             if i % 2:
                 out.append(np.int32(self._special[part]).tobytes())
                 continue
-            pieces = self._split(part)
-            if len(known) > REMEMBERED_PIECES:
-                known.clear()
-                self._compatible.clear()
+            pieces, long = self._split(part), {}
             for piece in set(pieces).difference(known):
-                known[piece] = array("i", self._encode_piece(piece)).tobytes()
-            out.extend(map(known.__getitem__, pieces))
+                kept = known if len(piece) <= REMEMBERED_LENGTH else long
+                kept[piece] = older.get(piece) or array("i", self._encode_piece(piece)).tobytes()
+            out.extend([known[p] if p in known else long[p] for p in pieces] if long else map(known.__getitem__, pieces))
         return np.frombuffer(b"".join(out), np.int32)
 
     def decode(self, ids: np.ndarray) -> str:
@@ -211,9 +221,16 @@ _codecs: dict[int, BytePairCodec] = {}
 
 def _codec(definition) -> BytePairCodec:
     """The codec of a broadcast tokenizer file, built once per Python worker."""
-    if definition.value[0] not in _codecs:
-        _codecs[definition.value[0]] = BytePairCodec(definition.value[1])
-    return _codecs[definition.value[0]]
+    key, text = definition.value
+    if key not in _codecs:
+        _codecs.clear()
+        _codecs[key] = BytePairCodec(text)
+    return _codecs[key]
+
+
+def _id_lists(ids: list[np.ndarray]) -> pa.Array:
+    offsets = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+    return pa.ListArray.from_arrays(offsets, np.concatenate([np.empty(0, np.int32), *ids]))
 
 
 class BytePairEncoding:
@@ -231,12 +248,24 @@ class BytePairEncoding:
         @F.arrow_udf("array<int>")
         def encode_texts(texts: pa.Array) -> pa.Array:
             codec = _codec(definition)
-            ids = [codec.encode(t.as_py() or "") for t in texts]
-            offsets = np.cumsum([0, *map(len, ids)], dtype=np.int32)
-            return pa.ListArray.from_arrays(offsets, np.concatenate([np.empty(0, np.int32), *ids]))
+            return _id_lists([codec.encode(t.as_py() or "") for t in texts])
 
         return encode_texts(text)
 
+    def round_trip(self, text: Column | str) -> Column:
+        """``token_ids`` of a text and the text ``decoded`` from them; a null text counts as empty."""
+        definition = self._definition
+
+        @F.arrow_udf(StructType().add("token_ids", ArrayType(IntegerType())).add("decoded", StringType()))
+        def round_trips(texts: pa.Array) -> pa.Array:
+            codec = _codec(definition)
+            ids = [codec.encode(t.as_py() or "") for t in texts]
+            return pa.StructArray.from_arrays(
+                [_id_lists(ids), pa.array(map(codec.decode, ids), pa.string())], ["token_ids", "decoded"]
+            )
+
+        return round_trips(text)
+
     def decode(self, ids: Column | str) -> Column:
         """The text of an ``array<int>`` of token ids; null ids give an empty text."""
         definition = self._definition
@@ -263,13 +292,12 @@ def encoded_documents(docs: DataFrame, tokenizer_file: str | None = None) -> Dat
     Other columns of ``docs`` are ignored.
     """
     codec = BytePairEncoding(docs.sparkSession, tokenizer_file or default_tokenizer_file())
-    encoded = docs.select("doc_id", codec.encode("text").alias("token_ids"))
-    decoded = encoded.select("doc_id", "token_ids", codec.decode("token_ids").alias("decoded"))
-    return decoded.select(
+    encoded = docs.select("doc_id", codec.round_trip("text").alias("encoded"))
+    return encoded.select(
         "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join("token_ids", ",").cast("binary"), 256).alias("ids_sha256"),
-        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
+        F.size("encoded.token_ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join("encoded.token_ids", ",").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2(F.col("encoded.decoded").cast("binary"), 256).alias("decoded_sha256"),
     )
 
 

@@ -81,3 +81,9 @@ def test_common_characters_are_cut_as_the_library_does(library):
         assert not OTHER_CHARACTER.search(text)
         cut = [text[a:b] for _, (a, b) in library.pre_tokenizer.pre_tokenize_str(text)]
         assert PIECE.findall(text) == cut, hex(code)
+
+
+def test_each_text_is_encoded_once(spark):
+    docs = spark.createDataFrame([(1, "Once")], "doc_id long, text string")
+    plan = encoded_documents(docs)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("round_trips(") == 1
