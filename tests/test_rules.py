@@ -1,7 +1,6 @@
 """Parsing and counting rules on small rows built by the tests.
 
-The rows mirror the original parser's unit-test file, the data set's sample
-rows, one edge case per rule and a top-k boundary.  All content is made up.
+Each test states one rule.  All content is made up for the tests.
 """
 
 from __future__ import annotations
@@ -34,50 +33,42 @@ def codes(spark):
     return states.where(F.col("kind") == "state").select("code")
 
 
-# Made up for the test.
-PARSER_FILE = [
-    "20030214\t20030301\t Aurora, CO",
-    "20030215\t20030302\t Duluth, MN\tegg\t90 sec.\tHovered above the lake",
-    "R\t19950103\t Shelton, WA\t\t\tWent behind a hill",
-    "20040705\t20040709\t Spokane, WA\t\t\tTwo of them",
-]
+def report(sighted="20100401", reported="20100402", place=" Gary, IN", shape="cube", duration="an hour", text="Hummed"):
+    return "\t".join([sighted, reported, place, shape, duration, text])
 
 
-def test_parser_file(spark, codes):
-    lines = lines_df(spark, PARSER_FILE)
-    parsed = cleaning.parse_reports(lines).orderBy("line_offset").collect()
-    assert len(parsed) == 3
-    first = parsed[0]
-    assert (first.sighted_at, first.reported_at, first.location, first.shape, first.duration,
-            first.description) == (20030215, 20030302, " Duluth, MN", "egg", "90 sec.", "Hovered above the lake")
-    second = parsed[1]
-    assert (second.sighted_at, second.reported_at, second.location, second.shape, second.duration,
-            second.description) == (0, 19950103, " Shelton, WA", "none", "none", "Went behind a hill")
-    restored = cleaning.restore_report_lines(cleaning.parse_reports(lines)).orderBy("line_offset")
-    assert [r.value for r in restored.collect()] == PARSER_FILE[1:]
-    shapes = {r.shape: r.report_count for r in counting.count_by_shape(cleaning.parse_reports(lines)).collect()}
-    assert shapes == {"egg": 1, "none": 2}
-    top = [(r.report_count, r.shape) for r in counting.top_shapes(lines).collect()]
-    assert top == [(2, "none"), (1, "egg")]
-    report = {(r.state, r.year): r.report_count for r in counting.state_year_report(lines, codes).collect()}
-    assert report == {("WA", "1995"): 1, ("WA", "2004"): 1, ("MN", "2003"): 1}
+@pytest.mark.parametrize("tabs", [0, 1, 4, 6, 12])
+def test_only_lines_of_six_fields_are_reports(spark, codes, tabs):
+    lines = lines_df(spark, ["\t" * tabs, "x" + "\t" * tabs, None, report()])
+    assert [r.raw for r in cleaning.parse_reports(lines).collect()] == [report()]
     audit = counting.audit_record_counts(lines, codes).first().asDict()
-    assert audit == {"total_lines": 4, "parsed": 3, "keyed": 3, "in_us": 3, "distinct_shapes": 2}
-
-
-def test_sample_rows_use_the_reported_year(spark, codes):
-    rows = [  # made up for the test
-        "20011230\t20020102\t Reno, NV\t egg\t1 minute\ta",
-        "19890601\t20020415\t Fresno, CA\t cross\t20 seconds\tb",
-        "20020101\t20020103\t Salem, OR\t ring\tnot long\tc",
-        "20020202\t20020203\t Eugene, OR\t star\t2-3 min\td",
-        "20020505\t20030101\t Boise, ID\t wedge\t5 sec\te",
-    ]
-    report = {(r.state, r.year): r.report_count
-              for r in counting.state_year_report(lines_df(spark, rows), codes).collect()}
-    assert report == {("CA", "2002"): 1, ("NV", "2002"): 1, ("OR", "2002"): 2, ("ID", "2003"): 1}
-    top = [r.shape for r in counting.top_shapes(lines_df(spark, rows)).collect()]
-    assert top == ["cross", "egg", "ring", "star", "wedge"]
+    assert audit == {"total_lines": 4, "parsed": 1, "keyed": 1, "in_us": 1, "distinct_shapes": 1}
+
+
+def test_empty_fields_get_defaults(spark):
+    parsed = cleaning.parse_reports(lines_df(spark, ["\t" * 5])).drop("source_file", "line_offset", "received_at").first()
+    assert parsed.asDict() == {
+        "sighted_at": 0, "reported_at": 0, "location": "none", "shape": "none", "duration": "none",
+        "description": "none", "raw": "\t" * 5,
+    }
+
+
+def test_reports_give_back_their_lines(spark):
+    lines = [report(), report(shape="", text=""), report(sighted="soon", place="  "), "\t" * 5]
+    restored = cleaning.restore_report_lines(cleaning.parse_reports(lines_df(spark, lines)))
+    assert sorted(r.value for r in restored.collect()) == sorted(lines)
+
+
+def test_shapes_are_ranked_by_count_then_name(spark):
+    lines = [report(shape=s) for s in ("ring", "", "arch", "ring", " arch ", "", "none", "bar")]
+    top = [tuple(r) for r in counting.top_shapes(lines_df(spark, lines)).collect()]
+    assert top == [(3, "none"), (2, "arch"), (2, "ring"), (1, "bar")]
+
+
+def test_the_year_is_that_of_the_report_not_of_the_sighting(spark, codes):
+    lines = [report("19991231", "20000101"), report("19870101", "20000630"), report("20000101", "19991231", "Ames, IA")]
+    years = counting.state_year_report(lines_df(spark, lines), codes).collect()
+    assert {(r.state, r.year, r.report_count) for r in years} == {("IN", "2000", 2), ("IA", "1999", 1)}
 
 
 BASE = ["19950101", "19960202", " Town, CA", "disk", "1 min", "text"]
