@@ -20,7 +20,10 @@ from sightline.operators import (
     linking,
     quality,
     saved,
+    spelling,
     text_models,
+    waves,
+    wording,
 )
 from sightline.operators.sampling import sample_per_group
 from sightline.session import checkpoint_root
@@ -419,6 +422,36 @@ def resubmission_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.resubmission_delay(_lines(spark, data_dir))
 
 
+def sighting_waves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Places with reports on consecutive days."""
+    return waves.sighting_waves(_lines(spark, data_dir))
+
+
+def previous_report_nearby(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each report with the last sighting before it in the same town."""
+    return waves.previous_report_nearby(_lines(spark, data_dir), _codes(spark, data_dir))
+
+
+def shape_distinctive_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words that set each shape's reports apart from the rest."""
+    return wording.shape_distinctive_words(_lines(spark, data_dir))
+
+
+def description_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two-word phrases that descriptions use more often than by chance."""
+    return wording.description_phrases(_lines(spark, data_dir))
+
+
+def word_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Periods in which a description word was reported unusually often."""
+    return wording.word_bursts(_lines(spark, data_dir))
+
+
+def town_spelling_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Town names of a US state that differ by a single slip of the pen."""
+    return spelling.town_spelling_groups(_lines(spark, data_dir), _codes(spark, data_dir))
+
+
 def _query_names() -> list[str]:
     import inspect
 
