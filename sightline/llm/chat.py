@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, LongType, StringType, StructType
 
-from sightline.llm.components import stored, stored_small
+from sightline.operators.components import stored, stored_small
 from sightline.sources.tables import table_path
 
 # The role of the last message; at first there is none.

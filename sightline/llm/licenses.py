@@ -19,7 +19,7 @@ from math import log, sqrt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sightline.llm.components import stored, stored_small
+from sightline.operators.components import stored, stored_small
 
 # Notices by licence, as they are commonly written.
 NOTICES = (

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
-from sightline.llm.components import stored_small
+from sightline.operators.components import stored_small
 from sightline.llm.ordering import numbered
 from sightline.sources.tables import table_path
 

@@ -18,7 +18,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sightline.llm.components import stored
+from sightline.operators.components import stored
 from sightline.sources.tables import bounded_broadcast, table_path
 
 MOST_REPEATS = 2.0

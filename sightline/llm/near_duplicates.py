@@ -33,7 +33,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DoubleType, IntegerType, LongType, StructType
 
-from sightline.llm.components import (
+from sightline.operators.components import (
     connected_components,
     stored,
     stored_small,

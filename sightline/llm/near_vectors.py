@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sightline.llm.components import connected_components, stored
+from sightline.operators.components import connected_components, stored
 from sightline.llm.vectors import CELL, Cells, is_finite, matrix, unit_rows
 from sightline.sources.tables import table_path
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sightline.llm.components import stored_small
+from sightline.operators.components import stored_small
 from sightline.session import fresh_work_dir
 
 # The lower bits of a monotonically increasing id count the rows of one partition.

@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sightline.llm.components import stored
+from sightline.operators.components import stored
 from sightline.llm.vectors import Cells, is_finite, matrix, widen
 from sightline.sources.tables import table_path
 

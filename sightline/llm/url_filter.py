@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sightline.llm.components import stored
+from sightline.operators.components import stored
 from sightline.sources.tables import table_path
 
 
