@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sightline.llm.bpe import BytePairEncoding, default_tokenizer_file
-from sightline.llm.components import stored
+from sightline.operators.components import stored
 from sightline.llm.language import UNDETERMINED, LanguageProfiles
 from sightline.llm.mixing import mix_sources
 from sightline.llm.near_duplicates import BROADCAST_IDS, near_duplicate_groups
@@ -48,10 +48,10 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document, and whether they decode to the text again."""
     codec = BytePairEncoding(spark, default_tokenizer_file())
-    encoded = docs.select("doc_id", "source", "text", codec.encode("text").alias("token_ids"))
+    encoded = docs.select("doc_id", "source", "text", codec.round_trip("text").alias("encoded"))
     return encoded.select(
-        "doc_id", "source", F.size("token_ids").alias("n_tokens"), "token_ids",
-        (codec.decode("token_ids") == F.coalesce("text", F.lit(""))).alias("decodes"),
+        "doc_id", "source", F.size("encoded.token_ids").alias("n_tokens"), "encoded.token_ids",
+        (F.col("encoded.decoded") == F.coalesce("text", F.lit(""))).alias("decodes"),
     )
 
 
