@@ -30,6 +30,7 @@ from sightline.operators import cleaning
 from sightline.operators.quality import distinct_positions
 from sightline.session import checkpoint_root, fresh_work_dir
 from sightline.sources.tables import load_report_lines
+from sightline.sources.text import landed_text_files, read_positioned_lines
 
 POSITION = ["source_file", "line_offset"]
 REPORT_COLUMNS = [
@@ -194,6 +195,28 @@ def ingest_all(store: ReportStore, lines: DataFrame, span: dt.timedelta = dt.tim
     return taken
 
 
+def ingest_landed_files(store: ReportStore, folder: str) -> dict | None:
+    """Ingest the report text files under ``folder`` that the store has not taken yet.
+
+    Each report gets its file and byte offset, and its received_at is when the file was last
+    written.  Returns the batch's counts, or None if there was no new file.
+    """
+    checkpoint_root(store.spark)
+    key = ["source_file", "received_us"]
+    files = landed_text_files(store.spark, folder).withColumn("received_us", F.unix_micros("received_at"))
+    pending = files.join(store.files().select(*key), key, "left_anti").checkpoint()
+    since = pending.agg(F.min("received_at")).first()[0]
+    if since is None:
+        return None
+    lines = read_positioned_lines(store.spark, folder, since).withColumn("received_us", F.unix_micros("received_at"))
+    batch = store.next_batch()
+    # Stored, so that the files are not read anew for each table that is filled.
+    chunk = lines.join(pending.select(*key), key, "left_semi").drop("received_us").checkpoint()
+    counts = store.merge(chunk, batch)
+    store.save_files(pending, batch)
+    return counts
+
+
 def clean_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the report table into a fresh store and return its reports."""
     store = ReportStore(spark, fresh_work_dir(spark, "clean-reports"))
@@ -253,16 +276,21 @@ def main(argv: list[str] | None = None) -> None:
     from sightline.session import build_session
 
     parser = argparse.ArgumentParser(description="Ingest report lines into a typed reports table.")
-    parser.add_argument("--lines", required=True, help="Parquet table of report lines")
+    source = parser.add_mutually_exclusive_group(required=True)
+    source.add_argument("--lines", help="Parquet table of report lines")
+    source.add_argument("--landing", help="folder of report text files; all new ones are one batch")
     parser.add_argument("--store", required=True, help="store folder (created when missing)")
     parser.add_argument("--span-days", type=int, default=365, help="received_at span of one batch")
     parser.add_argument("--max-batches", type=int, help="stop after this many batches")
     args = parser.parse_args(argv)
     spark = build_session(app_name="sightline-ingest")
     store = ReportStore(spark, args.store)
-    taken = ingest_all(store, spark.read.parquet(args.lines), dt.timedelta(days=args.span_days),
-                       args.max_batches)
-    print(f"batches taken: {taken}")
+    if args.landing:
+        print(ingest_landed_files(store, args.landing) or "no new files")
+    else:
+        taken = ingest_all(store, spark.read.parquet(args.lines), dt.timedelta(days=args.span_days),
+                           args.max_batches)
+        print(f"batches taken: {taken}")
     spark.stop()
 
 

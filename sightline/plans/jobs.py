@@ -9,14 +9,15 @@ their results as headerless text in one of three layouts:
 * state_years: ``STATE YEAR<TAB>count``, by state, then year as text.
 
 An existing output folder is refused.  Run from the command line with
-``python -m sightline.plans.jobs {top-shapes,state-year,rank-saved} ...``.
+``python -m sightline.plans.jobs {top-shapes,state-year,rank-saved,text-reports} ...``.
 """
 
 from __future__ import annotations
 
 import argparse
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from sightline.operators import cleaning, counting, saved
@@ -27,7 +28,7 @@ from sightline.sources.tables import (
     load_us_states,
     us_state_codes,
 )
-from sightline.sources.text import read_report_lines, read_text_lines, write_text_lines
+from sightline.sources.text import read_numbered_lines, read_report_lines, read_text_lines, write_text_lines
 
 SHAPES_LAYOUT = "shapes"
 TOP_LAYOUT = "top"
@@ -150,6 +151,38 @@ def run_rank_saved_folder(spark: SparkSession, counts_dir: str, output_dir: str,
     return top
 
 
+def run_text_reports(spark: SparkSession, folder: str, state_codes: DataFrame, output_dir: str, k: int = 10) -> dict:
+    """Both reports from a folder of landed text files, as text below ``output_dir``.
+
+    All shape counts are saved first (``shapes``).  A second stage ranks the saved folder
+    (``top``), so it can be run anew without the reports.  ``state_years`` has the reports
+    per US state and year.  An existing ``output_dir`` is refused.
+
+    Returns what the run saw: reports parsed, reports keyed (with a year and a state) and
+    distinct_shapes.  These are counted while the results are written, without another scan.
+    """
+    refuse_existing(spark, output_dir)
+    lines, count = read_report_lines(spark, folder).select("value"), F.count(F.lit(1))
+    seen = {name: Observation(name) for name in ("parsed", "keyed", "distinct_shapes")}
+    parsed = cleaning.parse_reports(lines).select("shape").observe(seen["parsed"], count.alias("parsed"))
+    # Observed after the sort, whose first pass would otherwise count every shape twice.
+    shapes = shape_count_lines(counting.count_by_shape(parsed)).observe(seen["distinct_shapes"], count.alias("distinct_shapes"))
+    write_text_lines(shapes, f"{output_dir}/{SHAPES_LAYOUT}")
+    run_rank_saved_folder(spark, f"{output_dir}/{SHAPES_LAYOUT}", f"{output_dir}/{TOP_LAYOUT}", k)
+    keyed = cleaning.state_year_rows(lines).select("state", "year").observe(seen["keyed"], count.alias("keyed"))
+    counts = cleaning.filter_us_states(counting.count_by_state_year(keyed), state_codes)
+    write_layout(counts, f"{output_dir}/{STATE_YEARS_LAYOUT}", STATE_YEARS_LAYOUT)
+    return {name: observation.get.get(name, 0) for name, observation in seen.items()}
+
+
+def read_text_reports(spark: SparkSession, output_dir: str) -> DataFrame:
+    """Every line that ``run_text_reports`` wrote: layout, line_no (from 1 in each) and line."""
+    layouts = [
+        read_numbered_lines(spark, f"{output_dir}/{name}").select(F.lit(name).alias("layout"), "line_no", "line") for name in LAYOUTS
+    ]
+    return reduce(DataFrame.unionByName, layouts)
+
+
 def rank_saved_shape_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the saved shape counts of every run into a fresh folder and
     return the ranked rows read back from the written text."""
@@ -225,10 +258,17 @@ def main(argv: list[str] | None = None) -> None:
     source.add_argument("--counts", help="text folder that top-shapes --counts-output wrote")
     rank.add_argument("--output", required=True)
     rank.add_argument("--k", type=int, default=10)
+    both = sub.add_parser("text-reports", help="both reports from text files, with the run's counts")
+    both.add_argument("--input", required=True, help="folder of report text files")
+    both.add_argument("--states", required=True, help="Parquet table of US codes")
+    both.add_argument("--output", required=True)
+    both.add_argument("--k", type=int, default=10)
     args = parser.parse_args(argv)
 
     spark = build_session(app_name=f"sightline-{args.job}")
-    if args.job == "rank-saved" and args.counts:
+    if args.job == "text-reports":
+        print(run_text_reports(spark, args.input, us_state_codes(spark.read.parquet(args.states)), args.output, args.k))
+    elif args.job == "rank-saved" and args.counts:
         run_rank_saved_folder(spark, args.counts, args.output, args.k)
     elif args.job == "rank-saved":
         run_rank_saved_shape_counts(spark.read.parquet(args.saved), args.output, args.k)
