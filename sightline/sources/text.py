@@ -63,7 +63,10 @@ def landed_text_files(spark: SparkSession, folder: str) -> DataFrame:
     """The files under ``folder``: source_file and received_at, without reading them."""
     location = qualified_folder(spark, folder)
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(location)
-    return files.select(_relative_path(location, "path").alias("source_file"), F.col("modificationTime").alias("received_at"))
+    return files.select(
+        _relative_path(location, "_metadata.file_path").alias("source_file"),
+        F.col("_metadata.file_modification_time").alias("received_at"),
+    )
 
 
 def read_positioned_lines(spark: SparkSession, folder: str, received_since: dt.datetime | None = None) -> DataFrame:

@@ -60,11 +60,11 @@ def test_only_new_files_are_ingested(spark, tmp_path):
     counts = ingest_landed_files(store, str(tmp_path / "in"))
     assert (counts["lines_read"], counts["new_reports"], counts["new_quarantined"]) == (3, 2, 1)
     assert ingest_landed_files(store, str(tmp_path / "in")) is None
-    write(tmp_path / "in", {"old/b.tsv": report})
-    os.utime(tmp_path / "in/old/b.tsv", (1e9, 1e9))  # a file that lands with an early date is taken too
+    write(tmp_path / "in", {"old=1/b %41.tsv": report})
+    os.utime(tmp_path / "in/old=1/b %41.tsv", (1e9, 1e9))  # a file that lands with an early date is taken too
     assert ingest_landed_files(store, str(tmp_path / "in"))["new_reports"] == 1
     assert {(r.source_file, r.line_offset) for r in store.reports().collect()} == {
-        ("a.tsv", 0), ("a.tsv", len(report) + 7), ("old/b.tsv", 0)}
+        ("a.tsv", 0), ("a.tsv", len(report) + 7), ("old=1/b %41.tsv", 0)}
     assert [(r.line_offset, r.raw) for r in store.quarantine().collect()] == [(len(report) + 2, "bad")]
 
 
