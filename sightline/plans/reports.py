@@ -23,6 +23,7 @@ from sightline.operators import (
     spelling,
     text_models,
     waves,
+    witnesses,
     wording,
 )
 from sightline.operators.sampling import sample_per_group
@@ -452,6 +453,11 @@ def town_spelling_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return spelling.town_spelling_groups(_lines(spark, data_dir), _codes(spark, data_dir))
 
 
+def witness_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reports by different witnesses that seem to be of one event."""
+    return witnesses.witness_events(_lines(spark, data_dir), _codes(spark, data_dir))
+
+
 def _query_names() -> list[str]:
     import inspect
 
