@@ -24,6 +24,8 @@ different groups meet in a block.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import reduce
 
 import numpy as np
@@ -50,10 +52,11 @@ PLACES = BANDS * BAND_PLACES
 LEAST_AGREEMENT = SIMILARITY - 4 * (SIMILARITY * (1 - SIMILARITY) / PLACES) ** 0.5
 # A document whose proposals have changed nothing makes so many times more the next time.
 MORE_PROPOSALS = 4
-# Words remembered per Python worker; the memory is emptied when full.
-REMEMBERED_WORDS = 250_000
-# Texts that are signed together.
-SIGNED_TEXTS = 64
+# Runs of words that are signed together; a text has its own go if it has more.
+SIGNED_RUNS = 40_000
+# Rows that Spark and its Python workers hand each other at a time, as texts can be long.
+BATCH_ROWS = 500
+BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
 # Documents of a bucket that are compared in one go.
 BLOCK = 1024
 # Up to so many are compared at all places at once.
@@ -70,17 +73,6 @@ def _mix(x: np.ndarray) -> np.ndarray:
     return x ^ x >> np.uint64(31)
 
 
-class _WordHashes(dict):
-    """A 64-bit hash for each word, remembered in the Python worker."""
-
-    def __missing__(self, word: str) -> bytes:
-        self[word] = value = xxhash.xxh64_digest(word)
-        return value
-
-
-_word_hashes = _WordHashes()
-
-
 def word_runs(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     """The distinct runs of five words and how often each occurs.
 
@@ -90,9 +82,7 @@ def word_runs(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     words = (text or "").lower().split()
     if not words:
         return np.empty(0, np.uint64), np.empty(0, np.int64)
-    if len(_word_hashes) > REMEMBERED_WORDS:
-        _word_hashes.clear()
-    hashes = np.frombuffer(b"".join(map(_word_hashes.__getitem__, words)), np.uint64)
+    hashes = np.frombuffer(b"".join(map(xxhash.xxh64_digest, words)), np.uint64)
     size = min(RUN_WORDS, len(words))
     runs = np.zeros(len(words) - size + 1, np.uint64)
     for place in range(size):
@@ -138,17 +128,22 @@ def _sign(texts: pa.Array) -> pa.Array:
     """Per text a hash of each band, and a byte of each place; null without words."""
     bands: list = [None] * len(texts)
     sketches: list = [None] * len(texts)
-    for at in range(0, len(texts), SIGNED_TEXTS):
-        runs = [word_runs(t.as_py()) for t in texts[at:at + SIGNED_TEXTS]]
-        some = [i for i, (r, _) in enumerate(runs) if len(r)]
-        if not some:
+    some, runs, held = [], [], 0
+    for at, text in enumerate(texts):
+        found = word_runs(text.as_py())
+        if len(found[0]):
+            some.append(at)
+            runs.append(found)
+            held += len(found[0])
+        if not some or held < SIGNED_RUNS and at < len(texts) - 1:
             continue
-        places = _mix(signatures([runs[i] for i in some]).view(np.uint64))
+        places = _mix(signatures(runs).view(np.uint64))
         keys = np.arange(BANDS, dtype=np.uint64)
         for column in places.reshape(len(some), BANDS, BAND_PLACES).transpose(2, 0, 1):
             keys = _mix(keys * MIX[2] + column)
         for i, key, sketch in zip(some, keys.view(np.int64), places.astype(np.uint8), strict=True):
-            bands[at + i], sketches[at + i] = key, sketch.tobytes()
+            bands[i], sketches[i] = key, sketch.tobytes()
+        some, runs, held = [], [], 0
     return pa.StructArray.from_arrays(
         [pa.array(bands, pa.list_(pa.int64())), pa.array(sketches, pa.binary())], ["bands", "sketch"]
     )
@@ -292,10 +287,10 @@ def _link(docs: DataFrame, members: DataFrame, groups: DataFrame | None, links:
         whole = docs.select("doc_id", "text").join(bounded_broadcast(wanted, BROADCAST_IDS), "doc_id", "left_semi")
         new = stored_small(
             proposed.join(whole.toDF("a", "left"), "a").join(whole.toDF("b", "right"), "b")
-            .select("a", "b", _overlap("left", "right").alias("similarity")).where(F.col("similarity") >= SIMILARITY)
+            .where(_overlap("left", "right") >= SIMILARITY).select("a", "b")
         )
         if not new.isEmpty():
-            links.append(new.select("a", "b"))
+            links.append(new)
             groups = stored_small(connected_components(reduce(DataFrame.unionByName, links)))
         members = _next_proposals(members, groups)
 
@@ -313,6 +308,17 @@ def _next_proposals(members: DataFrame, groups: DataFrame | None) -> DataFrame:
     return members.select("bucket", "block", "id", "sketch", more.alias("proposals"), "agreed", "last")
 
 
+@contextmanager
+def _small_batches(spark: SparkSession) -> Iterator[None]:
+    """Hand Python workers few rows at a time while the caller's jobs run."""
+    before = spark.conf.get(BATCH_SETTING)
+    spark.conf.set(BATCH_SETTING, str(min(BATCH_ROWS, int(before)) if int(before) > 0 else BATCH_ROWS))
+    try:
+        yield
+    finally:
+        spark.conf.set(BATCH_SETTING, before)
+
+
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """(doc_id, group_id, kept) for every row of ``docs`` (doc_id, text).
 
@@ -322,11 +328,17 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     without a doc_id gets the group of its copies, if any, and is always kept.  Other
     columns are ignored.
     """
+    with _small_batches(docs.sparkSession):
+        return _groups(docs)
+
+
+def _groups(docs: DataFrame) -> DataFrame:
     rows = docs.select("doc_id", "text", F.md5(F.col("text").cast("binary")).alias("digest"))
-    signed = rows.select("doc_id", "digest", _sign("text").alias("s")).where("s.bands is not null and doc_id is not null")
+    # Texts without words are dropped after the grouping, as an earlier filter would sign every text twice.
+    signed = rows.where("doc_id is not null").select("doc_id", "digest", _sign("text").alias("s"))
     texts = stored(signed.groupBy("digest").agg(
         F.min("doc_id").alias("id"), F.first("s.bands").alias("bands"), F.first("s.sketch").alias("sketch")
-    ))
+    ).where("bands is not null"))
     sketches = texts.select("id", "sketch")
     shared = _shared_buckets(texts)
     links: list[DataFrame] = []

@@ -10,6 +10,7 @@ import numpy as np
 
 from sightline.llm import near_duplicates
 from sightline.llm.near_duplicates import PLACES, near_duplicate_groups, signatures
+from sightline.operators.components import stored
 
 
 def _runs(text):
@@ -110,3 +111,15 @@ def test_null_ids_and_no_rows(spark):
     got = near_duplicate_groups(spark.createDataFrame([(None, "a b c"), (4, "a b c")], "doc_id long, text string")).collect()
     assert sorted(map(tuple, got), key=str) == [(4, 4, True), (None, 4, True)]
     assert near_duplicate_groups(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def test_each_text_is_signed_once(spark, monkeypatch):
+    plans = []
+
+    def kept_plan(df):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return stored(df)
+
+    monkeypatch.setattr(near_duplicates, "stored", kept_plan)
+    near_duplicates.near_duplicate_groups(spark.createDataFrame([(1, "a b c d e f")], "doc_id long, text string"))
+    assert sum(plan.count("_sign(") for plan in plans) == 1
