@@ -82,7 +82,12 @@ class ReportStore:
         return self._read("quarantine", QUARANTINE_SCHEMA).drop("received_month")
 
     def runs(self) -> DataFrame:
-        return self._read("runs", RUNS_SCHEMA)
+        """One row per batch.  A batch that was merged again, say after a stop, has several
+        rows in the table; each tells what was new at its time."""
+        return self._read("runs", RUNS_SCHEMA).groupBy("batch").agg(
+            F.max("lines_read").alias("lines_read"), F.sum("new_reports").alias("new_reports"),
+            F.sum("new_quarantined").alias("new_quarantined"),
+        )
 
     def files(self) -> DataFrame:
         """The files taken: source_file, received_us and the batch."""
@@ -157,41 +162,50 @@ def clean_reports_into(store: ReportStore, lines: DataFrame) -> DataFrame:
     return store.reports()
 
 
-def ingest_next_batch(store: ReportStore, lines: DataFrame,
-                      span: dt.timedelta = dt.timedelta(days=365)) -> bool:
-    """Take the next batch of files in received_at order and merge it.
+def pending_files(store: ReportStore, lines: DataFrame) -> DataFrame:
+    """The files of ``lines`` that the store has not taken yet (source_file, received_us).
 
-    The batch holds the files not taken yet that were received within
-    ``span`` of the earliest of them.  Returns False when nothing is left.
+    They are stored, so that a file with many lines can be split between tasks.
     """
     checkpoint_root(store.spark)
     key = ["source_file", "received_us"]
-    pending = landed_files(lines).join(store.files().select(*key), key, "left_anti").checkpoint()
-    start = pending.agg(F.min("received_us")).first()[0]
-    if start is None:
-        return False
-    batch = store.next_batch()
-    # Stored, so that a file with many lines can be split between tasks.
-    files = pending.where(F.col("received_us") < start + span // dt.timedelta(microseconds=1)).checkpoint()
-    chunk = lines.withColumn("received_us", F.unix_micros("received_at")).join(files, key, "left_semi")
-    store.merge(chunk.select(*lines.columns), batch)
-    store.save_files(files, batch)
-    return True
+    return landed_files(lines).join(store.files().select(*key), key, "left_anti").checkpoint()
+
+
+def lines_received(lines: DataFrame, start_us: int, end_us: int) -> DataFrame:
+    """The lines received from ``start_us`` until before ``end_us``.
+
+    The bounds are constants, so the scan skips the parts of the table outside them.
+    """
+    received = F.col("received_at")
+    return lines.where(
+        (received >= F.timestamp_micros(F.lit(start_us))) & (received < F.timestamp_micros(F.lit(end_us)))
+    )
 
 
 def ingest_all(store: ReportStore, lines: DataFrame, span: dt.timedelta = dt.timedelta(days=365),
                max_batches: int | None = None) -> int:
-    """Ingest batch after batch until caught up (or ``max_batches`` taken).
+    """Ingest the files not taken yet in received_at order, batch after batch,
+    until caught up (or ``max_batches`` taken).
 
-    The files taken are saved after every batch, so a new call, in this
-    process or another, resumes where the last one stopped.  Returns batches
-    taken.
+    A batch holds the files received within ``span`` of the earliest one left, and reads
+    only the lines received in that time.  The files taken are saved after every batch, so
+    a new call, in this process or another, resumes where the last one stopped.  Returns
+    batches taken.
     """
+    key = ["source_file", "received_us"]
+    pending = pending_files(store, lines)
+    start = pending.agg(F.min("received_us")).first()[0]
     taken = 0
-    while max_batches is None or taken < max_batches:
-        if not ingest_next_batch(store, lines, span):
-            break
+    while start is not None and (max_batches is None or taken < max_batches):
+        end = start + span // dt.timedelta(microseconds=1)
+        files = pending.where(F.col("received_us").between(start, end - 1))
+        chunk = lines_received(lines, start, end).withColumn("received_us", F.unix_micros("received_at"))
+        batch = store.next_batch()
+        store.merge(chunk.join(files, key, "left_semi").select(*lines.columns), batch)
+        store.save_files(files, batch)
         taken += 1
+        start = pending.where(F.col("received_us") >= end).agg(F.min("received_us")).first()[0]
     return taken
 
 

@@ -85,6 +85,9 @@ def test_run_counts_reconcile(spark, tmp_path, sf0001):
     assert runs[0].new_reports == store.reports().count()
     assert runs[0].new_quarantined == store.quarantine().count()
     assert runs[1].new_reports == 0 and runs[1].new_quarantined == 0
+    # A batch that is merged again still counts once.
+    store.merge(lines, 1)
+    assert sorted(store.runs().collect(), key=lambda r: r.batch) == runs
 
 
 def test_files_that_become_visible_late_are_taken(spark, tmp_path):
@@ -97,3 +100,19 @@ def test_files_that_become_visible_late_are_taken(spark, tmp_path):
     assert ingest.ingest_all(store, lines) == 1 and ingest.ingest_all(store, lines) == 0
     assert rows_of(store.reports()) == _clean_expected(spark, lines)
     assert store.quarantine().count() == 1
+
+
+def test_a_batch_reads_only_the_time_it_covers(spark, sf0001):
+    lines = spark.read.parquet(os.path.join(sf0001, "report_lines.parquet"))
+    times = sorted(r[0] for r in lines.selectExpr("unix_micros(received_at)").distinct().collect())
+    start, end = times[0], times[-1]
+    batch = ingest.lines_received(lines, start, end)
+    spark.conf.set("spark.sql.maxMetadataStringLength", 1000)
+    try:
+        plan = batch._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
+    pushed = plan[plan.index("PushedFilters"):]
+    assert "GreaterThanOrEqual(received_at," in pushed and "LessThan(received_at," in pushed
+    got = {r[0] for r in batch.selectExpr("unix_micros(received_at)").collect()}
+    assert got == {t for t in times if start <= t < end}
