@@ -41,7 +41,34 @@ def test_unlisted_licences_are_not_taken_for_listed_ones(spark):
     others = [("isc.txt", "Released under the ISC License."), ("zlib.txt", "Licensed under the Zlib License, Version 2.0.")]
     got = {r.path: r.licence for r in scan_licences(spark.createDataFrame(known + others, "path string, text string")).collect()}
     assert (got["isc.txt"], got["zlib.txt"]) == (None, None)
-    assert got["11.txt"] == "MIT" and got["1.txt"] == "Apache-2.0"
+    assert [got[f"{i}.txt"] for i in range(len(NOTICES))] == [licence for licence, _ in NOTICES]
+
+
+def test_versions_and_variants_are_told_apart(spark):
+    texts = {
+        "Licensed under the GNU General Public License version 2.": "GPL-2.0",
+        "Licensed under the GNU General Public License version 3.": "GPL-3.0",
+        "This library is licensed under the GNU Lesser General Public License, version 2.1": "LGPL-2.1",
+        "This work is licensed under the GNU Affero General Public License, version 3.": "AGPL-3.0",
+        "Licensed under a Creative Commons Attribution 3.0 License.": "CC-BY-3.0",
+        "Licensed under a Creative Commons Attribution 4.0 International License.": "CC-BY-4.0",
+        "Licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.": "CC-BY-NC-4.0",
+        "Licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.": "CC-BY-ND-4.0",
+        "Licensed under CC BY-NC-SA 4.0.": None,
+        "Licensed under a Creative Commons Attribution 2.5 Generic License.": None,
+        "Licensed under the Apache License, Version 1.1.": None,
+        "Licensed under the GNU General Public License, version 1.": None,
+    }
+    files = [(f"plain{i}.txt", PROSE) for i in range(500)] + [(text, f"{PROSE}{text}\n{PROSE}") for text in texts]
+    got = {r.path: r.licence for r in scan_licences(spark.createDataFrame(files, "path string, text string")).collect()}
+    assert {text: got[text] for text in texts} == texts
+
+
+def test_a_notice_in_a_very_long_file(spark):
+    files = [(f"plain{i}.txt", PROSE) for i in range(500)]
+    files.append(("long.txt", PROSE * 50_000 + "Released under the MIT License.\n" + PROSE))
+    got = scan_licences(spark.createDataFrame(files, "path string, text string")).where("licence is not null").collect()
+    assert [(r.path, r.licence) for r in got] == [("long.txt", "MIT")]
 
 
 def test_notices_wrapped_over_lines(spark):
