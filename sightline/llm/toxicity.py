@@ -8,7 +8,8 @@
    as one more, very reliable voter, which abstains on texts without a mark.  The
    model gives every training text a posterior probability of being toxic.
 3. A linear classifier on the terms' rates learns these posteriors, and scores any
-   text by adding up what its words contribute.
+   text by adding up what its words contribute.  The most telling terms have weights
+   of their own; each further one shares its weight with terms of similar rank.
 
 The training sample is bounded by MARKED_TEXTS and UNMARKED_TEXTS.  Scoring reads
 every whole text.
@@ -16,6 +17,7 @@ every whole text.
 
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
@@ -27,12 +29,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sightline.llm.language import held_out
+from sightline.operators.components import stored
 from sightline.sources.tables import table_path
 
-# Bounds of the training sample, and of the terms that vote.
+# Bounds of the training sample, and the tasks that hold it.
 MARKED_TEXTS = 15_000
 UNMARKED_TEXTS = 5_000
-TERMS = 512
+SAMPLE_TASKS = 16
+# So many terms vote and have a weight of their own.
+VOTERS = 512
+# Further terms share a weight: so many weights for each doubling of the rank.
+SHARED_WEIGHTS = 2
 # A term must occur in so many toxic training texts.
 LEAST_TEXTS = 3
 # It must be so many times as common among toxic texts as among clean ones.
@@ -98,7 +105,10 @@ def _term_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def telling_terms(sample: DataFrame) -> list[tuple[str, float]]:
-    """The terms most typical of texts marked toxic, each with its mean rate in them."""
+    """The terms typical of texts marked toxic, most telling first, with their mean rates in them.
+
+    The sample bounds their number.
+    """
     marked = sample.where("toxic is not null").select("text", F.when(F.col("toxic") > 0, 1).otherwise(0))
     sums = marked.mapInArrow(
         _term_sums, "term string, clean_texts long, toxic_texts long, clean_rate double, toxic_rate double"
@@ -112,11 +122,16 @@ def telling_terms(sample: DataFrame) -> list[tuple[str, float]]:
         sums.where(F.col("toxic_texts") >= LEAST_TEXTS)
         .where(F.col("toxic_texts") / toxic >= LEAST_LIFT * F.col("clean_texts") / clean)
         .withColumn("score", excess / F.sqrt(F.col("toxic_rate") + F.col("clean_rate")))
-        .where("score > 0").orderBy(F.desc("score"), "term").limit(TERMS).collect()
+        .where("score > 0").orderBy(F.desc("score"), "term").collect()
     )
     return [(r.term, r.toxic_rate / r.toxic_texts) for r in rows]
 
 
+def weight_place(rank: int) -> int:
+    """Which weight of the classifier belongs to the term of this rank (from 0)."""
+    return rank if rank < VOTERS else VOTERS + int(SHARED_WEIGHTS * math.log2(rank / VOTERS))
+
+
 def label_posteriors(fires: np.ndarray, marks: np.ndarray, rounds: int = 25) -> np.ndarray:
     """Posterior probability of being toxic for each text.
 
@@ -170,27 +185,33 @@ class ToxicityModel:
 
         Without a toxic mark nothing is learned, and every text scores the same, low.
         """
-        sample = training_sample(docs, marks)
+        sample = stored(training_sample(docs, marks).repartition(SAMPLE_TASKS))
         terms = telling_terms(sample)
         if not terms:
             return cls({}, -5.0)
-        places = {term: i for i, (term, _) in enumerate(terms)}
+        places = {term: weight_place(i) for i, (term, _) in enumerate(terms)}
 
         @F.arrow_udf("struct<place: array<int>, rate: array<double>>")
         def found(texts: pa.Array) -> pa.Array:
-            rows = [{places[t]: r for t, r in term_rates(t.as_py()).items() if t in places} for t in texts]
+            rows = []
+            for text in texts:
+                row: dict[int, float] = defaultdict(float)
+                for term, rate in term_rates(text.as_py()).items():
+                    if term in places:
+                        row[places[term]] += rate
+                rows.append(row)
             return pa.array(
                 [{"place": list(r), "rate": list(r.values())} for r in rows],
                 pa.struct([("place", pa.list_(pa.int32())), ("rate", pa.list_(pa.float64()))]),
             )
 
         rows = sample.select("toxic", found("text").alias("found")).collect()
-        rates = np.zeros((len(rows), len(terms)), np.float32)
+        rates = np.zeros((len(rows), max(places.values()) + 1), np.float32)
         for i, r in enumerate(rows):
             rates[i, r.found.place] = r.found.rate
         marks_ = np.array([np.nan if r.toxic is None else float(r.toxic > 0) for r in rows])
-        typical = np.array([rate for _, rate in terms], np.float32)
-        posterior = label_posteriors((rates >= typical / 2).astype(np.float32), marks_)
+        typical = np.array([rate for _, rate in terms[:VOTERS]], np.float32)
+        posterior = label_posteriors((rates[:, :VOTERS] >= typical / 2).astype(np.float32), marks_)
         w = fit_linear(rates * 100, posterior)
         return cls({t: 100 * float(w[i]) for t, i in places.items()}, float(w[-1]))
 

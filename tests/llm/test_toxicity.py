@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from sightline.llm.toxicity import ToxicityModel, label_posteriors, score_toxicity, term_rates
+from sightline.llm.toxicity import VOTERS, ToxicityModel, label_posteriors, score_toxicity, term_rates
 
 
 def test_rates_count_words_and_their_beginnings():
@@ -48,6 +48,24 @@ def test_no_marks(spark):
     assert docs.select(ToxicityModel.fit(docs, labels).score("text").alias("s")).first().s < 0.5
 
 
+def test_terms_that_do_not_vote_still_count(spark):
+    """Made-up insults, each in three toxic texts, are more than there are voters."""
+    insults = [f"{a}{b}{c}o" for a in "bdfgklmnpr" for b in "aeiou" for c in "bdfgklmnprst"]
+    rows = [(i, f"{insults[i % 600]} " * 5 + "you there") for i in range(1800)]
+    rows += [(3000 + i, "quiet river under old trees you there") for i in range(1800)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    model = ToxicityModel.fit(docs, docs.select("doc_id", (docs.doc_id < 3000).cast("int").alias("toxic")))
+    assert len(insults) > VOTERS and all(model.weights[f"{i} "] > 0 for i in insults)
+
+
+def test_empty_tables_and_very_long_texts(spark):
+    docs = spark.createDataFrame([], "doc_id long, text string")
+    model = ToxicityModel.fit(docs, spark.createDataFrame([], "doc_id long, toxic int"))
+    assert docs.select(model.score("text")).collect() == []
+    long = spark.createDataFrame([("word " * 400_000,)], "text string")
+    assert 0 <= long.select(model.score("text").alias("s")).first().s < 0.5
+
+
 def test_held_out_documents(spark, data_root):
     found = score_toxicity(spark, f"{data_root}/sf0.1")
     marks = spark.read.parquet(f"{data_root}/sf0.1/labels.parquet")
