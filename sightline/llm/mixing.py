@@ -9,6 +9,9 @@ The mix is as long as it must be for every document to be in it at least once.
 source's documents are put in a random order, and the order is cut into blocks.  Whole
 passes over the source and then whole blocks of one more pass are taken while they fit
 the source's budget, and the last block is cut at the document that fills it.
+
+Every source is spread evenly over the whole mix: a row's place is how far the source has
+got in its budget.  Read in this order, any long stretch has the target weights.
 """
 
 from __future__ import annotations
@@ -73,8 +76,10 @@ def mix_sources(
 ) -> DataFrame:
     """``docs`` with a row for each time that a document is in the mix.
 
-    Needs doc_id, text and source, and keeps all columns of ``docs``; ``mix_pass`` is
-    added and counts a document's rows from 1 (a column of this name is replaced).
+    Needs doc_id, text and source, and keeps all columns of ``docs``.  Two are added
+    (columns of their names are replaced): ``mix_pass`` counts a document's rows from 1, and
+    ``mix_order``, from 0 to 1, puts the rows in the order of the mix.  Rows that repeat a
+    doc_id share a place.
     Every document is in the mix at least once.  Documents without a source are a source
     of their own, and a null or empty text counts as one token.  Documents that share a
     doc_id in a source are in or out of the last pass together.
@@ -119,19 +124,24 @@ def mix_sources(
             F.coalesce("end", F.shiftleft("b", 63 - BLOCK_BITS) - 1, F.lit(-1)).alias("planned_end"),
         )
     )
-    kept = [c for c in docs.columns if c != "mix_pass"]
+    kept = [c for c in docs.columns if c not in ("mix_pass", "mix_order")]
+    whole = F.lit(2.0**63)
     return (
-        docs.withColumn("mix_pass", key)
+        docs.withColumn("mix_pass", key).withColumn("mix_order", F.col("mix_pass") / whole)
         .join(bounded_broadcast(plan, BROADCAST_SOURCES), docs["source"].eqNullSafe(F.col("planned_source")))
         .withColumn("mix_pass", F.explode(F.sequence(
             F.lit(1).cast("long"), F.col("planned_passes") + (F.col("mix_pass") <= F.col("planned_end")).cast("long")
         )))
-        .select(*kept, F.col("mix_pass").cast("int").alias("mix_pass"))
+        .select(
+            *kept, F.col("mix_pass").cast("int").alias("mix_pass"),
+            ((F.col("mix_pass") - 1 + F.col("mix_order")) / (F.col("planned_passes") + (F.col("planned_end") + 1) / whole))
+            .alias("mix_order"),
+        )
     )
 
 
 def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """(doc_id, source, mix_pass, tokens) for each place of a document in the mix."""
+    """(doc_id, source, mix_pass, mix_order, tokens) for each place of a document in the mix."""
     docs = spark.read.parquet(table_path(data_dir, "documents"))
     mixed = mix_sources(docs.select("doc_id", "text", "source"))
-    return mixed.select("doc_id", "source", "mix_pass", word_count("text").alias("tokens"))
+    return mixed.select("doc_id", "source", "mix_pass", "mix_order", word_count("text").alias("tokens"))

@@ -20,7 +20,7 @@ def docs(spark):
 
 def test_every_document_once_and_no_source_too_often(docs):
     mixed = mix_sources(docs, most_repeats=3.0)
-    assert mixed.columns == [*docs.columns, "mix_pass"]
+    assert mixed.columns == [*docs.columns, "mix_pass", "mix_order"]
     assert mixed.where("mix_pass = 1").count() == docs.count()
     tokens = word_count("text")
     rows = mixed.groupBy("source").agg((F.sum(tokens) / F.sum(F.when(F.col("mix_pass") == 1, tokens))).alias("r")).collect()
@@ -38,6 +38,31 @@ def test_repeats_follow_the_exponent(docs):
     assert rows["small"].all / rows["small"].own == pytest.approx(wanted, rel=0.02)
 
 
+def test_every_stretch_of_the_order_has_the_same_weights(docs):
+    mixed = mix_sources(docs.where("source is not null"), most_repeats=2.5)
+    rows = mixed.withColumn("tokens", word_count("text")).orderBy("mix_order").collect()
+    assert 0 <= rows[0].mix_order and rows[-1].mix_order <= 1
+    assert len({r.mix_order for r in rows}) == len(rows)
+    total = sum(r.tokens for r in rows)
+    weight = sum(r.tokens for r in rows if r.source == "small") / total
+    for start in range(0, len(rows), len(rows) // 4):
+        part = rows[start:start + len(rows) // 4]
+        if len(part) > 100:
+            assert sum(r.tokens for r in part if r.source == "small") / sum(r.tokens for r in part) == pytest.approx(weight, rel=0.35)
+    first = {}
+    for r in rows:
+        assert r.mix_pass == first.get(r.doc_id, 0) + 1
+        first[r.doc_id] = r.mix_pass
+
+
+def test_repeated_rows_and_very_long_texts(spark):
+    """A repeated row stays repeated, and a text longer than all others together is kept."""
+    rows = [(i, "a b c", "many") for i in range(50)] * 2 + [(100, "w " * 300_000, "long")]
+    mixed = mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    once = mixed.where("mix_pass = 1").groupBy("doc_id").count().collect()
+    assert {r.doc_id: r["count"] for r in once} == {**dict.fromkeys(range(50), 2), 100: 1}
+
+
 def test_target_entropy(spark):
     sizes = [1000, 100, 10]
     sources = spark.createDataFrame([(n,) for n in sizes], "tokens long")
