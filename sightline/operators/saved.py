@@ -210,3 +210,41 @@ def saved_run_changes(saved: DataFrame) -> DataFrame:
         .where(~F.col("report_count").eqNullSafe(F.col("previous_count")))
         .withColumn("change", F.coalesce("report_count", F.lit(0)) - F.coalesce("previous_count", F.lit(0)))
     )
+
+
+def saved_top_ten_errors(saved: DataFrame, k: int = FINAL_MAX_LINES) -> DataFrame:
+    """Shapes whose place in a run's saved top ten does not fit the counts that the run saved.
+
+    Returns run (the folder without its layout's ending), shape, saved_count, top_count (null
+    where a folder lacks the shape) and the first fault that applies: ``count`` (the two
+    differ), ``surplus`` (k or more shapes have higher counts) or ``missing`` (fewer than k
+    others have as high a count, but the shape is not in the top ten).  Shapes tied at the cut
+    can stand in for each other.
+    """
+    parts, two = _two_fields()
+    final = saved.where(F.col("output_dir").endswith(FINAL_SUFFIX)).select(
+        "output_dir", F.when(two, parse_count(F.get(parts, 0))).alias("n"), F.get(parts, 1).alias("shape")
+    ).where("n is not null")
+
+    def per_run(lines: DataFrame, suffix: str, count: str, total: str) -> DataFrame:
+        run = F.expr(f"left(output_dir, length(output_dir) - {len(suffix)})")
+        return lines.groupBy(run.alias("run"), "shape").agg(F.sum(count).alias(total))
+
+    both = per_run(saved_shape_counts(saved), INTERMEDIATE_SUFFIX, "report_count", "saved_count").join(
+        per_run(final, FINAL_SUFFIX, "n", "top_count"), ["run", "shape"], "full"
+    )
+    # The k + 1 highest counts of a run decide: only they and the top ten can be at fault.
+    by_count = Window.partitionBy("run").orderBy(F.col("saved_count").desc_nulls_last(), "shape")
+    highest = both.withColumn("place", F.row_number().over(by_count)).where(F.col("place") <= k + 1)
+    cut = highest.groupBy("run").agg(
+        F.max(F.when(F.col("place") == k, F.col("saved_count"))).alias("last_in"),
+        F.max(F.when(F.col("place") == k + 1, F.col("saved_count"))).alias("first_out"),
+    )
+    suspects = both.where("top_count is not null").unionByName(highest.where("top_count is null").drop("place"))
+    listed = F.col("top_count").isNotNull()
+    fault = (
+        F.when(listed & ~F.col("saved_count").eqNullSafe(F.col("top_count")), "count")
+        .when(listed & (F.col("last_in") > F.col("saved_count")), "surplus")
+        .when(~listed & (F.col("first_out").isNull() | (F.col("first_out") < F.col("saved_count"))), "missing")
+    )
+    return suspects.join(cut, "run").select("run", "shape", "saved_count", "top_count", fault.alias("fault")).where("fault is not null")

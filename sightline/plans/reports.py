@@ -17,7 +17,9 @@ from sightline.operators import (
     approximate,
     cleaning,
     counting,
+    coverage,
     linking,
+    places,
     quality,
     saved,
     spelling,
@@ -408,6 +410,21 @@ def saved_run_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return saved.saved_run_changes(load_saved_outputs(spark, data_dir))
 
 
+def saved_top_ten_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Wrong, surplus and missing shapes in the top ten that each run saved."""
+    return saved.saved_top_ten_errors(load_saved_outputs(spark, data_dir))
+
+
+def landed_file_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed files with the bytes that none of their lines covers."""
+    return coverage.landed_file_gaps(_lines(spark, data_dir))
+
+
+def place_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every location as written, with its US town and code."""
+    return places.place_lookup(_lines(spark, data_dir), load_us_states(spark, data_dir))
+
+
 def recut_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per landed file, how many of its report texts an earlier file already holds."""
     return quality.recut_files(_lines(spark, data_dir))
