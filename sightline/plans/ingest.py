@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from sightline.functions import fields as fx
 from sightline.operators import cleaning
-from sightline.operators.quality import distinct_positions
+from sightline.operators.components import stored_small
 from sightline.session import checkpoint_root, fresh_work_dir
 from sightline.sources.tables import load_report_lines
 from sightline.sources.text import landed_text_files, read_positioned_lines
@@ -52,6 +52,20 @@ FILES_SCHEMA = "source_file string, received_us bigint, batch bigint"
 RUNS_SCHEMA = "batch bigint, lines_read bigint, new_reports bigint, new_quarantined bigint"
 
 
+def batch_positions(lines: DataFrame, placed: bool = False) -> DataFrame:
+    """The batch's lines without copies and with ``received_month``, ready to be written.
+
+    Range-partitioning by (month, position) gives each task a run of keys: a few files per
+    month rather than one per task and month, and a busy month is split across tasks.  Copies
+    meet in one task, so lines are shuffled once, and before parsing, which doubles their size.
+    Lines that are ``placed`` have no copies and lie together by file, and stay where they are.
+    """
+    dated = lines.select(*POSITION, "received_at", "value").withColumn(
+        "received_month", F.trunc(fx.utc_day("received_at"), "month")
+    )
+    return dated if placed else dated.repartitionByRange("received_month", *POSITION).distinct()
+
+
 class ReportStore:
     """A reports table, its quarantine and the files taken, in one folder."""
 
@@ -97,9 +111,11 @@ class ReportStore:
         """The number after the last batch merged."""
         return (self.runs().agg(F.max("batch")).first()[0] or 0) + 1
 
-    def merge(self, lines: DataFrame, batch: int) -> dict:
+    def merge(self, lines: DataFrame, batch: int, placed: bool = False) -> dict:
         """Insert the batch's new positions into reports or quarantine.
 
+        ``placed`` tells that the lines have no copies and that those of a file lie
+        together, so that they need not be shuffled.
         Copies inside the batch are merged first; positions already stored
         are skipped.  Existing rows are read only from the month partitions
         between the batch's first and last received_at.  Returns the
@@ -113,34 +129,30 @@ class ReportStore:
         counts = {"batch": batch, "lines_read": stats["n"], "new_reports": 0, "new_quarantined": 0}
         if stats["n"]:
             months = (stats["first_month"], stats["last_month"])
-            positions = (
-                distinct_positions(lines)
-                .withColumn("received_month", F.trunc(fx.utc_day("received_at"), "month"))
-                .persist()
-            )
+            positions = batch_positions(lines, placed).persist()
             parsed = cleaning.parse_reports(positions).select(*REPORT_COLUMNS, "received_month")
             malformed = cleaning.quarantine_lines(positions).select(
                 *POSITION, "received_at", "raw", "reason", "received_month"
             )
-            counts["new_reports"] = self._append_new(parsed, "reports", REPORTS_SCHEMA, months)
-            counts["new_quarantined"] = self._append_new(malformed, "quarantine", QUARANTINE_SCHEMA, months)
+            keys = positions.select(*POSITION)
+            counts["new_reports"] = self._append_new(parsed, keys, "reports", REPORTS_SCHEMA, months)
+            counts["new_quarantined"] = self._append_new(malformed, keys, "quarantine", QUARANTINE_SCHEMA, months)
             positions.unpersist()
         self.spark.createDataFrame([counts], RUNS_SCHEMA).write.mode("append").parquet(self._path("runs"))
         return counts
 
-    def _append_new(self, rows: DataFrame, name: str, schema: str, months: tuple) -> int:
-        """Append the rows whose position the table lacks; return how many."""
-        existing = self._read(name, schema).where(F.col("received_month").between(*months))
-        fresh = rows.join(existing.select(*POSITION), POSITION, "left_anti")
+    def _append_new(self, rows: DataFrame, keys: DataFrame, name: str, schema: str, months: tuple) -> int:
+        """Append the rows whose position the table lacks; return how many.
+
+        The stored positions among the batch's ``keys`` are found first.  They are usually few,
+        so that the rows themselves stay where they are.
+        """
+        existing = self._read(name, schema).where(F.col("received_month").between(*months)).select(*POSITION)
+        known = stored_small(existing.join(keys, POSITION, "left_semi"))
         observed = Observation(f"{name}_appended")
-        # Range-partitioning by (month, position) gives each task a run of
-        # keys: a few files per month rather than one per task and month,
-        # and a busy month is split across tasks by position.
-        # The count is observed after the range shuffle, so that only the
-        # write, not the sampling pass that picks the ranges, reports it.
-        (fresh.repartitionByRange("received_month", *POSITION)
+        (rows.join(known, POSITION, "left_anti")
          .observe(observed, F.count(F.lit(1)).alias("rows"))
-         .write.mode("append").partitionBy("received_month").parquet(self._path(name)))
+         .write.mode("append").option("compression", "zstd").partitionBy("received_month").parquet(self._path(name)))
         return observed.get["rows"]
 
     def save_files(self, files: DataFrame, batch: int) -> None:
@@ -226,7 +238,7 @@ def ingest_landed_files(store: ReportStore, folder: str) -> dict | None:
     batch = store.next_batch()
     # Stored, so that the files are not read anew for each table that is filled.
     chunk = lines.join(pending.select(*key), key, "left_semi").drop("received_us").checkpoint()
-    counts = store.merge(chunk, batch)
+    counts = store.merge(chunk, batch, placed=True)
     store.save_files(pending, batch)
     return counts
 

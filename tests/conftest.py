@@ -92,3 +92,9 @@ def duck_rows(data_dir: str, sql: str) -> list[tuple]:
     rows = con.execute(sql).fetchall()
     con.close()
     return sorted((tuple(normalize(v) for v in r) for r in rows), key=repr)
+
+
+def shuffles(df) -> int:
+    """How many shuffles the plan of ``df`` has."""
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return sum(line.lstrip(" :+-").startswith("Exchange ") for line in plan.splitlines())

@@ -8,7 +8,7 @@ import os
 
 from sightline.plans import ingest
 from sightline.sources.tables import REPORT_LINES_SCHEMA
-from tests.conftest import rows_of
+from tests.conftest import rows_of, shuffles
 
 
 def _clean_expected(spark, lines):
@@ -116,3 +116,10 @@ def test_a_batch_reads_only_the_time_it_covers(spark, sf0001):
     assert "GreaterThanOrEqual(received_at," in pushed and "LessThan(received_at," in pushed
     got = {r[0] for r in batch.selectExpr("unix_micros(received_at)").collect()}
     assert got == {t for t in times if start <= t < end}
+
+
+def test_lines_of_a_batch_are_shuffled_once(spark, sf0001):
+    lines = spark.read.parquet(os.path.join(sf0001, "report_lines.parquet"))
+    assert shuffles(ingest.batch_positions(lines)) == 1
+    assert ingest.batch_positions(lines).count() == lines.distinct().count()
+    assert shuffles(ingest.batch_positions(lines, placed=True)) == 0
