@@ -177,11 +177,10 @@ def clean_reports_into(store: ReportStore, lines: DataFrame) -> DataFrame:
 def pending_files(store: ReportStore, lines: DataFrame) -> DataFrame:
     """The files of ``lines`` that the store has not taken yet (source_file, received_us).
 
-    They are stored, so that a file with many lines can be split between tasks.
+    They are stored and usually few, so that the lines need no shuffle to be joined with them.
     """
-    checkpoint_root(store.spark)
     key = ["source_file", "received_us"]
-    return landed_files(lines).join(store.files().select(*key), key, "left_anti").checkpoint()
+    return stored_small(landed_files(lines).join(store.files().select(*key), key, "left_anti"))
 
 
 def lines_received(lines: DataFrame, start_us: int, end_us: int) -> DataFrame:

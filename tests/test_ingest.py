@@ -123,3 +123,14 @@ def test_lines_of_a_batch_are_shuffled_once(spark, sf0001):
     assert shuffles(ingest.batch_positions(lines)) == 1
     assert ingest.batch_positions(lines).count() == lines.distinct().count()
     assert shuffles(ingest.batch_positions(lines, placed=True)) == 0
+
+
+def test_files_left_to_take_are_joined_without_a_shuffle(spark, tmp_path, sf0001):
+    lines = spark.read.parquet(os.path.join(sf0001, "report_lines.parquet"))
+    files = ingest.pending_files(ingest.ReportStore(spark, str(tmp_path / "store")), lines)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        keyed = lines.selectExpr("*", "unix_micros(received_at) AS received_us")
+        assert shuffles(keyed.join(files.where("received_us > 0"), ["source_file", "received_us"], "left_semi")) == 0
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
