@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 
 from sightline.operators.witnesses import NEXT, candidate_pairs, witness_events, witness_reports
+from tests.conftest import shuffles
 
 SCHEMA = "source_file string, line_offset long, value string"
 TOWNS = [f"{a}{b}" for a in ("Oak", "Elm", "Ash", "Bay", "Fox") for b in ("ton", "ville", " City", "field", "dale")]
@@ -56,6 +57,15 @@ def test_a_busy_day_makes_no_more_pairs_for_each_report(spark):
     assert 0 < candidate_pairs(reports).count() <= 600 * NEXT * 8
 
 
+def test_pairs_are_not_shuffled(spark):
+    rows, _ = made_up(np.random.default_rng(6), 300, 5)
+    reports = witness_reports(spark.createDataFrame(rows, SCHEMA), spark.createDataFrame([("CA",)], "code string"))
+    pairs = candidate_pairs(reports)
+    # The reports are dealt out once; a pair found under several keys still comes once.
+    assert shuffles(pairs) <= 1
+    assert pairs.count() == pairs.select("a", "b").distinct().count() > 0
+
+
 def test_no_reports(spark):
     codes = spark.createDataFrame([("CA",)], "code string")
     assert witness_events(spark.createDataFrame([], SCHEMA), codes).collect() == []
