@@ -10,7 +10,7 @@ import numpy as np
 
 from sightline.llm import near_duplicates
 from sightline.llm.near_duplicates import PLACES, near_duplicate_groups, signatures
-from sightline.operators.components import stored
+from sightline.operators.components import stored, stored_small
 
 
 def _runs(text):
@@ -96,6 +96,29 @@ def test_partners_behind_refused_ones_are_found(spark):
     assert {r.doc_id: r.group_id for r in got} == _expected(rows)
 
 
+def test_texts_that_are_almost_near_copies_make_no_rows_of_pairs(spark, monkeypatch):
+    rows, sizes = _template_rows(3, 150, [8, 9]), []
+
+    def counted(df):
+        df = stored_small(df)
+        sizes.append(df.count())
+        return df
+
+    monkeypatch.setattr(near_duplicates, "stored_small", counted)
+    got = near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.group_id for r in got} == _expected(rows)
+    buckets = near_duplicates.BANDS
+    assert max(sizes) <= len(rows) * buckets and sum(sizes) < len(rows) ** 2 / 4
+
+
+def test_long_texts_are_compared_in_smaller_blocks(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "PIECE", 100)
+    monkeypatch.setattr(near_duplicates, "BLOCK", 64)
+    rows = _template_rows(4, 30, [4, 5, 6])
+    got = near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.group_id for r in got} == _expected(rows)
+
+
 def test_all_groups_of_a_large_bucket_meet(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "BLOCK", 8)
     shared = spark.createDataFrame([(i, 7, 60) for i in range(60)], "id long, bucket long, size long")
