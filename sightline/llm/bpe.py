@@ -21,6 +21,7 @@ import os
 import re
 import unicodedata
 from array import array
+from collections.abc import Iterator
 
 import ahocorasick
 import numpy as np
@@ -60,6 +61,8 @@ REMEMBERED_LENGTH = 48
 REMEMBERED_PAIRS = 500_000
 # Tokens decoded at a time.
 DECODE_TOKENS = 1_000_000
+# Texts whose ids and decoded text a Python worker holds before it hands them on.
+TEXTS_AT_ONCE = 256
 
 
 def _byte_characters() -> list[str]:
@@ -215,6 +218,14 @@ class BytePairCodec:
             out.append(self._token_bytes[np.repeat(shift, sizes) + np.arange(sizes.sum())].tobytes())
         return b"".join(out).decode("utf-8", "replace")
 
+    def round_trips(self, texts: pa.Array) -> Iterator[pa.Array]:
+        """Structs of ``token_ids`` and the text ``decoded`` from them, a few texts at a time."""
+        for at in range(0, len(texts), TEXTS_AT_ONCE):
+            ids = [self.encode(t.as_py() or "") for t in texts[at:at + TEXTS_AT_ONCE]]
+            yield pa.StructArray.from_arrays(
+                [_id_lists(ids), pa.array(map(self.decode, ids), pa.string())], ["token_ids", "decoded"]
+            )
+
 
 _codecs: dict[int, BytePairCodec] = {}
 
@@ -257,12 +268,10 @@ class BytePairEncoding:
         definition = self._definition
 
         @F.arrow_udf(StructType().add("token_ids", ArrayType(IntegerType())).add("decoded", StringType()))
-        def round_trips(texts: pa.Array) -> pa.Array:
+        def round_trips(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             codec = _codec(definition)
-            ids = [codec.encode(t.as_py() or "") for t in texts]
-            return pa.StructArray.from_arrays(
-                [_id_lists(ids), pa.array(map(codec.decode, ids), pa.string())], ["token_ids", "decoded"]
-            )
+            for texts in batches:
+                yield from codec.round_trips(texts)
 
         return round_trips(text)
 

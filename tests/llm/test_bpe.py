@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -13,6 +14,7 @@ from tokenizers import Tokenizer
 from sightline.llm.bpe import (
     OTHER_CHARACTER,
     PIECE,
+    TEXTS_AT_ONCE,
     BytePairCodec,
     default_tokenizer_file,
     encoded_documents,
@@ -57,6 +59,13 @@ def test_long_runs_of_few_letters(codec, library):
         assert codec.encode(text).tolist() == library.encode(text, add_special_tokens=False).ids
 
 
+def test_a_worker_hands_on_few_texts_at_a_time(codec):
+    texts = [None, *(f"text {i}" for i in range(2 * TEXTS_AT_ONCE))]
+    parts = list(codec.round_trips(pa.array(texts, pa.string())))
+    assert [len(p) for p in parts] == [TEXTS_AT_ONCE, TEXTS_AT_ONCE, 1]
+    assert [t for p in parts for t in p.field("decoded").to_pylist()] == ["", *texts[1:]]
+
+
 def test_documents_with_nulls_copies_and_other_columns(spark, library):
     rows = [(i, t, "x") for i, t in enumerate([*TEXTS, None, TEXTS[3]])]
     docs = spark.createDataFrame(rows, "doc_id long, text string, token_ids string")
